@@ -1,6 +1,6 @@
 """Session construction and the storage locations jobs write to.
 
-Jobs never invent a machine-local folder. Outputs go under ``lakecheck.output.dir`` when
+Jobs never invent a machine-local folder. Outputs go under ``spark.lakecheck.outputDir`` when
 the session sets it, else under the session's warehouse directory. Streaming checkpoints
 and lineage cuts go under the cluster's ``spark.checkpoint.dir``.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "lakecheck.output.dir"
+OUTPUT_DIR_KEY = "spark.lakecheck.outputDir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 

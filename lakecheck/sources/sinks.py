@@ -10,10 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path``."""
+    """Replace the table at ``path``.
+
+    A partitioned write is first clustered on the partition columns, so each task
+    writes few partition folders instead of one small file per folder.
+    """
+    if partition_by:
+        df = df.repartition(*[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
