@@ -19,6 +19,7 @@ A check whose columns do not resolve becomes a FAIL row with observed value
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -211,7 +212,7 @@ def constraint(column: str, condition: str, rule: str, severity: str = "error",
     """
 
     def fail(df: DataFrame) -> Column:
-        bound = F.expr(condition.replace("value", f"`{column}`")) if "value" in condition else F.expr(condition)
+        bound = F.expr(bind_value(condition, column))
         return present(df, column) & ~truth(bound)
 
     return Check(
@@ -225,6 +226,11 @@ def constraint(column: str, condition: str, rule: str, severity: str = "error",
     )
 
 
+def bind_value(condition: str, column: str) -> str:
+    """``condition`` with the word ``value`` bound to ``column``."""
+    return re.sub(r"\bvalue\b", f"`{column}`", condition)
+
+
 def predicate(rule: str, fail: Predicate, severity: str = "error", scope: Predicate | None = None,
               mode: str = "zero", minimum: float | None = None, threshold: str = "1.0",
               detail_label: str = "failed_rows") -> Check:

@@ -359,3 +359,13 @@ def silver_rejects(spark: SparkSession, raw_dir: str, out_dir: str | None = None
     path = rejects_path(root)
     (rejected_rows(spark, raw_dir).write.mode("overwrite").partitionBy("dataset").parquet(path))
     return spark.read.parquet(path).select(*REJECTS_COLUMNS)
+
+
+def row_rule_tags(raw: DataFrame, spec: ConformSpec) -> DataFrame:
+    """Normalised rows with the tags of the row rules only (no duplicate handling).
+
+    Used by streaming jobs, which decide duplicates across batches themselves.
+    """
+    normal = raw.select(*[spec.normalise[c]().alias(c) if c in spec.normalise else F.col(c) for c in raw.columns],
+                        _record_text(raw.columns).alias("_record"))
+    return normal.withColumn("_tags", F.array_sort(_content_tags(normal, spec)))

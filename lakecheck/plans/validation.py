@@ -344,3 +344,27 @@ def invalid_values_for(tables: Mapping[str, DataFrame], limit: int = 10) -> Data
 def invalid_value_samples(spark: SparkSession, raw_dir: str, limit: int = 10) -> DataFrame:
     """Rows outside the allowed set and up to ten offending values, per domain check."""
     return invalid_values_for(read_raw_layer(spark, raw_dir), limit)
+
+
+def tolerance_suite(spark: SparkSession, raw_dir: str, run_id: str = TOLERANCE_RUN_ID,
+                    run_time: str = TOLERANCE_RUN_TIME, out_dir: str | None = None) -> DataFrame:
+    """The sixteen threshold checks over the raw layer; they replace the stored history.
+
+    Returns the run as stored, so it is computed once.
+    """
+    from lakecheck.plans.history import UNIFIED_COLUMNS, UNIFIED_TYPES, history_store_path
+    from lakecheck.session import output_dir
+    from lakecheck.sources.sinks import write_parquet
+
+    root = out_dir or output_dir(spark)
+    results = tolerance_suite_tables(read_raw_layer(spark, raw_dir), run_id, run_time)
+    as_history = results.select(*[
+        (F.lit("legacy") if c == "layout" else F.col("run_timestamp") if c == "executed_at"
+         else F.col(c) if c in results.columns else F.lit(None)).cast(UNIFIED_TYPES[c]).alias(c)
+        for c in UNIFIED_COLUMNS])
+    path = history_store_path(root)
+    write_parquet(as_history, path, partition_by=["run_id"])
+    stored = spark.read.parquet(path)
+    return stored.select(
+        "run_id", F.col("executed_at").alias("run_timestamp"), "dataset", "rule", "status", "severity",
+        "observed_num", "observed_value", "threshold", "detail")
