@@ -276,3 +276,97 @@ def critical_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
 def quality_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Quality trend per run and dataset over time."""
     return trend_of(read_history(spark, raw_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the test suite
+# ---------------------------------------------------------------------------
+
+STATUS_COUNTS_SQL = """
+SELECT dataset, count(*) AS checks,
+       count_if(status = 'PASS') AS passed,
+       count_if(status = 'FAIL') AS failed
+FROM check_runs GROUP BY dataset ORDER BY dataset NULLS LAST
+"""
+
+FAILURES_SQL = """
+SELECT run_id, coalesce(executed_at, run_timestamp) AS run_time, layer, dataset, rule, severity,
+       observed_value, threshold, detail
+FROM check_runs WHERE status = 'FAIL'
+ORDER BY severity, dataset, rule
+"""
+
+PASS_RATE_SQL = """
+SELECT run_id, dataset, round(100.0 * count_if(status = 'PASS') / count(*), 2) AS pass_rate
+FROM check_runs GROUP BY run_id, dataset ORDER BY run_id DESC, dataset NULLS LAST
+"""
+
+UNIFIED_SQL = r"""
+SELECT run_id, coalesce(executed_at, run_timestamp) AS executed_at,
+       CASE WHEN executed_at IS NULL THEN 'legacy' ELSE 'current' END AS layout,
+       layer, dataset, rule, status, severity, observed_value,
+       CASE WHEN regexp_full_match(observed_value, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+            THEN CAST(trim(observed_value) AS DOUBLE) END AS observed_num,
+       threshold, failed_rows, detail, duration_ms
+FROM check_runs
+"""
+
+_WEIGHT = "CASE severity WHEN 'critical' THEN 5.0 WHEN 'error' THEN 3.0 WHEN 'warning' THEN 1.0 ELSE 1.0 END"
+
+RUN_SCORES_SQL = f"""
+SELECT run_id, dataset,
+       coalesce(round_even(100.0 * sum(CASE WHEN status = 'PASS' THEN {_WEIGHT} ELSE 0 END) / sum({_WEIGHT}), 2), 0.0)
+         AS score,
+       count(*) AS checks, count_if(status = 'PASS') AS passed, count_if(status = 'FAIL') AS failed,
+       count_if(status = 'FAIL' AND severity = 'critical') AS critical_failures
+FROM check_runs GROUP BY run_id, dataset
+"""
+
+LATEST_SCORES_SQL = f"""
+WITH runs AS (
+  SELECT run_id, max(coalesce(executed_at, run_timestamp)) AS t FROM check_runs GROUP BY run_id
+), latest AS (
+  SELECT run_id FROM runs WHERE t IS NOT NULL ORDER BY t DESC, run_id DESC LIMIT 1
+)
+SELECT run_id, dataset,
+       coalesce(round_even(100.0 * sum(CASE WHEN status = 'PASS' THEN {_WEIGHT} ELSE 0 END) / sum({_WEIGHT}), 2), 0.0)
+         AS score,
+       count(*) AS checks, count_if(status = 'PASS') AS passed, count_if(status = 'FAIL') AS failed,
+       count_if(status = 'FAIL' AND severity = 'critical') AS critical_failures
+FROM check_runs WHERE run_id IN (SELECT run_id FROM latest) GROUP BY run_id, dataset
+"""
+
+HEADLINE_SQL = f"""
+WITH per_dataset AS (
+  SELECT run_id, dataset, min(coalesce(executed_at, run_timestamp)) AS start_t,
+         sum({_WEIGHT}) AS total_w, sum(CASE WHEN status = 'PASS' THEN {_WEIGHT} ELSE 0 END) AS earned_w,
+         count(*) AS checks, count_if(status = 'FAIL') AS failed,
+         count_if(status = 'FAIL' AND severity = 'critical') AS critical_failures
+  FROM check_runs GROUP BY run_id, dataset
+)
+SELECT run_id, min(start_t) AS started_at, sum(checks)::BIGINT AS checks, sum(failed)::BIGINT AS failed,
+       sum(critical_failures)::BIGINT AS critical_failures,
+       coalesce(round_even(100.0 * sum(earned_w) / sum(total_w), 2), 0.0) AS global_score,
+       avg(coalesce(round_even(100.0 * earned_w / total_w, 2), 0.0)) AS mean_dataset_score
+FROM per_dataset GROUP BY run_id
+"""
+
+GATE_SQL = """
+SELECT run_id, count_if(status = 'FAIL' AND severity = 'critical') AS critical_failures,
+       count_if(status = 'FAIL' AND severity = 'critical') > 0 AS blocked
+FROM check_runs GROUP BY run_id
+"""
+
+TREND_SQL = """
+WITH per_dataset AS (
+  SELECT run_id, dataset, count(*) AS checks,
+         round_even(100.0 * count_if(status = 'PASS') / count(*), 2) AS pass_rate,
+         count_if(status = 'FAIL' AND severity = 'critical') AS critical_failures
+  FROM check_runs GROUP BY run_id, dataset
+), starts AS (
+  SELECT run_id, min(coalesce(executed_at, run_timestamp)) AS executed_at FROM check_runs GROUP BY run_id
+)
+SELECT p.run_id, s.executed_at, p.dataset, p.checks, p.pass_rate, p.critical_failures
+FROM per_dataset p JOIN starts s USING (run_id)
+ORDER BY s.executed_at NULLS LAST, p.dataset NULLS LAST, p.run_id
+"""

@@ -7,6 +7,32 @@ DuckDB and compares with the Spark job.
 
 from __future__ import annotations
 
+from lakecheck.plans import history, profiles
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    return {
+        "history_status_counts": history.STATUS_COUNTS_SQL,
+        "history_failures": history.FAILURES_SQL,
+        "history_pass_rate": history.PASS_RATE_SQL,
+        "history_unified": history.UNIFIED_SQL,
+        "run_scores": history.RUN_SCORES_SQL,
+        "latest_scores": history.LATEST_SCORES_SQL,
+        "run_headline": history.HEADLINE_SQL,
+        "critical_gate": history.GATE_SQL,
+        "quality_trend": history.TREND_SQL,
+        "null_profile": profiles.NULL_PROFILE_SQL,
+        "duplicate_key_report": profiles.DUPLICATE_KEYS_SQL,
+        "key_coverage": profiles.KEY_COVERAGE_SQL,
+        "orphan_rows": profiles.ORPHAN_ROWS_SQL,
+        "orders_by_quarter": profiles.ORDERS_BY_QUARTER_SQL,
+        "order_amount_profile": profiles.ORDER_AMOUNT_PROFILE_SQL,
+        "business_kpis": profiles.BUSINESS_KPIS_SQL,
+        "business_rule_checks": profiles.BUSINESS_RULES_SQL,
+        "payment_reconciliation": profiles.PAYMENT_RECONCILIATION_SQL,
+        "retention_purge": profiles.RETENTION_SQL,
+        "freshness_sla_check": profiles.FRESHNESS_SQL,
+        "late_arrival_report": profiles.LATE_ARRIVAL_SQL,
+        "outlier_rate_check": profiles.OUTLIER_RATE_SQL,
+        "rare_value_check": profiles.RARE_VALUES_SQL,
+    }

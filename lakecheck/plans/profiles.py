@@ -449,3 +449,342 @@ def run_summary(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
     path = f"{root}/reports/summary"
     write_json(record, path)
     return spark.read.schema(record.schema).json(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the test suite
+# ---------------------------------------------------------------------------
+
+NULL_PROFILE_SQL = """
+WITH m AS (
+  SELECT 'customers' AS dataset, count(*) AS rows,
+    [count_if(customer_id IS NULL), count_if(customer_segment IS NULL), count_if(state IS NULL),
+     count_if(city IS NULL), count_if(registration_date IS NULL), count_if(marketing_opt_in IS NULL),
+     count_if(customer_status IS NULL)] AS missing,
+    ['customer_id', 'customer_segment', 'state', 'city', 'registration_date', 'marketing_opt_in',
+     'customer_status'] AS names
+  FROM shop_customers
+  UNION ALL
+  SELECT 'products', count(*),
+    [count_if(product_id IS NULL), count_if(sku IS NULL), count_if(department IS NULL), count_if(category IS NULL),
+     count_if(unit_price IS NULL OR isnan(unit_price)), count_if(cost_price IS NULL OR isnan(cost_price)),
+     count_if(supplier_id IS NULL), count_if(product_status IS NULL)],
+    ['product_id', 'sku', 'department', 'category', 'unit_price', 'cost_price', 'supplier_id', 'product_status']
+  FROM shop_products
+  UNION ALL
+  SELECT 'orders', count(*),
+    [count_if(order_id IS NULL), count_if(order_date IS NULL), count_if(customer_id IS NULL),
+     count_if(product_id IS NULL), count_if(channel IS NULL), count_if(quantity IS NULL),
+     count_if(unit_price_at_order IS NULL OR isnan(unit_price_at_order)),
+     count_if(discount_rate IS NULL OR isnan(discount_rate)),
+     count_if(shipping_amount IS NULL OR isnan(shipping_amount)),
+     count_if(order_amount IS NULL OR isnan(order_amount)), count_if(order_status IS NULL),
+     count_if(delivery_days IS NULL), count_if(received_at IS NULL)],
+    ['order_id', 'order_date', 'customer_id', 'product_id', 'channel', 'quantity', 'unit_price_at_order',
+     'discount_rate', 'shipping_amount', 'order_amount', 'order_status', 'delivery_days', 'received_at']
+  FROM shop_orders
+  UNION ALL
+  SELECT 'payments', count(*),
+    [count_if(payment_id IS NULL), count_if(order_id IS NULL), count_if(payment_date IS NULL),
+     count_if(payment_method IS NULL), count_if(payment_status IS NULL),
+     count_if(amount_paid IS NULL OR isnan(amount_paid)), count_if(installments IS NULL),
+     count_if(received_at IS NULL)],
+    ['payment_id', 'order_id', 'payment_date', 'payment_method', 'payment_status', 'amount_paid', 'installments',
+     'received_at']
+  FROM shop_payments
+  UNION ALL
+  SELECT 'events', count(*),
+    [count_if(event_id IS NULL), count_if(event_timestamp IS NULL), count_if(customer_id IS NULL),
+     count_if(order_id IS NULL), count_if(event_type IS NULL), count_if(device_type IS NULL),
+     count_if(session_duration_seconds IS NULL), count_if(page_path IS NULL), count_if(received_at IS NULL)],
+    ['event_id', 'event_timestamp', 'customer_id', 'order_id', 'event_type', 'device_type',
+     'session_duration_seconds', 'page_path', 'received_at']
+  FROM shop_events
+)
+SELECT dataset, names[i] AS column_name, rows, missing[i] AS missing,
+       CASE WHEN rows = 0 THEN NULL ELSE (rows - missing[i]) / rows::DOUBLE END AS complete_share
+FROM m, range(1, len(names) + 1) r(i)
+"""
+
+_KEY_TABLES = """
+  SELECT 'customers' AS dataset, 'customer_id' AS column_name, customer_id::VARCHAR AS key_value,
+         md5(to_json(t)) AS row_hash FROM shop_customers t
+  UNION ALL SELECT 'products', 'product_id', product_id::VARCHAR, md5(to_json(t)) FROM shop_products t
+  UNION ALL SELECT 'products', 'sku', sku, md5(to_json(t)) FROM shop_products t
+  UNION ALL SELECT 'orders', 'order_id', order_id::VARCHAR, md5(to_json(t)) FROM shop_orders t
+  UNION ALL SELECT 'payments', 'payment_id', payment_id::VARCHAR, md5(to_json(t)) FROM shop_payments t
+  UNION ALL SELECT 'events', 'event_id', event_id::VARCHAR, md5(to_json(t)) FROM shop_events t
+"""
+
+DUPLICATE_KEYS_SQL = f"""
+WITH k AS ({_KEY_TABLES})
+SELECT dataset, column_name, key_value, count(*) AS copies, count(DISTINCT row_hash) AS versions
+FROM k GROUP BY dataset, column_name, key_value HAVING count(*) > 1
+"""
+
+_RELATIONSHIP_ROWS = """
+  SELECT 'orders.customer_id->customers.customer_id' AS relationship, o.order_id AS child_key,
+         o.customer_id AS foreign_key,
+         EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id IS NOT DISTINCT FROM o.customer_id) AS valid
+  FROM shop_orders o
+  UNION ALL
+  SELECT 'orders.product_id->products.product_id', o.order_id, o.product_id,
+         EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id IS NOT DISTINCT FROM o.product_id)
+  FROM shop_orders o
+  UNION ALL
+  SELECT 'payments.order_id->orders.order_id', p.payment_id, p.order_id,
+         EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id IS NOT DISTINCT FROM p.order_id)
+  FROM shop_payments p
+  UNION ALL
+  SELECT 'events.customer_id->customers.customer_id', e.event_id, e.customer_id,
+         EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id IS NOT DISTINCT FROM e.customer_id)
+  FROM shop_events e
+  UNION ALL
+  SELECT 'events.order_id->orders.order_id', e.event_id, e.order_id,
+         EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = e.order_id)
+  FROM shop_events e WHERE e.order_id IS NOT NULL
+"""
+
+KEY_COVERAGE_SQL = f"""
+WITH r AS ({_RELATIONSHIP_ROWS})
+SELECT relationship, count(*) AS child_rows, count_if(valid) AS valid_rows,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count_if(valid) / count(*)::DOUBLE END AS coverage
+FROM r GROUP BY relationship
+"""
+
+ORPHAN_ROWS_SQL = f"""
+WITH r AS ({_RELATIONSHIP_ROWS})
+SELECT relationship, child_key, foreign_key FROM r WHERE NOT valid
+"""
+
+# Gold orders as the repair defines them, for the SQL of jobs over gold tables.
+GOLD_ORDERS_CTE = """
+  ranked AS (
+    SELECT *, row_number() OVER (
+      PARTITION BY order_id ORDER BY received_at NULLS FIRST, order_date NULLS FIRST, customer_id NULLS FIRST,
+      product_id NULLS FIRST, channel NULLS FIRST, quantity NULLS FIRST, unit_price_at_order NULLS FIRST,
+      discount_rate NULLS FIRST, shipping_amount NULLS FIRST, order_amount NULLS FIRST, order_status NULLS FIRST,
+      delivery_days NULLS FIRST) AS rn
+    FROM shop_orders
+  ),
+  gold_orders AS (
+    SELECT order_id, order_date, customer_id, product_id, coalesce(channel, 'unknown') AS channel,
+           CASE WHEN quantity < 1 THEN 1 ELSE quantity END AS quantity, unit_price_at_order, discount_rate,
+           shipping_amount, order_amount,
+           CASE WHEN order_status IN ('completed', 'cancelled', 'returned', 'pending') THEN order_status
+                ELSE 'pending' END AS order_status,
+           delivery_days, received_at
+    FROM ranked
+    WHERE rn = 1 AND customer_id IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+  )
+"""
+
+ORDERS_BY_QUARTER_SQL = f"""
+WITH {GOLD_ORDERS_CTE}
+SELECT year(order_date)::INT AS year, quarter(order_date)::INT AS quarter, count(*) AS orders,
+       count(*) / (SELECT count(*) FROM gold_orders)::DOUBLE AS share
+FROM gold_orders WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_AMOUNT_PROFILE_SQL = f"""
+WITH {GOLD_ORDERS_CTE},
+  v AS (SELECT CASE WHEN isnan(order_amount) THEN NULL ELSE order_amount END AS amount, quantity FROM gold_orders)
+SELECT quantile_cont(amount, 0.5) AS amount_median, quantile_cont(amount, 0.95) AS amount_p95,
+       quantile_cont(amount, 0.99) AS amount_p99, avg(quantity) AS quantity_mean,
+       quantile_cont(quantity::DOUBLE, 0.99) AS quantity_p99
+FROM v
+"""
+
+BUSINESS_KPIS_SQL = f"""
+WITH {GOLD_ORDERS_CTE},
+  gold_payments AS (
+    SELECT * FROM shop_payments WHERE order_id IN (SELECT order_id FROM gold_orders)
+  )
+SELECT
+  (SELECT sum(order_amount) FILTER (WHERE NOT isnan(order_amount)) FROM shop_orders) AS gross_order_amount_bronze,
+  (SELECT median(order_amount) FILTER (WHERE NOT isnan(order_amount)) FROM gold_orders) AS median_order_amount,
+  (SELECT coalesce(count_if(order_status = 'completed') / count(*)::DOUBLE, 0.0) FROM gold_orders)
+    AS completed_order_rate,
+  (SELECT coalesce(count_if(payment_status = 'approved') / count(*)::DOUBLE, 0.0) FROM gold_payments)
+    AS approved_payment_rate,
+  (SELECT coalesce(count_if(event_type = 'purchase') / count(*)::DOUBLE, 0.0) FROM shop_events)
+    AS event_purchase_share
+"""
+
+_FIRST_ORDERS_CTE = """
+  first_orders AS (
+    SELECT order_id, order_date, order_amount FROM (
+      SELECT *, row_number() OVER (
+        PARTITION BY order_id ORDER BY received_at NULLS FIRST, order_date NULLS FIRST, customer_id NULLS FIRST,
+        product_id NULLS FIRST, channel NULLS FIRST, quantity NULLS FIRST, unit_price_at_order NULLS FIRST,
+        discount_rate NULLS FIRST, shipping_amount NULLS FIRST, order_amount NULLS FIRST,
+        order_status NULLS FIRST, delivery_days NULLS FIRST) AS rn
+      FROM shop_orders) WHERE rn = 1
+  )
+"""
+
+BUSINESS_RULES_SQL = f"""
+WITH {_FIRST_ORDERS_CTE},
+  p AS (SELECT p.*, f.order_id AS found_id, f.order_date AS o_date FROM shop_payments p
+        LEFT JOIN first_orders f ON p.order_id = f.order_id),
+  rules AS (
+    SELECT 'products' AS dataset, 'cost_below_price' AS rule,
+      count_if(cost_price IS NOT NULL AND NOT isnan(cost_price) AND unit_price IS NOT NULL
+               AND NOT isnan(unit_price)) AS scope_rows,
+      count_if(cost_price IS NOT NULL AND NOT isnan(cost_price) AND unit_price IS NOT NULL
+               AND NOT isnan(unit_price) AND cost_price >= unit_price) AS failed_rows
+    FROM shop_products
+    UNION ALL
+    SELECT 'orders', 'amount_formula',
+      count_if(quantity IS NOT NULL AND unit_price_at_order IS NOT NULL AND NOT isnan(unit_price_at_order)
+               AND discount_rate IS NOT NULL AND NOT isnan(discount_rate) AND shipping_amount IS NOT NULL
+               AND NOT isnan(shipping_amount) AND order_amount IS NOT NULL AND NOT isnan(order_amount)),
+      count_if(quantity IS NOT NULL AND unit_price_at_order IS NOT NULL AND NOT isnan(unit_price_at_order)
+               AND discount_rate IS NOT NULL AND NOT isnan(discount_rate) AND shipping_amount IS NOT NULL
+               AND NOT isnan(shipping_amount) AND order_amount IS NOT NULL AND NOT isnan(order_amount)
+               AND abs(order_amount - (quantity * unit_price_at_order * (1 - discount_rate) + shipping_amount))
+                   > 0.01)
+    FROM shop_orders
+    UNION ALL
+    SELECT 'orders', 'free_shipping_in_store', count_if(channel = 'store'),
+           count_if(channel = 'store' AND shipping_amount <> 0)
+    FROM shop_orders
+    UNION ALL
+    SELECT 'orders', 'delivery_days_only_completed', count(*),
+           count_if(delivery_days IS NOT NULL AND order_status IS DISTINCT FROM 'completed')
+    FROM shop_orders
+    UNION ALL
+    SELECT 'payments', 'paid_within_two_days', count_if(found_id IS NOT NULL),
+           count_if(found_id IS NOT NULL AND NOT coalesce(
+             date_diff('day', o_date::DATE, payment_date::DATE) BETWEEN 0 AND 2, false))
+    FROM p
+    UNION ALL
+    SELECT 'payments', 'installments_only_cards', count_if(installments > 1),
+           count_if(installments > 1 AND payment_method IS DISTINCT FROM 'credit_card')
+    FROM p
+    UNION ALL
+    SELECT 'payments', 'amount_only_when_settled',
+           count_if(NOT coalesce(payment_status IN ('approved', 'refunded'), false)),
+           count_if(NOT coalesce(payment_status IN ('approved', 'refunded'), false)
+                    AND (amount_paid IS NULL OR isnan(amount_paid) OR amount_paid <> 0))
+    FROM p
+  )
+SELECT dataset, rule, scope_rows, failed_rows,
+       CASE WHEN scope_rows = 0 THEN NULL ELSE (scope_rows - failed_rows) / scope_rows::DOUBLE END AS observed_num,
+       CASE WHEN failed_rows = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM rules
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH {_FIRST_ORDERS_CTE}
+SELECT p.payment_id, p.order_id, f.order_id IS NOT NULL AS order_found,
+       CASE WHEN f.order_id IS NOT NULL THEN date_diff('day', f.order_date::DATE, p.payment_date::DATE) END::INT
+         AS days_after_order,
+       CASE WHEN f.order_id IS NOT NULL THEN date_diff('day', f.order_date::DATE, p.payment_date::DATE)
+         BETWEEN 0 AND 2 END AS within_two_days,
+       CASE WHEN f.order_id IS NULL OR p.amount_paid IS NULL OR isnan(p.amount_paid) THEN NULL
+            WHEN coalesce(p.payment_status IN ('approved', 'refunded'), false)
+              THEN abs(p.amount_paid - f.order_amount) <= 0.005
+            ELSE p.amount_paid = 0 END AS amount_matches
+FROM shop_payments p LEFT JOIN first_orders f ON p.order_id = f.order_id
+"""
+
+RETENTION_SQL = """
+WITH t AS (
+  SELECT 'customers' AS dataset, TIMESTAMP '2025-12-31 23:59:59' - INTERVAL 730 DAY AS cutoff,
+         registration_date AS v FROM shop_customers
+  UNION ALL SELECT 'orders', TIMESTAMP '2025-12-31 23:59:59' - INTERVAL 730 DAY, order_date FROM shop_orders
+  UNION ALL SELECT 'payments', TIMESTAMP '2025-12-31 23:59:59' - INTERVAL 2555 DAY, payment_date FROM shop_payments
+  UNION ALL SELECT 'events', TIMESTAMP '2025-12-31 23:59:59' - INTERVAL 365 DAY, event_timestamp FROM shop_events
+)
+SELECT dataset, cutoff, count_if(v IS NULL OR v >= cutoff) AS kept_rows,
+       count_if(NOT (v IS NULL OR v >= cutoff)) AS removed_rows
+FROM t GROUP BY dataset, cutoff
+"""
+
+FRESHNESS_SQL = """
+WITH t AS (
+  SELECT 'customers' AS dataset, 'registration_date' AS column_name, 60 AS sla_minutes,
+         max(registration_date) FILTER (WHERE registration_date <= TIMESTAMP '2025-12-31 23:59:59') AS newest
+  FROM shop_customers
+  UNION ALL SELECT 'orders', 'received_at', 30,
+         max(received_at) FILTER (WHERE received_at <= TIMESTAMP '2025-12-31 23:59:59') FROM shop_orders
+  UNION ALL SELECT 'payments', 'received_at', 15,
+         max(received_at) FILTER (WHERE received_at <= TIMESTAMP '2025-12-31 23:59:59') FROM shop_payments
+  UNION ALL SELECT 'events', 'received_at', 10,
+         max(received_at) FILTER (WHERE received_at <= TIMESTAMP '2025-12-31 23:59:59') FROM shop_events
+)
+SELECT dataset, column_name, newest,
+       epoch_us(TIMESTAMP '2025-12-31 23:59:59') / 60000000.0 - epoch_us(newest) / 60000000.0 AS lag_minutes,
+       sla_minutes::INT AS sla_minutes,
+       CASE WHEN newest IS NOT NULL
+                 AND (epoch_us(TIMESTAMP '2025-12-31 23:59:59') - epoch_us(newest)) / 60000000.0 <= sla_minutes
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM t
+"""
+
+LATE_ARRIVAL_SQL = """
+SELECT 'orders' AS dataset, order_date::DATE AS business_date, count(*) AS rows,
+       count_if(received_at > order_date::DATE + INTERVAL 1 DAY + INTERVAL 30 MINUTE) AS late_rows
+FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1, 2
+UNION ALL
+SELECT 'payments', payment_date::DATE, count(*),
+       count_if(received_at > payment_date::DATE + INTERVAL 1 DAY + INTERVAL 15 MINUTE)
+FROM shop_payments WHERE payment_date IS NOT NULL GROUP BY 1, 2
+UNION ALL
+SELECT 'events', event_timestamp::DATE, count(*),
+       count_if(received_at > event_timestamp + INTERVAL 10 MINUTE)
+FROM shop_events WHERE event_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+_OUTLIER_VALUES = """
+  SELECT 'orders' AS dataset, 'order_amount' AS column_name, order_amount AS v FROM shop_orders
+    WHERE order_amount IS NOT NULL AND NOT isnan(order_amount)
+  UNION ALL SELECT 'orders', 'quantity', quantity::DOUBLE FROM shop_orders WHERE quantity IS NOT NULL
+  UNION ALL SELECT 'payments', 'amount_paid', amount_paid FROM shop_payments
+    WHERE amount_paid IS NOT NULL AND NOT isnan(amount_paid)
+  UNION ALL SELECT 'events', 'session_duration_seconds', session_duration_seconds::DOUBLE FROM shop_events
+    WHERE session_duration_seconds IS NOT NULL
+"""
+
+OUTLIER_RATE_SQL = f"""
+WITH v AS ({_OUTLIER_VALUES}),
+  q AS (SELECT dataset, column_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
+        FROM v GROUP BY 1, 2),
+  f AS (SELECT dataset, column_name, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
+        FROM q)
+SELECT f.dataset, f.column_name, f.lower_fence, f.upper_fence, count(*) AS values,
+       count_if(v.v < f.lower_fence OR v.v > f.upper_fence) AS outlier_rows,
+       coalesce(count_if(v.v < f.lower_fence OR v.v > f.upper_fence) / count(*)::DOUBLE, 0.0) AS outlier_rate,
+       CASE WHEN coalesce(count_if(v.v < f.lower_fence OR v.v > f.upper_fence) / count(*)::DOUBLE, 0.0) <= 0.05
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM v JOIN f USING (dataset, column_name)
+GROUP BY f.dataset, f.column_name, f.lower_fence, f.upper_fence
+"""
+
+_CATEGORY_VALUES = """
+  SELECT 'customers' AS dataset, 'customer_segment' AS column_name, customer_segment AS v FROM shop_customers
+  UNION ALL SELECT 'customers', 'state', state FROM shop_customers
+  UNION ALL SELECT 'customers', 'customer_status', customer_status FROM shop_customers
+  UNION ALL SELECT 'products', 'department', department FROM shop_products
+  UNION ALL SELECT 'products', 'product_status', product_status FROM shop_products
+  UNION ALL SELECT 'orders', 'channel', channel FROM shop_orders
+  UNION ALL SELECT 'orders', 'order_status', order_status FROM shop_orders
+  UNION ALL SELECT 'payments', 'payment_method', payment_method FROM shop_payments
+  UNION ALL SELECT 'payments', 'payment_status', payment_status FROM shop_payments
+  UNION ALL SELECT 'events', 'event_type', event_type FROM shop_events
+  UNION ALL SELECT 'events', 'device_type', device_type FROM shop_events
+"""
+
+RARE_VALUES_SQL = f"""
+WITH v AS (SELECT * FROM ({_CATEGORY_VALUES}) WHERE v IS NOT NULL),
+  freq AS (SELECT dataset, column_name, v, count(*) AS n FROM v GROUP BY ALL),
+  tot AS (SELECT dataset, column_name, sum(n) AS total FROM freq GROUP BY ALL),
+  r AS (SELECT f.dataset, f.column_name, count_if(f.n < 0.001 * t.total) AS rare_values,
+               coalesce(sum(f.n) FILTER (WHERE f.n < 0.001 * t.total), 0) AS rare_rows, max(t.total) AS total
+        FROM freq f JOIN tot t USING (dataset, column_name) GROUP BY ALL)
+SELECT dataset, column_name, rare_values, rare_rows::BIGINT AS rare_rows,
+       coalesce(rare_rows / total::DOUBLE, 0.0) AS rare_share,
+       CASE WHEN coalesce(rare_rows / total::DOUBLE, 0.0) <= 0.01 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM r
+"""
