@@ -270,3 +270,120 @@ def gold_fact_orders(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     path = layer_path(root, GOLD, "fact_order")
     write_parquet(fact, path, partition_by=["order_date"])
     return spark.read.parquet(path).select(*FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the test suite
+# ---------------------------------------------------------------------------
+
+_GOLD_ORDERS = """
+  ranked AS (
+    SELECT *, row_number() OVER (
+      PARTITION BY order_id ORDER BY received_at NULLS FIRST, order_date NULLS FIRST, customer_id NULLS FIRST,
+      product_id NULLS FIRST, channel NULLS FIRST, quantity NULLS FIRST, unit_price_at_order NULLS FIRST,
+      discount_rate NULLS FIRST, shipping_amount NULLS FIRST, order_amount NULLS FIRST, order_status NULLS FIRST,
+      delivery_days NULLS FIRST) AS rn
+    FROM shop_orders
+  ),
+  gold_orders AS (
+    SELECT order_id, order_date, customer_id, product_id, coalesce(channel, 'unknown') AS channel,
+           CASE WHEN quantity < 1 THEN 1 ELSE quantity END AS quantity, unit_price_at_order, discount_rate,
+           shipping_amount, order_amount,
+           CASE WHEN order_status IN ('completed', 'cancelled', 'returned', 'pending') THEN order_status
+                ELSE 'pending' END AS order_status,
+           delivery_days, received_at
+    FROM ranked
+    WHERE rn = 1 AND customer_id IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+  )"""
+
+GOLD_CUSTOMERS_SQL = """
+SELECT customer_id, customer_segment, coalesce(state, 'NA') AS state, city, registration_date, marketing_opt_in,
+       customer_status
+FROM shop_customers
+"""
+
+GOLD_PRODUCTS_SQL = """
+SELECT product_id, sku, department, category,
+       CASE WHEN unit_price IS NULL OR isnan(unit_price)
+            THEN (SELECT median(unit_price) FILTER (WHERE NOT isnan(unit_price)) FROM shop_products)
+            ELSE unit_price END AS unit_price,
+       cost_price, supplier_id, product_status
+FROM shop_products
+"""
+
+GOLD_ORDERS_SQL = f"WITH {_GOLD_ORDERS} SELECT * FROM gold_orders"
+
+GOLD_PAYMENTS_SQL = f"""
+WITH {_GOLD_ORDERS}
+SELECT payment_id, order_id, payment_date,
+       CASE WHEN payment_method IN ('pix', 'credit_card', 'boleto', 'wallet') THEN payment_method
+            ELSE 'wallet' END AS payment_method,
+       payment_status, amount_paid, installments, received_at
+FROM shop_payments WHERE order_id IN (SELECT order_id FROM gold_orders)
+"""
+
+GOLD_EVENTS_SQL = """
+SELECT event_id,
+       CASE WHEN event_timestamp <= TIMESTAMP '2025-12-31 23:59:59' THEN event_timestamp
+            ELSE TIMESTAMP '2025-12-31 23:59:59' END AS event_timestamp,
+       customer_id, order_id, event_type, device_type, session_duration_seconds, page_path, received_at
+FROM shop_events
+"""
+
+BUILD_GOLD_LAYER_SQL = f"""
+WITH {_GOLD_ORDERS},
+  gold_payments AS (SELECT * FROM shop_payments WHERE order_id IN (SELECT order_id FROM gold_orders))
+SELECT * FROM (VALUES
+  ('customers', (SELECT count(*) FROM shop_customers), (SELECT count(*) FROM shop_customers)),
+  ('products', (SELECT count(*) FROM shop_products), (SELECT count(*) FROM shop_products)),
+  ('orders', (SELECT count(*) FROM shop_orders), (SELECT count(*) FROM gold_orders)),
+  ('payments', (SELECT count(*) FROM shop_payments), (SELECT count(*) FROM gold_payments)),
+  ('events', (SELECT count(*) FROM shop_events), (SELECT count(*) FROM shop_events))
+) AS t(dataset, bronze_rows, gold_rows)
+"""
+
+GOLD_REMOVALS_SQL = f"""
+WITH {_GOLD_ORDERS}
+SELECT 'orders' AS dataset, order_id AS record_key, 'duplicate_key' AS reason FROM ranked WHERE rn > 1
+UNION ALL
+SELECT 'orders', order_id, 'orphan_customer' FROM ranked
+WHERE rn = 1 AND NOT coalesce(customer_id IN (SELECT customer_id FROM shop_customers), false)
+UNION ALL
+SELECT 'payments', payment_id,
+       CASE WHEN order_id IS NULL OR order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+            THEN 'orphan_order' ELSE 'cascade' END
+FROM shop_payments
+WHERE NOT coalesce(order_id IN (SELECT order_id FROM gold_orders), false)
+"""
+
+GOLD_EVENT_ORDER_ORPHANS_SQL = f"""
+WITH {_GOLD_ORDERS}
+SELECT event_id, order_id, customer_id,
+       order_id IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL) AS in_raw_orders
+FROM shop_events
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM gold_orders)
+"""
+
+GOLD_FACT_ORDERS_SQL = f"""
+WITH {_GOLD_ORDERS},
+  dim_customer AS (
+    SELECT customer_id,
+           CASE WHEN count(customer_segment) = count(*) AND min(customer_segment) = max(customer_segment)
+                THEN min(customer_segment) END AS customer_segment,
+           CASE WHEN count(coalesce(state, 'NA')) = count(*) AND min(coalesce(state, 'NA')) = max(coalesce(state, 'NA'))
+                THEN min(coalesce(state, 'NA')) END AS customer_state
+    FROM shop_customers GROUP BY customer_id
+  ),
+  dim_product AS (
+    SELECT product_id,
+           CASE WHEN count(department) = count(*) AND min(department) = max(department)
+                THEN min(department) END AS department,
+           CASE WHEN count(category) = count(*) AND min(category) = max(category) THEN min(category) END AS category
+    FROM shop_products GROUP BY product_id
+  )
+SELECT o.order_id, o.order_date::DATE AS order_date, o.customer_id, o.product_id, o.channel, o.quantity,
+       o.order_amount, o.order_status, c.customer_segment, c.customer_state, p.department, p.category
+FROM gold_orders o
+LEFT JOIN dim_customer c ON o.customer_id = c.customer_id
+LEFT JOIN dim_product p ON o.product_id = p.product_id
+"""

@@ -7,7 +7,7 @@ DuckDB and compares with the Spark job.
 
 from __future__ import annotations
 
-from lakecheck.plans import history, profiles
+from lakecheck.plans import gold, history, profiles, validation
 
 
 def oracle_queries() -> dict[str, str]:
@@ -35,4 +35,20 @@ def oracle_queries() -> dict[str, str]:
         "late_arrival_report": profiles.LATE_ARRIVAL_SQL,
         "outlier_rate_check": profiles.OUTLIER_RATE_SQL,
         "rare_value_check": profiles.RARE_VALUES_SQL,
+        "validate_customers": validation.VALIDATE_CUSTOMERS_SQL,
+        "validate_products": validation.VALIDATE_PRODUCTS_SQL,
+        "validate_orders": validation.VALIDATE_ORDERS_SQL,
+        "validate_payments": validation.VALIDATE_PAYMENTS_SQL,
+        "validate_events": validation.VALIDATE_EVENTS_SQL,
+        "invalid_value_samples": validation.INVALID_VALUE_SAMPLES_SQL,
+        "describe_schema": validation.DESCRIBE_SCHEMA_SQL,
+        "gold_customers": gold.GOLD_CUSTOMERS_SQL,
+        "gold_products": gold.GOLD_PRODUCTS_SQL,
+        "gold_orders": gold.GOLD_ORDERS_SQL,
+        "gold_payments": gold.GOLD_PAYMENTS_SQL,
+        "gold_events": gold.GOLD_EVENTS_SQL,
+        "build_gold_layer": gold.BUILD_GOLD_LAYER_SQL,
+        "gold_removals": gold.GOLD_REMOVALS_SQL,
+        "gold_event_order_orphans": gold.GOLD_EVENT_ORDER_ORPHANS_SQL,
+        "gold_fact_orders": gold.GOLD_FACT_ORDERS_SQL,
     }

@@ -368,3 +368,225 @@ def tolerance_suite(spark: SparkSession, raw_dir: str, run_id: str = TOLERANCE_R
     return stored.select(
         "run_id", F.col("executed_at").alias("run_timestamp"), "dataset", "rule", "status", "severity",
         "observed_num", "observed_value", "threshold", "detail")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the test suite
+# ---------------------------------------------------------------------------
+
+
+def _share(failed: str, scoped: str = "n") -> str:
+    return f"coalesce(round_even(({scoped} - {failed}) / nullif({scoped}, 0)::DOUBLE, 6), 0.0)"
+
+
+def _row(dataset: str, rule: str, severity: str, failed: str, threshold: str, label: str, scoped: str = "n",
+         status: str | None = None) -> str:
+    share = _share(failed, scoped)
+    ok = status or f"{failed} = 0"
+    return (f"SELECT '{dataset}', '{rule}', CASE WHEN {ok} THEN 'PASS' ELSE 'FAIL' END, '{severity}', {share}, "
+            f"{failed}::BIGINT, CAST({share} AS VARCHAR), '{threshold}', '{label}=' || {failed} FROM a")
+
+
+def _unique_row(dataset: str, column: str, table: str) -> str:
+    return (f"SELECT '{dataset}', '{column}_unique', CASE WHEN dup = 0 THEN 'PASS' ELSE 'FAIL' END, 'critical', "
+            f"k::DOUBLE, dup::BIGINT, CAST(k AS VARCHAR), 'unique', 'duplicate_rows=' || dup FROM "
+            f"(SELECT coalesce(sum(c) FILTER (WHERE c > 1), 0) AS dup, count(*) AS k FROM "
+            f"(SELECT {column}, count(*) AS c FROM {table} GROUP BY {column}))")
+
+
+def _fk_row(dataset: str, column: str, table: str, parent: str, parent_column: str, skip_nulls: bool = False) -> str:
+    scope = f" WHERE {column} IS NOT NULL" if skip_nulls else ""
+    share = _share("f", "s")
+    out = (f"SELECT '{dataset}', '{column}_referential_integrity', CASE WHEN f = 0 THEN 'PASS' ELSE 'FAIL' END, "
+           f"'critical', {share}, f::BIGINT, CAST({share} AS VARCHAR), '1.0', 'orphan_rows=' || f FROM "
+           f"(SELECT count(*) AS s, count_if(NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_column} IS NOT "
+           f"DISTINCT FROM c.{column})) AS f FROM {table} c{scope})")
+    return out + (" WHERE s > 0" if skip_nulls else "")
+
+
+def _row_count(dataset: str, lo: int, hi: int) -> str:
+    return (f"SELECT '{dataset}', 'row_count_expected', CASE WHEN n BETWEEN {lo} AND {hi} THEN 'PASS' ELSE 'FAIL' "
+            f"END, 'error', n::DOUBLE, CASE WHEN n BETWEEN {lo} AND {hi} THEN 0 ELSE 1 END::BIGINT, "
+            f"CAST(n AS VARCHAR), 'min={lo}; max={hi}', 'min={lo}; max={hi}' FROM a")
+
+
+def _schema_row(dataset: str, table: str, expected: dict[str, str]) -> str:
+    values = ", ".join(f"('{c}', '{t}')" for c, t in expected.items())
+    threshold = str(dict(expected)).replace("'", "''")
+
+    def listing(filter_sql: str) -> str:
+        return (f"'[' || coalesce((SELECT string_agg('''' || column_name || '''', ', ' ORDER BY column_name) "
+                f"FROM ({filter_sql})), '') || ']'")
+
+    actual = (f"SELECT column_name, CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' "
+              f"WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' "
+              f"WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS t "
+              f"FROM information_schema.columns WHERE table_name = '{table}'")
+    expect = f"SELECT * FROM (VALUES {values}) e(column_name, t)"
+    miss = f"SELECT column_name FROM ({expect}) WHERE column_name NOT IN (SELECT column_name FROM ({actual}))"
+    unexp = f"SELECT column_name FROM ({actual}) WHERE column_name NOT IN (SELECT column_name FROM ({expect}))"
+    wrong = (f"SELECT e.column_name FROM ({expect}) e JOIN ({actual}) a USING (column_name) WHERE e.t <> a.t")
+    failed = (f"((SELECT count(*) FROM ({miss})) + (SELECT count(*) FROM ({unexp})) "
+              f"+ (SELECT count(*) FROM ({wrong})))")
+    detail = f"'missing=' || {listing(miss)} || '; unexpected=' || {listing(unexp)} || '; wrong_types=' || {listing(wrong)}"
+    return (f"SELECT '{dataset}', 'schema_columns_and_types', CASE WHEN {failed} = 0 THEN 'PASS' ELSE 'FAIL' END, "
+            f"'critical', {failed}::DOUBLE, {failed}::BIGINT, {detail}, '{threshold}', {detail}")
+
+
+_RESULT_NAMES = ("dataset, rule, status, severity, observed_num, failed_rows, observed_value, threshold, detail")
+
+
+def _suite_sql(aggregates: str, table: str, rows: list[str]) -> str:
+    body = "\nUNION ALL\n".join(rows)
+    return f"WITH a AS (SELECT count(*) AS n, {aggregates} FROM {table})\nSELECT * FROM ({body}) r({_RESULT_NAMES})"
+
+
+VALIDATE_CUSTOMERS_SQL = _suite_sql(
+    "count_if(customer_id IS NULL) AS f_id, "
+    "count_if(NOT coalesce(customer_status IN ('active', 'inactive'), false)) AS f_status, "
+    "count_if(NOT coalesce(customer_segment IN ('mass', 'premium', 'corporate'), false)) AS f_segment, "
+    "count_if(state IS NULL) AS f_state",
+    "shop_customers",
+    [
+        _schema_row("customers", "shop_customers", CONTRACT_COLUMNS["customers"]),
+        _row("customers", "customer_id_not_null", "critical", "f_id", "1.0", "null_rows"),
+        _unique_row("customers", "customer_id", "shop_customers"),
+        _row("customers", "customer_status_domain", "error", "f_status", "[''active'', ''inactive'']",
+             "invalid_rows"),
+        _row("customers", "customer_segment_domain", "error", "f_segment",
+             "[''corporate'', ''mass'', ''premium'']", "invalid_rows"),
+        _row("customers", "state_completeness", "warning", "f_state", "0.99", "null_rows",
+             status=f"{_share('f_state')} >= 0.99"),
+        _row_count("customers", 4500, 5500),
+    ],
+)
+
+VALIDATE_PRODUCTS_SQL = _suite_sql(
+    "count_if(product_id IS NULL) AS f_id, "
+    "count_if(unit_price IS NULL OR isnan(unit_price) OR unit_price <= 0) AS f_unit, "
+    "count_if(cost_price IS NULL OR isnan(cost_price) OR cost_price <= 0) AS f_cost, "
+    "count_if(NOT coalesce(product_status IN ('active', 'discontinued'), false)) AS f_status",
+    "shop_products",
+    [
+        _schema_row("products", "shop_products", CONTRACT_COLUMNS["products"]),
+        _row("products", "product_id_not_null", "critical", "f_id", "1.0", "null_rows"),
+        _unique_row("products", "product_id", "shop_products"),
+        _unique_row("products", "sku", "shop_products"),
+        _row("products", "unit_price_positive", "error", "f_unit", "1.0", "non_positive_rows"),
+        _row("products", "cost_price_positive", "error", "f_cost", "1.0", "non_positive_rows"),
+        _row("products", "product_status_domain", "error", "f_status", "[''active'', ''discontinued'']",
+             "invalid_rows"),
+        _row_count("products", 250, 350),
+    ],
+)
+
+VALIDATE_ORDERS_SQL = _suite_sql(
+    "count_if(order_id IS NULL) AS f_id, count_if(customer_id IS NULL) AS f_cust, "
+    "count_if(NOT coalesce(order_status IN ('completed', 'cancelled', 'returned', 'pending'), false)) AS f_status, "
+    "count_if(NOT coalesce(channel IN ('app', 'web', 'store', 'marketplace', 'unknown'), false)) AS f_channel, "
+    "count_if(quantity IS NULL OR quantity <= 0) AS f_qty, count_if(channel IS NULL) AS f_channel_null",
+    "shop_orders",
+    [
+        _row("orders", "order_id_not_null", "critical", "f_id", "1.0", "null_rows"),
+        _unique_row("orders", "order_id", "shop_orders"),
+        _row("orders", "customer_id_not_null", "critical", "f_cust", "1.0", "null_rows"),
+        _fk_row("orders", "customer_id", "shop_orders", "shop_customers", "customer_id"),
+        _fk_row("orders", "product_id", "shop_orders", "shop_products", "product_id"),
+        _row("orders", "order_status_domain", "error", "f_status",
+             "[''cancelled'', ''completed'', ''pending'', ''returned'']", "invalid_rows"),
+        _row("orders", "channel_domain", "error", "f_channel",
+             "[''app'', ''marketplace'', ''store'', ''unknown'', ''web'']", "invalid_rows"),
+        _row("orders", "quantity_positive", "error", "f_qty", "1.0", "non_positive_rows"),
+        _row("orders", "channel_completeness", "warning", "f_channel_null", "0.998", "null_rows",
+             status=f"{_share('f_channel_null')} >= 0.998"),
+        _row_count("orders", 28000, 32000),
+    ],
+)
+
+VALIDATE_PAYMENTS_SQL = _suite_sql(
+    "count_if(payment_id IS NULL) AS f_id, "
+    "count_if(NOT coalesce(payment_method IN ('pix', 'credit_card', 'boleto', 'wallet'), false)) AS f_method, "
+    "count_if(NOT coalesce(payment_status IN ('approved', 'refunded', 'failed', 'pending'), false)) AS f_status, "
+    "count_if(payment_status = 'approved') AS s_amount, "
+    "count_if(payment_status = 'approved' AND (amount_paid IS NULL OR isnan(amount_paid) OR amount_paid <= 0)) "
+    "AS f_amount",
+    "shop_payments",
+    [
+        _row("payments", "payment_id_not_null", "critical", "f_id", "1.0", "null_rows"),
+        _unique_row("payments", "payment_id", "shop_payments"),
+        _fk_row("payments", "order_id", "shop_payments", "shop_orders", "order_id"),
+        _row("payments", "payment_method_domain", "error", "f_method",
+             "[''boleto'', ''credit_card'', ''pix'', ''wallet'']", "invalid_rows"),
+        _row("payments", "payment_status_domain", "error", "f_status",
+             "[''approved'', ''failed'', ''pending'', ''refunded'']", "invalid_rows"),
+        _row("payments", "amount_paid_positive", "error", "f_amount", "1.0", "non_positive_rows", scoped="s_amount"),
+        _row_count("payments", 28000, 32000),
+    ],
+)
+
+VALIDATE_EVENTS_SQL = _suite_sql(
+    "count_if(event_id IS NULL) AS f_id, "
+    "count_if(NOT coalesce(event_type IN ('page_view', 'search', 'add_to_cart', 'checkout_started', 'purchase', "
+    "'support_contact'), false)) AS f_type, "
+    "count_if(NOT coalesce(device_type IN ('mobile', 'desktop', 'tablet'), false)) AS f_device, "
+    "count_if(event_timestamp IS NULL OR event_timestamp > TIMESTAMP '2025-12-31 23:59:59') AS f_future, "
+    "count_if(session_duration_seconds IS NULL OR session_duration_seconds <= 0) AS f_session",
+    "shop_events",
+    [
+        _row("events", "event_id_not_null", "critical", "f_id", "1.0", "null_rows"),
+        _unique_row("events", "event_id", "shop_events"),
+        _fk_row("events", "customer_id", "shop_events", "shop_customers", "customer_id"),
+        _row("events", "event_type_domain", "error", "f_type",
+             "[''add_to_cart'', ''checkout_started'', ''page_view'', ''purchase'', ''search'', "
+             "''support_contact'']", "invalid_rows"),
+        _row("events", "device_type_domain", "error", "f_device", "[''desktop'', ''mobile'', ''tablet'']",
+             "invalid_rows"),
+        _row("events", "event_timestamp_freshness", "critical", "f_future", "1.0", "future_or_invalid_rows"),
+        _row("events", "session_duration_seconds_positive", "error", "f_session", "1.0", "non_positive_rows"),
+        _row_count("events", 55000, 65000),
+        _fk_row("events", "order_id", "shop_events", "shop_orders", "order_id", skip_nulls=True),
+    ],
+)
+
+_DOMAIN_VALUES = """
+  SELECT 'customers' AS dataset, 'customer_status' AS column_name, customer_status AS v,
+         coalesce(customer_status IN ('active', 'inactive'), false) AS ok FROM shop_customers
+  UNION ALL SELECT 'customers', 'customer_segment', customer_segment,
+         coalesce(customer_segment IN ('mass', 'premium', 'corporate'), false) FROM shop_customers
+  UNION ALL SELECT 'products', 'product_status', product_status,
+         coalesce(product_status IN ('active', 'discontinued'), false) FROM shop_products
+  UNION ALL SELECT 'orders', 'order_status', order_status,
+         coalesce(order_status IN ('completed', 'cancelled', 'returned', 'pending'), false) FROM shop_orders
+  UNION ALL SELECT 'orders', 'channel', channel,
+         coalesce(channel IN ('app', 'web', 'store', 'marketplace', 'unknown'), false) FROM shop_orders
+  UNION ALL SELECT 'payments', 'payment_method', payment_method,
+         coalesce(payment_method IN ('pix', 'credit_card', 'boleto', 'wallet'), false) FROM shop_payments
+  UNION ALL SELECT 'payments', 'payment_status', payment_status,
+         coalesce(payment_status IN ('approved', 'refunded', 'failed', 'pending'), false) FROM shop_payments
+  UNION ALL SELECT 'events', 'event_type', event_type,
+         coalesce(event_type IN ('page_view', 'search', 'add_to_cart', 'checkout_started', 'purchase',
+                                 'support_contact'), false) FROM shop_events
+  UNION ALL SELECT 'events', 'device_type', device_type,
+         coalesce(device_type IN ('mobile', 'desktop', 'tablet'), false) FROM shop_events
+"""
+
+INVALID_VALUE_SAMPLES_SQL = f"""
+WITH d AS ({_DOMAIN_VALUES}),
+  counts AS (SELECT dataset, column_name, count_if(NOT ok) AS invalid_rows FROM d GROUP BY ALL),
+  bad AS (SELECT DISTINCT dataset, column_name, v FROM d WHERE NOT ok),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY dataset, column_name
+                                          ORDER BY v IS NOT NULL, v) AS rn FROM bad)
+SELECT c.dataset, c.column_name, c.invalid_rows,
+       coalesce((SELECT list(r.v ORDER BY r.rn) FROM ranked r
+                 WHERE r.dataset = c.dataset AND r.column_name = c.column_name AND r.rn <= 10), []) AS sample
+FROM counts c
+"""
+
+DESCRIBE_SCHEMA_SQL = """
+SELECT table_name AS dataset, column_name, ordinal_position::INT AS position,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+            WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'INTEGER' THEN 'int'
+            ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('shop_customers', 'shop_products', 'shop_orders', 'shop_payments', 'shop_events', 'check_runs')
+"""
