@@ -7,7 +7,7 @@ DuckDB and compares with the Spark job.
 
 from __future__ import annotations
 
-from lakecheck.plans import gold, history, profiles, validation
+from lakecheck.plans import gold, history, profiles, silver, validation
 
 
 def oracle_queries() -> dict[str, str]:
@@ -42,6 +42,11 @@ def oracle_queries() -> dict[str, str]:
         "validate_events": validation.VALIDATE_EVENTS_SQL,
         "invalid_value_samples": validation.INVALID_VALUE_SAMPLES_SQL,
         "describe_schema": validation.DESCRIBE_SCHEMA_SQL,
+        "silver_orders": silver.SILVER_ORDERS_SQL,
+        "silver_payments": silver.SILVER_PAYMENTS_SQL,
+        "silver_events": silver.SILVER_EVENTS_SQL,
+        "silver_customers": silver.SILVER_CUSTOMERS_SQL,
+        "silver_products": silver.SILVER_PRODUCTS_SQL,
         "gold_customers": gold.GOLD_CUSTOMERS_SQL,
         "gold_products": gold.GOLD_PRODUCTS_SQL,
         "gold_orders": gold.GOLD_ORDERS_SQL,

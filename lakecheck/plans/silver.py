@@ -369,3 +369,149 @@ def row_rule_tags(raw: DataFrame, spec: ConformSpec) -> DataFrame:
     normal = raw.select(*[spec.normalise[c]().alias(c) if c in spec.normalise else F.col(c) for c in raw.columns],
                         _record_text(raw.columns).alias("_record"))
     return normal.withColumn("_tags", F.array_sort(_content_tags(normal, spec)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) used by the test suite
+# ---------------------------------------------------------------------------
+
+_ORDER_TIES = ("received_at NULLS FIRST, order_date NULLS FIRST, customer_id NULLS FIRST, product_id NULLS FIRST, "
+               "channel NULLS FIRST, quantity NULLS FIRST, unit_price_at_order NULLS FIRST, "
+               "discount_rate NULLS FIRST, shipping_amount NULLS FIRST, order_amount NULLS FIRST, "
+               "order_status NULLS FIRST, delivery_days NULLS FIRST")
+
+SILVER_ORDERS_SQL = f"""
+WITH n AS (
+  SELECT *, coalesce(lower(trim(channel)), 'unknown') AS n_channel, lower(trim(order_status)) AS n_status,
+         row_number() OVER (PARTITION BY order_id ORDER BY {_ORDER_TIES}) AS rn
+  FROM shop_orders
+), t AS (
+  SELECT *, list_filter([
+    CASE WHEN order_id IS NULL THEN 'order_id:null' END,
+    CASE WHEN order_date IS NULL THEN 'order_date:null' END,
+    CASE WHEN customer_id IS NULL THEN 'customer_id:null' END,
+    CASE WHEN product_id IS NULL THEN 'product_id:null' END,
+    CASE WHEN quantity IS NULL THEN 'quantity:null' END,
+    CASE WHEN unit_price_at_order IS NULL OR isnan(unit_price_at_order) THEN 'unit_price_at_order:null' END,
+    CASE WHEN discount_rate IS NULL OR isnan(discount_rate) THEN 'discount_rate:null' END,
+    CASE WHEN shipping_amount IS NULL OR isnan(shipping_amount) THEN 'shipping_amount:null' END,
+    CASE WHEN order_amount IS NULL OR isnan(order_amount) THEN 'order_amount:null' END,
+    CASE WHEN n_status IS NULL THEN 'order_status:null' END,
+    CASE WHEN n_channel NOT IN ('app', 'web', 'store', 'marketplace', 'unknown') THEN 'channel:domain' END,
+    CASE WHEN n_status NOT IN ('completed', 'cancelled', 'returned', 'pending') THEN 'order_status:domain' END,
+    CASE WHEN quantity <= 0 THEN 'quantity:range' END,
+    CASE WHEN NOT isnan(discount_rate) AND (discount_rate < 0 OR discount_rate > 1) THEN 'discount_rate:range' END,
+    CASE WHEN rn > 1 THEN 'order_id:duplicate' END], lambda x: x IS NOT NULL) AS reasons
+  FROM n
+)
+SELECT order_id, order_date::DATE AS order_date, customer_id, product_id, n_channel AS channel,
+       quantity::INT AS quantity, unit_price_at_order::DECIMAL(18,2) AS unit_price_at_order,
+       discount_rate::DECIMAL(8,6) AS discount_rate, shipping_amount::DECIMAL(18,2) AS shipping_amount,
+       order_amount::DECIMAL(18,2) AS order_amount, n_status AS order_status, delivery_days, received_at
+FROM t WHERE len(reasons) = 0
+"""
+
+SILVER_PAYMENTS_SQL = """
+WITH n AS (
+  SELECT *, lower(trim(payment_method)) AS n_method, lower(trim(payment_status)) AS n_status,
+         row_number() OVER (PARTITION BY payment_id ORDER BY received_at NULLS FIRST, order_id NULLS FIRST,
+           payment_date NULLS FIRST, payment_method NULLS FIRST, payment_status NULLS FIRST,
+           amount_paid NULLS FIRST, installments NULLS FIRST) AS rn
+  FROM shop_payments
+), t AS (
+  SELECT *, list_filter([
+    CASE WHEN payment_id IS NULL THEN 'payment_id:null' END,
+    CASE WHEN order_id IS NULL THEN 'order_id:null' END,
+    CASE WHEN payment_date IS NULL THEN 'payment_date:null' END,
+    CASE WHEN n_method IS NULL THEN 'payment_method:null' END,
+    CASE WHEN n_status IS NULL THEN 'payment_status:null' END,
+    CASE WHEN amount_paid IS NULL OR isnan(amount_paid) THEN 'amount_paid:null' END,
+    CASE WHEN installments IS NULL THEN 'installments:null' END,
+    CASE WHEN n_method NOT IN ('pix', 'credit_card', 'boleto', 'wallet') THEN 'payment_method:domain' END,
+    CASE WHEN n_status NOT IN ('approved', 'refunded', 'failed', 'pending') THEN 'payment_status:domain' END,
+    CASE WHEN installments < 1 THEN 'installments:range' END,
+    CASE WHEN NOT isnan(amount_paid) AND amount_paid <= 0 AND n_status = 'approved' THEN 'amount_paid:range' END,
+    CASE WHEN rn > 1 THEN 'payment_id:duplicate' END], lambda x: x IS NOT NULL) AS reasons
+  FROM n
+)
+SELECT payment_id, order_id, payment_date::DATE AS payment_date, n_method AS payment_method,
+       n_status AS payment_status, amount_paid::DECIMAL(18,2) AS amount_paid, installments::INT AS installments,
+       received_at
+FROM t WHERE len(reasons) = 0
+"""
+
+SILVER_EVENTS_SQL = """
+WITH n AS (
+  SELECT *, lower(trim(event_type)) AS n_type, lower(trim(device_type)) AS n_device,
+         row_number() OVER (PARTITION BY event_id ORDER BY received_at NULLS FIRST, event_timestamp NULLS FIRST,
+           customer_id NULLS FIRST, order_id NULLS FIRST, event_type NULLS FIRST, device_type NULLS FIRST,
+           session_duration_seconds NULLS FIRST, page_path NULLS FIRST) AS rn
+  FROM shop_events
+), t AS (
+  SELECT *, list_filter([
+    CASE WHEN event_id IS NULL THEN 'event_id:null' END,
+    CASE WHEN event_timestamp IS NULL THEN 'event_timestamp:null' END,
+    CASE WHEN customer_id IS NULL THEN 'customer_id:null' END,
+    CASE WHEN n_type IS NULL THEN 'event_type:null' END,
+    CASE WHEN n_device IS NULL THEN 'device_type:null' END,
+    CASE WHEN session_duration_seconds IS NULL THEN 'session_duration_seconds:null' END,
+    CASE WHEN n_type NOT IN ('page_view', 'search', 'add_to_cart', 'checkout_started', 'purchase',
+                             'support_contact') THEN 'event_type:domain' END,
+    CASE WHEN n_device NOT IN ('mobile', 'desktop', 'tablet') THEN 'device_type:domain' END,
+    CASE WHEN session_duration_seconds <= 0 THEN 'session_duration_seconds:range' END,
+    CASE WHEN rn > 1 THEN 'event_id:duplicate' END], lambda x: x IS NOT NULL) AS reasons
+  FROM n
+)
+SELECT event_id, event_timestamp, customer_id, order_id, n_type AS event_type, n_device AS device_type,
+       session_duration_seconds::INT AS session_duration_seconds, page_path, received_at
+FROM t WHERE len(reasons) = 0
+"""
+
+SILVER_CUSTOMERS_SQL = """
+WITH n AS (
+  SELECT customer_id, lower(trim(customer_segment)) AS customer_segment, upper(trim(state)) AS state,
+         nfc_normalize(trim(city)) AS city, registration_date, marketing_opt_in,
+         lower(trim(customer_status)) AS customer_status
+  FROM shop_customers
+), versions AS (
+  SELECT customer_id, count(DISTINCT (customer_segment, state, city, registration_date, marketing_opt_in,
+                                      customer_status)) AS nv
+  FROM n GROUP BY customer_id
+), t AS (
+  SELECT DISTINCT n.*, list_filter([
+    CASE WHEN n.customer_segment IS NULL THEN 'customer_segment:null' END,
+    CASE WHEN n.customer_status IS NULL THEN 'customer_status:null' END,
+    CASE WHEN n.customer_segment NOT IN ('mass', 'premium', 'corporate') THEN 'customer_segment:domain' END,
+    CASE WHEN n.customer_status NOT IN ('active', 'inactive') THEN 'customer_status:domain' END,
+    CASE WHEN n.registration_date > TIMESTAMP '2025-12-31 23:59:59' THEN 'registration_date:range' END,
+    CASE WHEN v.nv > 1 THEN 'customer_id:duplicate' END], lambda x: x IS NOT NULL) AS reasons
+  FROM n JOIN versions v ON n.customer_id IS NOT DISTINCT FROM v.customer_id
+)
+SELECT customer_id, customer_segment, state, city, registration_date::DATE AS registration_date,
+       marketing_opt_in, customer_status
+FROM t WHERE len(reasons) = 0
+"""
+
+SILVER_PRODUCTS_SQL = """
+WITH n AS (
+  SELECT product_id, upper(trim(sku)) AS sku, department, category, unit_price, cost_price, supplier_id,
+         lower(trim(product_status)) AS product_status
+  FROM shop_products
+), owners AS (
+  SELECT sku, count(DISTINCT product_id) AS k FROM n WHERE sku IS NOT NULL GROUP BY sku
+), t AS (
+  SELECT n.*, list_filter([
+    CASE WHEN n.sku IS NULL THEN 'sku:null' END,
+    CASE WHEN n.unit_price IS NULL OR isnan(n.unit_price) THEN 'unit_price:null' END,
+    CASE WHEN n.product_status IS NULL THEN 'product_status:null' END,
+    CASE WHEN n.product_status NOT IN ('active', 'discontinued') THEN 'product_status:domain' END,
+    CASE WHEN NOT isnan(n.unit_price) AND n.unit_price <= 0 THEN 'unit_price:range' END,
+    CASE WHEN NOT isnan(n.cost_price) AND n.cost_price <= 0 THEN 'cost_price:range' END,
+    CASE WHEN o.k > 1 THEN 'sku:duplicate' END], lambda x: x IS NOT NULL) AS reasons
+  FROM n LEFT JOIN owners o ON n.sku = o.sku
+)
+SELECT product_id, sku, department, category, unit_price::DECIMAL(18,2) AS unit_price,
+       CASE WHEN isnan(cost_price) THEN NULL ELSE cost_price END::DECIMAL(18,2) AS cost_price, supplier_id,
+       product_status
+FROM t WHERE len(reasons) = 0
+"""
