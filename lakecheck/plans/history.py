@@ -241,8 +241,11 @@ def history_unified(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     Returns the stored table as read back, so later steps do not recompute it.
     """
     path = history_store_path(out_dir or output_dir(spark))
-    append_runs(unify(read_history(spark, raw_dir)), path)
-    return read_runs(spark, path)
+    delivered = read_history(spark, raw_dir)
+    append_runs(unify(delivered), path)
+    # The store may also hold runs appended by quality runs; return only the merged ones.
+    runs = delivered.select("run_id").distinct()
+    return read_runs(spark, path).join(runs, "run_id", "left_semi")
 
 
 def run_scores(spark: SparkSession, raw_dir: str, weights: Mapping[str, float] | None = None) -> DataFrame:
