@@ -446,31 +446,25 @@ def foreign_key_counts(child: DataFrame, keys: Sequence[str], parent: DataFrame,
                        skip_null_keys: bool = False) -> DataFrame:
     """One row: ``child_rows`` in scope and ``orphan_rows`` among them.
 
-    Child keys are counted per distinct value before the join, so the join moves one
-    row per key value, whatever the skew. Parent keys are made distinct, so repeated
-    parents never multiply child rows. Keys compare null-safely.
+    Child and parent keys are stacked and grouped once by key: each group knows how
+    many child rows it has and whether any parent row has the key. Grouping is
+    null-safe by nature (null is one group), repeated parents cannot multiply child
+    rows, and partial aggregation collapses a hot key map-side, so the whole check
+    is a single shuffle of at most one row per key per task.
     """
-    child_names = [f"_k{i}" for i in range(len(keys))]
-    parent_names = [f"_p{i}" for i in range(len(parent_keys))]
-    c = child.select(*[F.col(k).alias(n) for k, n in zip(keys, child_names)])
+    names = [f"_k{i}" for i in range(len(keys))]
+    c = child.select(*[F.col(k).alias(n) for k, n in zip(keys, names)],
+                     F.lit(1).cast("bigint").alias("_rows"), F.lit(False).alias("_parent"))
     if skip_null_keys:
-        for n in child_names:
+        for n in names:
             c = c.filter(F.col(n).isNotNull())
-    c = c.groupBy(*child_names).agg(F.count(F.lit(1)).alias("_rows"))
-    p = (
-        parent.select(*[F.col(k).alias(n) for k, n in zip(parent_keys, parent_names)])
-        .distinct()
-        .withColumn("_hit", F.lit(True))
-    )
-    cond = None
-    for cn, pn in zip(child_names, parent_names):
-        term = c[cn].eqNullSafe(p[pn])
-        cond = term if cond is None else cond & term
-    joined = c.join(p, cond, "left")
-    return joined.agg(
+    p = parent.select(*[F.col(k).alias(n) for k, n in zip(parent_keys, names)],
+                      F.lit(0).cast("bigint").alias("_rows"), F.lit(True).alias("_parent"))
+    per_key = c.unionByName(p).groupBy(*names).agg(F.sum("_rows").alias("_rows"),
+                                                   F.max("_parent").alias("_parent"))
+    return per_key.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("child_rows"),
-        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias(
-            "orphan_rows"),
+        F.coalesce(F.sum(F.when(~F.col("_parent"), F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
     )
 
 

@@ -197,8 +197,14 @@ def _content_tags(df: DataFrame, spec: ConformSpec) -> Column:
     return F.array_compact(F.array(*tags)) if tags else F.array().cast("array<string>")
 
 
-def _record_text(raw_columns: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in raw_columns]), {"ignoreNullFields": "false"})
+def _raw_row(raw_columns: Sequence[str]) -> Column:
+    """The raw row as a struct; it becomes text only for quarantined rows."""
+    return F.struct(*[F.col(c) for c in raw_columns])
+
+
+def record_text(raw: Column) -> Column:
+    """The raw row as JSON text, nulls written out."""
+    return F.to_json(raw, {"ignoreNullFields": "false"})
 
 
 def _expand(df: DataFrame, copies: str) -> DataFrame:
@@ -210,7 +216,7 @@ def _expand(df: DataFrame, copies: str) -> DataFrame:
 def tag_rows(raw: DataFrame, spec: ConformSpec) -> DataFrame:
     """Every input row (repeats included) normalised, with its sorted tag list and raw text.
 
-    Returns the normalised columns plus ``_tags`` (array) and ``_record`` (raw row as JSON).
+    Returns the normalised columns plus ``_tags`` (array) and ``_record`` (the raw row as a struct).
     """
     raw_cols = raw.columns
     key = spec.key
@@ -229,12 +235,12 @@ def tag_rows(raw: DataFrame, spec: ConformSpec) -> DataFrame:
                      (F.col("_m") - F.when(is_winner, F.lit(1)).otherwise(F.lit(0))).alias("_k")),
         ))).filter(F.col("_k") > 0)
         normal = split.select(*[spec.normalise[c]().alias(c) if c in spec.normalise else F.col(c) for c in raw_cols],
-                              "_dup", "_k", _record_text(raw_cols).alias("_record"))
+                              "_dup", "_k", _raw_row(raw_cols).alias("_record"))
         tags = F.array_sort(F.concat(_content_tags(normal, spec),
                                      F.when(F.col("_dup"), F.array(dup_tag)).otherwise(F.array().cast("array<string>"))))
         return _expand(normal.withColumn("_tags", tags).drop("_dup"), "_k")
     normal = raw.select(*[spec.normalise[c]().alias(c) if c in spec.normalise else F.col(c) for c in raw_cols],
-                        _record_text(raw_cols).alias("_record"))
+                        _raw_row(raw_cols).alias("_record"))
     if spec.dedup == "conflicting":
         # Same key with differing normalised rows: every row of the key is rejected.
         versions = normal.groupBy(*raw_cols, "_record").agg(F.count(F.lit(1)).alias("_m"))
@@ -275,7 +281,7 @@ def conform(raw: DataFrame, spec: ConformSpec) -> tuple[DataFrame, DataFrame]:
         F.lit(spec.dataset).alias("dataset"),
         F.col(PRIMARY_KEYS[spec.dataset]).cast("bigint").alias("record_key"),
         F.col("_tags").alias("reasons"),
-        F.col("_record").alias("record"),
+        record_text(F.col("_record")).alias("record"),
     )
     return accepted, rejected
 
@@ -367,7 +373,7 @@ def row_rule_tags(raw: DataFrame, spec: ConformSpec) -> DataFrame:
     Used by streaming jobs, which decide duplicates across batches themselves.
     """
     normal = raw.select(*[spec.normalise[c]().alias(c) if c in spec.normalise else F.col(c) for c in raw.columns],
-                        _record_text(raw.columns).alias("_record"))
+                        _raw_row(raw.columns).alias("_record"))
     return normal.withColumn("_tags", F.array_sort(_content_tags(normal, spec)))
 
 

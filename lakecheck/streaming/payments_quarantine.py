@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.model import RAW_SCHEMAS
-from lakecheck.plans.silver import PAYMENTS, tag_rows
+from lakecheck.plans.silver import PAYMENTS, record_text, tag_rows
 from lakecheck.streaming.common import arrivals, read_batches, run_until_caught_up, write_batch_partition
 
 SCHEMA = RAW_SCHEMAS["payments"]
@@ -36,7 +36,7 @@ def judge(batch: DataFrame, seen_before: DataFrame) -> tuple[DataFrame, DataFram
     accepted = judged.filter(ok).select(*[expr().alias(name) for name, expr in PAYMENTS.output.items()])
     rejected = judged.filter(~ok).select(
         F.lit("payments").alias("dataset"), F.col("payment_id").cast("bigint").alias("record_key"),
-        F.col("_tags").alias("reasons"), F.col("_record").alias("record"), "received_at")
+        F.col("_tags").alias("reasons"), record_text(F.col("_record")).alias("record"), "received_at")
     return accepted, rejected
 
 
