@@ -59,9 +59,11 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], groups:
     targets = targets.select(*g, "prob", "_pi", "_n", "_pos", F.inline(F.array(
         F.struct(F.lit("lo").alias("_side"), F.floor("_pos").cast("bigint").alias("_k")),
         F.struct(F.lit("hi").alias("_side"), F.ceil("_pos").cast("bigint").alias("_k")))))
-    # The target table has 2 x percentiles rows per group: a bounded build side.
+    # Two target rows per percentile and group. Without groups that is a fixed, tiny
+    # table and is broadcast; with groups its size follows the group count, so the
+    # choice is left to adaptive execution's measured sizes.
     targets = targets.withColumnsRenamed({c: f"_t_{c}" for c in g}).withColumnRenamed("_n", "_tn")
-    hits = ranked.join(F.broadcast(targets),
+    hits = ranked.join(targets if g else F.broadcast(targets),
                        (F.col("_k") >= F.col("_first")) & (F.col("_k") <= F.col("_last")) & _group_match(g),
                        "inner")
     picked = hits.groupBy(*[F.col(f"_t_{c}").alias(c) for c in g], "prob", "_pi").agg(

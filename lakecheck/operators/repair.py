@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecheck.functions.columns import in_set, missing
@@ -63,6 +63,22 @@ def net_amount(quantity: str, unit_price: str, discount: str, shipping: str):
     return F.bround(F.col(quantity) * F.col(unit_price) * (1 - F.col(discount)) + F.col(shipping), 2)
 
 
+def derive_conditional(df: DataFrame, column: str, cases: Sequence[tuple[str, object]], default=None,
+                       value_type: str | None = None) -> DataFrame:
+    """A column whose value depends on others: the first SQL condition that holds wins.
+
+    ``cases`` are (condition, value) pairs, e.g. ``[("channel = 'store'", 0.0)]``; a value
+    may also be a Column. Rows matching no case get ``default``.
+    """
+    out = None
+    for condition, value in cases:
+        v = value if isinstance(value, Column) else F.lit(value)
+        out = F.when(F.expr(condition), v) if out is None else out.when(F.expr(condition), v)
+    default_col = default if isinstance(default, Column) else F.lit(default)
+    expr = default_col if out is None else out.otherwise(default_col)
+    return df.withColumn(column, expr.cast(value_type) if value_type else expr)
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the lowest by ``order``, ties broken by the remaining columns.
 

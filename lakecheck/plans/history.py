@@ -144,6 +144,17 @@ def read_runs(spark: SparkSession, path: str, run_ids: list[str] | None = None)
     return df.select(*UNIFIED_COLUMNS)
 
 
+def history_view(spark: SparkSession, path: str, name: str = "quality_runs") -> DataFrame:
+    """Expose the stored history to SQL as a temporary view and return it.
+
+    After this, ``spark.sql("SELECT dataset, count(*) FROM quality_runs GROUP BY dataset")``
+    runs on the stored runs; filters on run_id prune partitions.
+    """
+    df = read_runs(spark, path)
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def run_scores_of(history: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """Severity-weighted score per run and dataset, with counts."""
     return score_by(history, ["run_id", "dataset"], weights).select(

@@ -68,3 +68,29 @@ def test_repair_ignores_partitioning(spark, sf001):
     a, b = repair_layer(raw)["payments"], repair_layer(shuffled)["payments"]
     ok, why = frames_match(a.toPandas(), b.toPandas())
     assert ok, why
+
+
+def test_derive_conditional_first_case_wins(spark):
+    from lakecheck.operators.repair import derive_conditional, net_amount
+
+    df = spark.createDataFrame([("store", 5.0, "completed"), ("web", 5.0, "pending"), ("web", 7.5, None)],
+                               "channel string, shipping double, status string")
+    out = derive_conditional(df, "shipping", [("channel = 'store'", 0.0)], F.col("shipping"))
+    assert [r.shipping for r in out.collect()] == [0.0, 5.0, 7.5]
+    out = derive_conditional(df, "days", [("status = 'completed'", 3)], None, "int")
+    assert [r.days for r in out.collect()] == [3, None, None]
+    amounts = spark.createDataFrame([(2, 10.0, 0.1, 5.0)], "q bigint, p double, d double, s double")
+    assert amounts.select(net_amount("q", "p", "d", "s").alias("a")).collect()[0].a == 23.0
+
+
+def test_history_view_answers_sql(spark, sf001):
+    import tempfile
+
+    from lakecheck.plans.history import append_runs, history_store_path, history_view, unify
+    from lakecheck.sources.tables import read_history
+
+    path = history_store_path(tempfile.mkdtemp(prefix="lakecheck-view-"))
+    append_runs(unify(read_history(spark, sf001)), path)
+    history_view(spark, path)
+    got = spark.sql("SELECT count(*) AS n FROM quality_runs").collect()[0].n
+    assert got == read_history(spark, sf001).count()
