@@ -17,6 +17,9 @@ JOBS: dict[str, Job] = {
     "validate_payments": validation.validate_payments,
     "validate_events": validation.validate_events,
     "validate_layer": runs.validate_layer,
+    "validate_gold_layer": runs.validate_gold_layer,
+    "repair_effect": runs.repair_effect,
+    "quality_score_drift": runs.quality_score_drift,
     "tolerance_suite": validation.tolerance_suite,
     "schema_conformance": validation.schema_conformance,
     "describe_schema": validation.describe_schema,

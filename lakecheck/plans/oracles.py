@@ -7,7 +7,7 @@ DuckDB and compares with the Spark job.
 
 from __future__ import annotations
 
-from lakecheck.plans import gold, history, profiles, silver, validation
+from lakecheck.plans import gold, history, profiles, runs, silver, validation
 
 
 def oracle_queries() -> dict[str, str]:
@@ -19,6 +19,7 @@ def oracle_queries() -> dict[str, str]:
         "run_scores": history.RUN_SCORES_SQL,
         "latest_scores": history.LATEST_SCORES_SQL,
         "run_headline": history.HEADLINE_SQL,
+        "quality_score_drift": runs.SCORE_DRIFT_SQL,
         "critical_gate": history.GATE_SQL,
         "quality_trend": history.TREND_SQL,
         "null_profile": profiles.NULL_PROFILE_SQL,

@@ -110,3 +110,82 @@ def validate_layer(spark: SparkSession, raw_dir: str, layer: str = "bronze", run
                    executed_at: str = REFERENCE_TIME, out_dir: str | None = None) -> DataFrame:
     """Entry-point quality run over one layer; returns the stamped results with the gate flag."""
     return validate_layer_run(spark, raw_dir, layer, run_id, executed_at, out_dir).results
+
+
+# ---------------------------------------------------------------------------
+# Repair effect and score drift
+# ---------------------------------------------------------------------------
+
+
+def validate_gold_layer(spark: SparkSession, raw_dir: str, reference_time: str = REFERENCE_TIME) -> DataFrame:
+    """The 41-check suites over the gold tables the repair job derives from the raw layer."""
+    from lakecheck.plans.gold import repair_layer
+
+    return validate_layer_tables(repair_layer(read_raw_layer(spark, raw_dir), reference_time), reference_time)
+
+
+def repair_effect(spark: SparkSession, raw_dir: str, reference_time: str = REFERENCE_TIME) -> DataFrame:
+    """Per check: status and failed rows on the raw layer and on its repaired gold layer.
+
+    ``fixed`` is true for checks that fail on raw and pass on gold, ``broken`` for the
+    reverse; the result shows which defects the repair clears and which it leaves.
+    """
+    from lakecheck.plans.gold import repair_layer
+
+    raw = read_raw_layer(spark, raw_dir)
+    before = validate_layer_tables(raw, reference_time).select(
+        "dataset", "rule", "severity", F.col("status").alias("raw_status"), F.col("failed_rows").alias("raw_failed"))
+    after = validate_layer_tables(repair_layer(raw, reference_time), reference_time).select(
+        "dataset", "rule", F.col("status").alias("gold_status"), F.col("failed_rows").alias("gold_failed"))
+    # Both sides hold one row per check (a few dozen rows).
+    joined = before.join(after, ["dataset", "rule"], "full")
+    return joined.select(
+        "dataset", "rule", "severity", "raw_status", "gold_status",
+        F.col("raw_failed").cast("bigint").alias("raw_failed_rows"),
+        F.col("gold_failed").cast("bigint").alias("gold_failed_rows"),
+        F.coalesce((F.col("raw_status") == "FAIL") & (F.col("gold_status") == "PASS"), F.lit(False)).alias("fixed"),
+        F.coalesce((F.col("raw_status") == "PASS") & (F.col("gold_status") == "FAIL"), F.lit(False)).alias("broken"),
+    )
+
+
+def score_drift(history: DataFrame, max_drop: float = 5.0) -> DataFrame:
+    """Per dataset and run, the score change since the dataset's previous run.
+
+    Runs are ordered by start time (run id breaks ties). ``flagged`` marks drops of
+    more than ``max_drop`` points. The window holds one row per run of a dataset.
+    """
+    from lakecheck.plans.history import run_time
+    from lakecheck.operators.scoring import score_columns
+
+    per_run = history.groupBy("dataset", "run_id").agg(
+        F.min(run_time(history)).alias("started_at"), score_columns()[0].alias("score"))
+    order = Window.partitionBy("dataset").orderBy(F.col("started_at").asc_nulls_first(), "run_id")
+    previous = F.lag("score").over(order)
+    return per_run.select(
+        "dataset", "run_id", "started_at", "score", previous.alias("previous_score"),
+        (F.col("score") - previous).alias("change"),
+        F.coalesce(previous - F.col("score") > F.lit(max_drop), F.lit(False)).alias("flagged"),
+    )
+
+
+def quality_score_drift(spark: SparkSession, raw_dir: str, max_drop: float = 5.0) -> DataFrame:
+    """Score change of each dataset between consecutive runs of the stored history."""
+    from lakecheck.sources.tables import read_history
+
+    return score_drift(read_history(spark, raw_dir), max_drop)
+
+
+SCORE_DRIFT_SQL = """
+WITH per_run AS (
+  SELECT dataset, run_id, min(coalesce(executed_at, run_timestamp)) AS started_at,
+         coalesce(round_even(100.0 * sum(CASE WHEN status = 'PASS' THEN
+           CASE severity WHEN 'critical' THEN 5.0 WHEN 'error' THEN 3.0 ELSE 1.0 END ELSE 0 END)
+           / sum(CASE severity WHEN 'critical' THEN 5.0 WHEN 'error' THEN 3.0 ELSE 1.0 END), 2), 0.0) AS score
+  FROM check_runs GROUP BY dataset, run_id
+)
+SELECT dataset, run_id, started_at, score,
+       lag(score) OVER w AS previous_score, score - lag(score) OVER w AS change,
+       coalesce(lag(score) OVER w - score > 5.0, false) AS flagged
+FROM per_run
+WINDOW w AS (PARTITION BY dataset ORDER BY started_at NULLS FIRST, run_id)
+"""

@@ -42,3 +42,14 @@ def test_history_layouts_merge_by_name(spark, sf001):
     layouts = {r.layout for r in stored.collect()}
     assert layouts == {"legacy", "current"}
     assert stored.filter(F.col("run_id") == "qr_1").collect()[0].executed_at is not None
+
+
+def test_repair_effect_flags(spark, sf001):
+    from lakecheck.plans.runs import repair_effect
+
+    rows = {(r.dataset, r.rule): r for r in repair_effect(spark, sf001).collect()}
+    assert len(rows) == 41
+    assert rows[("orders", "order_id_unique")].gold_failed_rows == 0
+    assert rows[("payments", "payment_method_domain")].fixed
+    for r in rows.values():
+        assert r.fixed == (r.raw_status == "FAIL" and r.gold_status == "PASS")
