@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakecheck.model import DATASETS
 from lakecheck.operators.profile import union_all
 from lakecheck.session import output_dir
-from lakecheck.sources.sinks import replace_partitions
+from lakecheck.sources.sinks import replace_partitions, run_concurrently
 from lakecheck.sources.tables import layer_path, read_raw
 
 BRONZE = "bronze"
@@ -35,12 +35,17 @@ def bronze_ingest(spark: SparkSession, raw_dir: str, ingest_date: str = DEFAULT_
                   ingested_at: str = DEFAULT_INGESTED_AT, out_dir: str | None = None) -> DataFrame:
     """Land all five raw tables; one row per dataset with the rows landed."""
     root = out_dir or output_dir(spark)
+
+    def land(name: str) -> None:
+        source = read_raw(spark, raw_dir, name, declared=True)
+        replace_partitions(with_ingest_metadata(source, ingest_date, ingested_at), layer_path(root, BRONZE, name),
+                           ["ingest_date"])
+
+    run_concurrently([lambda n=name: land(n) for name in DATASETS])
     parts = []
     for name in DATASETS:
-        source = read_raw(spark, raw_dir, name, declared=True)
-        path = layer_path(root, BRONZE, name)
-        replace_partitions(with_ingest_metadata(source, ingest_date, ingested_at), path, ["ingest_date"])
-        landed = spark.read.parquet(path).filter(F.col("ingest_date") == F.lit(ingest_date).cast("date"))
+        landed = spark.read.parquet(layer_path(root, BRONZE, name)).filter(
+            F.col("ingest_date") == F.lit(ingest_date).cast("date"))
         parts.append(landed.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("dataset"), F.lit(ingest_date).cast("date").alias("ingest_date"),
             F.col("rows").cast("bigint").alias("rows")))

@@ -13,7 +13,7 @@ from lakecheck.operators.defects import Defect, add_offset, inject, scale, set_n
 from lakecheck.operators.profile import union_all
 from lakecheck.plans.validation import validate_layer_tables
 from lakecheck.session import output_dir
-from lakecheck.sources.sinks import write_parquet
+from lakecheck.sources.sinks import run_concurrently, write_parquet
 from lakecheck.sources.tables import layer_path, read_raw_layer
 
 ORPHAN_OFFSET = 10**15
@@ -82,8 +82,8 @@ def inject_defects(spark: SparkSession, raw_dir: str, out_dir: str | None = None
     root = out_dir or output_dir(spark)
     raw = read_raw_layer(spark, raw_dir)
     corrupted, log = corrupt_layer(raw)
-    for name in DATASETS:
-        write_parquet(corrupted[name], layer_path(root, "corrupted", name))
+    run_concurrently([lambda n=name: write_parquet(corrupted[n], layer_path(root, "corrupted", n))
+                      for name in DATASETS])
     return log
 
 

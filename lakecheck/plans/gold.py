@@ -26,7 +26,7 @@ from lakecheck.operators.repair import (
     keep_first,
 )
 from lakecheck.session import output_dir
-from lakecheck.sources.sinks import write_csv, write_parquet
+from lakecheck.sources.sinks import run_concurrently, write_csv, write_parquet
 from lakecheck.sources.tables import layer_path, read_raw, read_raw_layer
 
 GOLD = "gold"
@@ -136,15 +136,21 @@ def write_gold_layer(spark: SparkSession, raw: Mapping[str, DataFrame], root: st
     """Build and store all five gold tables; returns them as stored.
 
     Orders are stored before payments are built from them, so the payment cascade
-    reads the stored gold orders instead of recomputing the order repair.
+    reads the stored gold orders instead of recomputing the order repair; the other
+    tables are written at the same time.
     """
-    stored: dict[str, DataFrame] = {}
-    stored["customers"] = _store(spark, repair_customers(raw["customers"]), root, "customers")
-    stored["products"] = _store(spark, repair_products(raw["products"]), root, "products")
-    stored["orders"] = _store(spark, repair_orders(raw["orders"], raw["customers"]), root, "orders")
-    stored["payments"] = _store(spark, repair_payments(raw["payments"], stored["orders"]), root, "payments")
-    stored["events"] = _store(spark, repair_events(raw["events"], cutoff), root, "events")
-    return stored
+    def orders_then_payments() -> tuple[DataFrame, DataFrame]:
+        orders = _store(spark, repair_orders(raw["orders"], raw["customers"]), root, "orders")
+        return orders, _store(spark, repair_payments(raw["payments"], orders), root, "payments")
+
+    customers, products, events, (orders, payments) = run_concurrently([
+        lambda: _store(spark, repair_customers(raw["customers"]), root, "customers"),
+        lambda: _store(spark, repair_products(raw["products"]), root, "products"),
+        lambda: _store(spark, repair_events(raw["events"], cutoff), root, "events"),
+        orders_then_payments,
+    ])
+    return {"customers": customers, "products": products, "orders": orders, "payments": payments,
+            "events": events}
 
 
 def layer_row_counts(bronze: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> DataFrame:
@@ -174,9 +180,9 @@ def build_gold_layer(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     raw = read_raw_layer(spark, raw_dir)
     gold = write_gold_layer(spark, raw, root, cutoff)
     if csv_copies:
-        for name in DATASETS:
-            write_csv(raw[name], f"{root}/csv/{BRONZE}/{name}")
-            write_csv(gold[name], f"{root}/csv/{GOLD}/{name}")
+        run_concurrently(
+            [lambda n=name: write_csv(raw[n], f"{root}/csv/{BRONZE}/{n}") for name in DATASETS]
+            + [lambda n=name: write_csv(gold[n], f"{root}/csv/{GOLD}/{n}") for name in DATASETS])
     return layer_row_counts(raw, gold)
 
 

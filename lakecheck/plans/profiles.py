@@ -35,7 +35,7 @@ from lakecheck.operators.repair import keep_first
 from lakecheck.plans.gold import repair_layer, repair_orders, write_gold_layer
 from lakecheck.plans.validation import TOLERANCE_RUN_ID, TOLERANCE_RUN_TIME, tolerance_suite_tables
 from lakecheck.session import output_dir
-from lakecheck.sources.sinks import write_json, write_parquet
+from lakecheck.sources.sinks import run_concurrently, write_json, write_parquet
 from lakecheck.sources.tables import read_raw, read_raw_layer
 
 
@@ -286,8 +286,8 @@ def retention_purge(spark: SparkSession, raw_dir: str, as_of: str = REFERENCE_TI
     root = out_dir or output_dir(spark)
     tables = _tables(spark, raw_dir, tuple(d for d, _, _ in RETENTION))
     counts, kept = retention_counts(tables, as_of)
-    for dataset, df in kept.items():
-        write_parquet(df, f"{root}/retained/{dataset}")
+    run_concurrently([lambda d=dataset, df=df: write_parquet(df, f"{root}/retained/{d}")
+                      for dataset, df in kept.items()])
     return counts
 
 

@@ -35,8 +35,8 @@ from lakecheck.model import (
     PRODUCT_STATUSES,
     REFERENCE_TIME,
 )
-from lakecheck.session import output_dir
-from lakecheck.sources.sinks import write_parquet
+from lakecheck.session import output_dir, reliable_checkpoint
+from lakecheck.sources.sinks import run_concurrently, write_parquet
 from lakecheck.sources.tables import layer_path, read_raw
 
 SILVER = "silver"
@@ -265,9 +265,15 @@ def tag_rows(raw: DataFrame, spec: ConformSpec) -> DataFrame:
     return normal.withColumn("_tags", F.array_sort(_content_tags(normal, spec)))
 
 
-def conform(raw: DataFrame, spec: ConformSpec) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows cast to contract types, rejected rows with their tags)."""
+def conform(raw: DataFrame, spec: ConformSpec, checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows cast to contract types, rejected rows with their tags).
+
+    With ``checkpoint`` the tagged rows are computed once and saved to the shared
+    checkpoint folder, so writing both outputs does not run the conform plan twice.
+    """
     tagged = tag_rows(raw, spec)
+    if checkpoint:
+        tagged = reliable_checkpoint(tagged)
     ok = F.size("_tags") == 0
     accepted = tagged.filter(ok)
     rejected = tagged.filter(~ok)
@@ -290,20 +296,17 @@ def _root(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or output_dir(spark)
 
 
-def store_silver(spark: SparkSession, accepted: DataFrame, spec: ConformSpec, root: str) -> DataFrame:
-    """Write accepted rows (partitioned where the contract says so); return them as stored."""
+def store_silver(accepted: DataFrame, spec: ConformSpec, root: str) -> None:
+    """Write accepted rows, partitioned where the contract says so."""
     path = layer_path(root, SILVER, spec.dataset)
-    columns = list(spec.output)
     if spec.partition_by is None:
         write_parquet(accepted, path)
-        return spark.read.parquet(path).select(*columns)
+        return
     name, expr = spec.partition_by
-    if name in columns:
+    if name in spec.output:
         write_parquet(accepted, path, partition_by=[name])
     else:
         write_parquet(accepted.withColumn(name, expr()), path, partition_by=[name])
-    stored = spark.read.parquet(path)
-    return stored.select(*[F.col(c).cast(accepted.schema[c].dataType).alias(c) for c in columns])
 
 
 def rejects_path(root: str) -> str:
@@ -320,9 +323,9 @@ def conform_dataset(spark: SparkSession, raw_dir: str, dataset: str, out_dir: st
     """Conform one raw table: write accepted rows to silver and rejects to quarantine."""
     root = _root(spark, out_dir)
     spec = SPECS[dataset]
-    accepted, rejected = conform(read_raw(spark, raw_dir, dataset), spec)
-    store_rejects(rejected, root)
-    return store_silver(spark, accepted, spec, root)
+    accepted, rejected = conform(read_raw(spark, raw_dir, dataset), spec, checkpoint=True)
+    run_concurrently([lambda: store_rejects(rejected, root), lambda: store_silver(accepted, spec, root)])
+    return accepted
 
 
 def silver_orders(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -52,3 +52,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_DIR_KEY} is not set; streaming jobs need a shared checkpoint folder"
         )
     return _strip_slash(configured)
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the cluster's shared checkpoint folder (lineage cut).
+
+    The folder is the session's ``spark.checkpoint.dir``; the SparkContext is pointed at
+    it when it has no checkpoint folder yet.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
+    return df.checkpoint(eager=True)

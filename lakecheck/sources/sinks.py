@@ -45,3 +45,25 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_json(df: DataFrame, path: str) -> None:
     """JSON lines; a one-row DataFrame gives one JSON document."""
     df.coalesce(1).write.mode("overwrite").json(path)
+
+
+def run_concurrently(actions, workers: int = 4) -> list:
+    """Run independent Spark actions (e.g. writes of different tables) at the same time.
+
+    Each action is a zero-argument callable that starts one or more Spark jobs. Spark
+    schedules jobs submitted from several threads side by side, so small tables whose
+    scans are a single task do not leave the other cores idle. Results come back in
+    the given order; the first failure is raised after all actions finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1 or workers <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=min(workers, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions]
+        errors = [f.exception() for f in futures]
+        for error in errors:
+            if error is not None:
+                raise error
+        return [f.result() for f in futures]
