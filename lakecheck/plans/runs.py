@@ -26,7 +26,7 @@ from lakecheck.plans.history import (
 )
 from lakecheck.plans.validation import validate_layer_tables
 from lakecheck.session import output_dir
-from lakecheck.sources.sinks import write_csv, write_parquet
+from lakecheck.sources.sinks import run_concurrently, write_csv, write_parquet
 from lakecheck.sources.tables import read_layer_tables, read_raw_layer
 
 RUN_COLUMNS = ("dataset", "rule", "status", "severity", "observed_num", "failed_rows", "observed_value", "threshold",
@@ -92,17 +92,19 @@ def validate_layer_run(spark: SparkSession, raw_dir: str, layer: str = "bronze",
     append_runs(as_history_rows(results), history)
     stored = read_runs(spark, history, [run_id])
     scores = run_scores_of(stored).select("dataset", "score", "checks", "passed", "failed", "critical_failures")
-    write_parquet(scores, f"{root}/reports/quality_scores")
-    write_csv(spark.read.parquet(f"{root}/reports/quality_scores"), f"{root}/reports/quality_scores_csv")
+    critical_fail = F.coalesce((F.col("status") == "FAIL") & (F.col("severity") == "critical"), F.lit(False))
+    _, _, blocked = run_concurrently([
+        lambda: write_parquet(scores, f"{root}/reports/quality_scores"),
+        lambda: write_csv(scores, f"{root}/reports/quality_scores_csv"),
+        lambda: stored.filter(critical_fail).limit(1).count() > 0,
+    ])
     # One run is one small group of results: the gate is a window over it.
     run = Window.partitionBy("run_id")
-    critical_fail = F.coalesce((F.col("status") == "FAIL") & (F.col("severity") == "critical"), F.lit(False))
     rows = stored.select(
         "dataset", "rule", "status", "severity", "observed_num", "failed_rows", "observed_value", "threshold",
         "detail", "run_id", "executed_at", "layer",
         F.max(critical_fail).over(run).alias("blocked"),
     )
-    blocked = stored.filter(critical_fail).limit(1).count() > 0
     return RunOutcome(results=rows.select(*RUN_COLUMNS), scores=scores, blocked=blocked)
 
 

@@ -58,9 +58,14 @@ def reliable_checkpoint(df):
     """``df.checkpoint()`` into the cluster's shared checkpoint folder (lineage cut).
 
     The folder is the session's ``spark.checkpoint.dir``; the SparkContext is pointed at
-    it when it has no checkpoint folder yet.
+    it when it has no checkpoint folder yet. Without any such folder ``df`` is returned
+    as it is.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_dir(df.sparkSession))
+        configured = df.sparkSession.conf.get(CHECKPOINT_DIR_KEY, None)
+        if not configured:
+            # No shared folder: keep the lineage; Spark recomputes instead of reading a copy.
+            return df
+        sc.setCheckpointDir(_strip_slash(configured))
     return df.checkpoint(eager=True)
