@@ -63,7 +63,9 @@ SEVERITIES = ("critical", "error", "warning")
 #   count_zero   PASS iff no row failed; observed = number of failed rows
 ROW_MODES = ("zero", "rounded_min", "share_min", "share_eq", "count_zero")
 
-Predicate = Callable[[DataFrame], Column]
+# A predicate builder gets the table and returns a boolean Column, or the same as
+# Spark SQL text (cheaper to build: one expression instead of many Column calls).
+Predicate = Callable[[DataFrame], "Column | str"]
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,27 @@ def _py_text(value) -> str:
     return str(value)
 
 
+def quote(column: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def missing_sql(df: DataFrame, column: str) -> str:
+    """SQL for "null, or NaN on a floating column"."""
+    q = quote(column)
+    if isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType)):
+        return f"({q} IS NULL OR isnan({q}))"
+    return f"({q} IS NULL)"
+
+
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return repr(value)
+
+
 def not_null(column: str, severity: str = "critical", rule: str | None = None, mode: str = "zero") -> Check:
     """Fails on any missing value (null, or NaN on floating columns)."""
     return Check(
@@ -110,7 +133,7 @@ def not_null(column: str, severity: str = "critical", rule: str | None = None, m
         kind="rows",
         threshold="1.0" if mode != "count_zero" else "0",
         detail_label="null_rows",
-        fail=lambda df: missing(df, column),
+        fail=lambda df: missing_sql(df, column),
         mode=mode,
     )
 
@@ -126,9 +149,11 @@ def accepted_values(
 ) -> Check:
     """Value must be exactly one of ``allowed``; null fails."""
 
-    def fail(df: DataFrame) -> Column:
-        c = F.col(column) if normalise is None else normalise(F.col(column))
-        return ~in_set(c, allowed)
+    def fail(df: DataFrame) -> Column | str:
+        if normalise is not None:
+            return ~in_set(normalise(F.col(column)), allowed)
+        values = ", ".join(_sql_literal(v) for v in allowed)
+        return f"NOT coalesce({quote(column)} IN ({values}), false)"
 
     return Check(
         rule=rule or f"{column}_domain",
@@ -151,7 +176,7 @@ def completeness(column: str, minimum: float = 0.99, severity: str = "warning",
         kind="rows",
         threshold=_py_text(minimum),
         detail_label="null_rows",
-        fail=lambda df: missing(df, column),
+        fail=lambda df: missing_sql(df, column),
         mode="rounded_min" if rounded else "share_min",
         minimum=minimum,
     )
@@ -166,30 +191,30 @@ def positive(column: str, severity: str = "error", rule: str | None = None, scop
         kind="rows",
         threshold="1.0" if minimum is None else _py_text(minimum),
         detail_label="non_positive_rows",
-        fail=lambda df: missing(df, column) | truth(F.col(column) <= 0),
+        fail=lambda df: f"({missing_sql(df, column)} OR coalesce({quote(column)} <= 0, false))",
         scope=scope,
         mode=mode,
         minimum=minimum,
     )
 
 
-def _as_timestamp(df: DataFrame, column: str, fmt: str | None) -> Column:
+def _as_timestamp(df: DataFrame, column: str, fmt: str | None) -> str:
     data_type = df.schema[column].dataType
-    c = F.col(column)
+    q = quote(column)
     if isinstance(data_type, T.TimestampNTZType):
-        return c
-    if isinstance(data_type, T.StringType):
-        return F.try_to_timestamp(c, F.lit(fmt)) if fmt else c.try_cast("timestamp_ntz")
-    return c.try_cast("timestamp_ntz")
+        return q
+    if isinstance(data_type, T.StringType) and fmt:
+        return f"try_to_timestamp({q}, {_sql_literal(fmt)})"
+    return f"try_cast({q} AS TIMESTAMP_NTZ)"
 
 
 def not_in_future(column: str, reference_time: str, severity: str = "critical", rule: str | None = None,
                   fmt: str | None = None, mode: str = "zero", minimum: float | None = None) -> Check:
     """Null, unparsable and later-than-reference values fail; equal passes."""
 
-    def fail(df: DataFrame) -> Column:
+    def fail(df: DataFrame) -> str:
         t = _as_timestamp(df, column, fmt)
-        return t.isNull() | truth(t > F.lit(reference_time).cast("timestamp_ntz"))
+        return f"({t} IS NULL OR coalesce({t} > CAST({_sql_literal(reference_time)} AS TIMESTAMP_NTZ), false))"
 
     return Check(
         rule=rule or f"{column}_freshness",
@@ -211,9 +236,8 @@ def constraint(column: str, condition: str, rule: str, severity: str = "error",
     the column, e.g. ``value > 0`` or ``value BETWEEN 0 AND 1``.
     """
 
-    def fail(df: DataFrame) -> Column:
-        bound = F.expr(bind_value(condition, column))
-        return present(df, column) & ~truth(bound)
+    def fail(df: DataFrame) -> str:
+        return f"(NOT {missing_sql(df, column)} AND NOT coalesce(({bind_value(condition, column)}), false))"
 
     return Check(
         rule=rule,
@@ -234,9 +258,9 @@ def bind_value(condition: str, column: str) -> str:
 def predicate(rule: str, fail: Predicate, severity: str = "error", scope: Predicate | None = None,
               mode: str = "zero", minimum: float | None = None, threshold: str = "1.0",
               detail_label: str = "failed_rows") -> Check:
-    """A custom row check: ``fail(df)`` is a boolean Column that is true on bad rows."""
+    """A custom row check: ``fail(df)`` is a boolean Column (or SQL text) true on bad rows."""
     return Check(rule=rule, severity=severity, kind="rows", threshold=threshold, detail_label=detail_label,
-                 fail=lambda df: truth(fail(df)), scope=scope, mode=mode, minimum=minimum)
+                 fail=fail, scope=scope, mode=mode, minimum=minimum)
 
 
 def row_count(minimum: int, maximum: int | None = None, severity: str = "error",
@@ -303,109 +327,148 @@ def schema_diff(schema: T.StructType, expected: dict[str, str]) -> tuple[list[st
     return missing_cols, unexpected, wrong
 
 
-def _literal_result(spark: SparkSession, dataset: str, check: Check, status: str, observed_num, failed: int,
-                    observed_value: str, detail: str) -> DataFrame:
-    row = (dataset, check.rule, status, check.severity, observed_num, int(failed), observed_value,
-           check.threshold, detail)
-    return spark.createDataFrame([row], RESULT_SCHEMA)
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_double(value) -> str:
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST({float(value)!r} AS DOUBLE)"
 
 
-def _exception_result(spark: SparkSession, dataset: str, check: Check, exc: Exception) -> DataFrame:
+def _struct_sql(index: int, dataset: str, check: Check, status: str, observed_num: str, failed: str,
+                observed_value: str, detail: str) -> str:
+    """One result row as a SQL ``named_struct``; the arguments are SQL expressions."""
+    return (
+        f"named_struct('_i', {index}, 'dataset', {sql_text(dataset)}, 'rule', {sql_text(check.rule)}, "
+        f"'status', {status}, 'severity', {sql_text(check.severity)}, "
+        f"'observed_num', CAST({observed_num} AS DOUBLE), 'failed_rows', CAST({failed} AS BIGINT), "
+        f"'observed_value', CAST({observed_value} AS STRING), 'threshold', {sql_text(check.threshold)}, "
+        f"'detail', CAST({detail} AS STRING))"
+    )
+
+
+def _literal_struct(index: int, dataset: str, check: Check, status: str, observed_num, failed: int,
+                    observed_value: str, detail: str) -> str:
+    return _struct_sql(index, dataset, check, sql_text(status), _sql_double(observed_num), str(int(failed)),
+                       sql_text(observed_value), sql_text(detail))
+
+
+def _exception_struct(index: int, dataset: str, check: Check, exc: Exception) -> str:
     message = str(exc).strip().splitlines()[0] if str(exc).strip() else ""
-    return _literal_result(spark, dataset, check, "FAIL", None, 0, "exception", f"{type(exc).__name__}: {message}")
+    return _literal_struct(index, dataset, check, "FAIL", None, 0, "exception", f"{type(exc).__name__}: {message}")
 
 
-def _schema_result(spark: SparkSession, df: DataFrame, dataset: str, check: Check) -> DataFrame:
+def _schema_struct(index: int, df: DataFrame, dataset: str, check: Check) -> str:
     expected = dict(check.expected)
     if check.kind == "column_set":
         names = set(df.columns)
         passed = names == set(expected)
         count = len(df.columns)
-        return _literal_result(spark, dataset, check, "PASS" if passed else "FAIL", float(count),
+        return _literal_struct(index, dataset, check, "PASS" if passed else "FAIL", float(count),
                                0 if passed else 1, str(count), f"columns={sorted(names)}")
     miss, unexp, wrong = schema_diff(df.schema, expected)
     failed = len(miss) + len(unexp) + len(wrong)
     detail = f"missing={miss}; unexpected={unexp}; wrong_types={wrong}"
-    return _literal_result(spark, dataset, check, "PASS" if failed == 0 else "FAIL", float(failed), failed,
+    return _literal_struct(index, dataset, check, "PASS" if failed == 0 else "FAIL", float(failed), failed,
                            detail, detail)
 
 
-def _status(passed: Column) -> Column:
-    return F.when(truth(passed), F.lit("PASS")).otherwise(F.lit("FAIL"))
+def _status_sql(condition: str) -> str:
+    """PASS when the condition holds; a null condition fails."""
+    return f"CASE WHEN {condition} THEN 'PASS' ELSE 'FAIL' END"
 
 
-def _row_fields(check: Check, failed: Column, scoped: Column) -> dict[str, Column]:
-    """Status, observed number and text for a row check from its two counts."""
-    unrounded = share(scoped - failed, scoped)
-    rounded = F.coalesce(F.bround(unrounded, 6), F.lit(0.0))
+def _row_struct(index: int, dataset: str, check: Check, failed: str, scoped: str) -> str:
+    """Result row of a row check from its failure and scope counts (SQL column names)."""
+    unrounded = f"try_divide(CAST({scoped} - {failed} AS DOUBLE), CAST({scoped} AS DOUBLE))"
+    rounded = f"coalesce(bround({unrounded}, 6), CAST(0.0 AS DOUBLE))"
+    minimum = _sql_double(check.minimum)
     mode = check.mode
     if mode == "zero":
-        status, observed = failed == 0, rounded
+        status, observed = f"{failed} = 0", rounded
     elif mode == "rounded_min":
-        status, observed = rounded >= F.lit(check.minimum), rounded
+        status, observed = f"{rounded} >= {minimum}", rounded
     elif mode == "share_min":
-        status, observed = unrounded >= F.lit(check.minimum), unrounded
+        status, observed = f"{unrounded} >= {minimum}", unrounded
     elif mode == "share_eq":
-        status, observed = unrounded == F.lit(check.minimum), unrounded
+        status, observed = f"{unrounded} = {minimum}", unrounded
     else:  # count_zero
-        status, observed = failed == 0, failed.cast("double")
-    observed_text = failed.cast("string") if mode == "count_zero" else observed.cast("string")
-    return {
-        "status": _status(status),
-        "observed_num": observed.cast("double"),
-        "failed_rows": failed.cast("bigint"),
-        "observed_value": observed_text,
-        "detail": F.concat(F.lit(f"{check.detail_label}="), failed.cast("string")),
-    }
-
-
-def _result_struct(dataset: str, check: Check, fields: dict[str, Column]) -> Column:
-    return F.struct(
-        F.lit(dataset).alias("dataset"),
-        F.lit(check.rule).alias("rule"),
-        fields["status"].alias("status"),
-        F.lit(check.severity).alias("severity"),
-        fields["observed_num"].cast("double").alias("observed_num"),
-        fields["failed_rows"].cast("bigint").alias("failed_rows"),
-        fields["observed_value"].cast("string").alias("observed_value"),
-        F.lit(check.threshold).alias("threshold"),
-        fields["detail"].cast("string").alias("detail"),
-    )
+        status, observed = f"{failed} = 0", f"CAST({failed} AS DOUBLE)"
+    observed_text = f"CAST({failed} AS STRING)" if mode == "count_zero" else f"CAST({observed} AS STRING)"
+    detail = f"concat({sql_text(check.detail_label + '=')}, CAST({failed} AS STRING))"
+    return _struct_sql(index, dataset, check, _status_sql(status), observed, failed, observed_text, detail)
 
 
-def _row_count_fields(check: Check, n: Column) -> dict[str, Column]:
-    ok = n >= F.lit(check.minimum)
+def _row_count_struct(index: int, dataset: str, check: Check, n: str) -> str:
+    ok = f"{n} >= {int(check.minimum)}"
     if check.maximum is not None:
-        ok = ok & (n <= F.lit(check.maximum))
-    return {
-        "status": _status(ok),
-        "observed_num": n.cast("double"),
-        "failed_rows": F.when(ok, F.lit(0)).otherwise(F.lit(1)),
-        "observed_value": n.cast("string"),
-        "detail": F.lit(check.threshold),
-    }
-
-
-def _fused_rows(df: DataFrame, dataset: str, checks: list[tuple[int, Check]]) -> DataFrame:
-    """All row-predicate and row-count checks of one table in a single aggregate."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, check in checks:
-        if check.kind == "rows":
-            scope = check.scope(df) if check.scope is not None else None
-            fail = truth(check.fail(df))
-            aggs.append(F.count_if(fail & truth(scope) if scope is not None else fail).alias(f"_f{i}"))
-            if scope is not None:
-                aggs.append(F.count_if(truth(scope)).alias(f"_s{i}"))
-    counts = df.agg(*aggs)
-    structs = []
+        ok += f" AND {n} <= {int(check.maximum)}"
+    return _struct_sql(index, dataset, check, _status_sql(ok), n, f"CASE WHEN {ok} THEN 0 ELSE 1 END",
+                       f"CAST({n} AS STRING)", sql_text(check.threshold))
+
+
+def _as_rows(base: DataFrame, structs: Sequence[str]) -> DataFrame:
+    """Turn SQL result structs evaluated over ``base`` into result rows."""
+    return base.selectExpr(f"inline(array({', '.join(structs)}))")
+
+
+def _row_aggregates(df: DataFrame, checks: Sequence[tuple[int, Check]]) -> DataFrame:
+    """One global aggregate: the row count, and failure and scope counts per check."""
+    built = []
     for i, check in checks:
-        if check.kind == "row_count":
-            fields = _row_count_fields(check, F.col("_n"))
+        if check.kind != "rows":
+            continue
+        fail = check.fail(df)
+        scope = check.scope(df) if check.scope is not None else None
+        built.append((i, fail, scope))
+    if all(isinstance(f, str) and (sc is None or isinstance(sc, str)) for _, f, sc in built):
+        exprs = ["count(1) AS _n"]
+        for i, fail, scope in built:
+            if scope is None:
+                exprs.append(f"count_if(coalesce({fail}, false)) AS _f{i}")
+            else:
+                exprs.append(f"count_if(coalesce({fail}, false) AND coalesce({scope}, false)) AS _f{i}")
+                exprs.append(f"count_if(coalesce({scope}, false)) AS _s{i}")
+        return df.selectExpr(*exprs)
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, fail, scope in built:
+        fail_col = truth(F.expr(fail) if isinstance(fail, str) else fail)
+        if scope is None:
+            aggs.append(F.count_if(fail_col).alias(f"_f{i}"))
         else:
-            scoped = F.col(f"_s{i}") if check.scope is not None else F.col("_n")
-            fields = _row_fields(check, F.col(f"_f{i}"), scoped)
-        structs.append(F.struct(F.lit(i).alias("_i"), _result_struct(dataset, check, fields).alias("r")))
-    return counts.select(F.inline(F.array(*structs))).select("_i", "r.*")
+            scope_col = truth(F.expr(scope) if isinstance(scope, str) else scope)
+            aggs.append(F.count_if(fail_col & scope_col).alias(f"_f{i}"))
+            aggs.append(F.count_if(scope_col).alias(f"_s{i}"))
+    return df.agg(*aggs)
+
+
+def _fused_rows(df: DataFrame, dataset: str, checks: list[tuple[int, Check]],
+                literals: list[str]) -> DataFrame:
+    """All row-predicate and row-count checks of one table in a single aggregate.
+
+    A check whose columns do not resolve is found by resolving the checks one by
+    one only when the fused aggregate fails to build, and becomes an exception row.
+    """
+    try:
+        counts = _row_aggregates(df, checks)
+    except Exception:
+        good = []
+        for i, check in checks:
+            try:
+                if check.kind == "rows":
+                    _row_aggregates(df, [(i, check)])
+                good.append((i, check))
+            except Exception as exc:  # an unusable check becomes a FAIL row; the rest still run
+                literals.append(_exception_struct(i, dataset, check, exc))
+        checks = good
+        counts = _row_aggregates(df, checks)
+    structs = [
+        _row_count_struct(i, dataset, c, "_n") if c.kind == "row_count"
+        else _row_struct(i, dataset, c, f"_f{i}", f"_s{i}" if c.scope is not None else "_n")
+        for i, c in checks
+    ]
+    return _as_rows(counts, structs + literals)
 
 
 def key_frequencies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -414,32 +477,17 @@ def key_frequencies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _unique_rows(df: DataFrame, dataset: str, index: int, check: Check) -> DataFrame:
-    freq = key_frequencies(df, check.keys)
-    counts = freq.agg(
-        F.coalesce(F.sum(F.when(F.col("_copies") > 1, F.col("_copies"))), F.lit(0)).alias("dup"),
-        F.count(F.lit(1)).alias("distinct"),
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("n"),
-    )
-    dup = F.col("dup")
+    counts = key_frequencies(df, check.keys).selectExpr(
+        "coalesce(sum(CASE WHEN _copies > 1 THEN _copies END), 0) AS dup",
+        "count(1) AS distinct_keys", "coalesce(sum(_copies), 0) AS n")
+    detail = "concat('duplicate_rows=', CAST(dup AS STRING))"
     if check.observe == "surplus":
-        surplus = F.col("n") - F.col("distinct")
-        fields = {
-            "status": _status(surplus == 0),
-            "observed_num": surplus.cast("double"),
-            "failed_rows": dup,
-            "observed_value": surplus.cast("string"),
-            "detail": F.concat(F.lit("duplicate_rows="), dup.cast("string")),
-        }
+        struct = _struct_sql(index, dataset, check, _status_sql("n - distinct_keys = 0"), "n - distinct_keys", "dup",
+                             "CAST(n - distinct_keys AS STRING)", detail)
     else:
-        fields = {
-            "status": _status(dup == 0),
-            "observed_num": F.col("distinct").cast("double"),
-            "failed_rows": dup,
-            "observed_value": F.col("distinct").cast("string"),
-            "detail": F.concat(F.lit("duplicate_rows="), dup.cast("string")),
-        }
-    return counts.select(F.lit(index).alias("_i"), _result_struct(dataset, check, fields).alias("r")).select(
-        "_i", "r.*")
+        struct = _struct_sql(index, dataset, check, _status_sql("dup = 0"), "distinct_keys", "dup",
+                             "CAST(distinct_keys AS STRING)", detail)
+    return _as_rows(counts, [struct])
 
 
 def foreign_key_counts(child: DataFrame, keys: Sequence[str], parent: DataFrame, parent_keys: Sequence[str],
@@ -453,43 +501,29 @@ def foreign_key_counts(child: DataFrame, keys: Sequence[str], parent: DataFrame,
     is a single shuffle of at most one row per key per task.
     """
     names = [f"_k{i}" for i in range(len(keys))]
-    c = child.select(*[F.col(k).alias(n) for k, n in zip(keys, names)],
-                     F.lit(1).cast("bigint").alias("_rows"), F.lit(False).alias("_parent"))
+    c = child.selectExpr(*[f"`{k}` AS {n}" for k, n in zip(keys, names)], "CAST(1 AS BIGINT) AS _rows",
+                         "false AS _parent")
     if skip_null_keys:
-        for n in names:
-            c = c.filter(F.col(n).isNotNull())
-    p = parent.select(*[F.col(k).alias(n) for k, n in zip(parent_keys, names)],
-                      F.lit(0).cast("bigint").alias("_rows"), F.lit(True).alias("_parent"))
-    per_key = c.unionByName(p).groupBy(*names).agg(F.sum("_rows").alias("_rows"),
-                                                   F.max("_parent").alias("_parent"))
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("child_rows"),
-        F.coalesce(F.sum(F.when(~F.col("_parent"), F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-    )
+        c = c.where(" AND ".join(f"{n} IS NOT NULL" for n in names))
+    p = parent.selectExpr(*[f"`{k}` AS {n}" for k, n in zip(parent_keys, names)], "CAST(0 AS BIGINT) AS _rows",
+                          "true AS _parent")
+    per_key = c.union(p).groupBy(*names).agg(F.sum("_rows").alias("_rows"), F.max("_parent").alias("_parent"))
+    return per_key.selectExpr(
+        "CAST(coalesce(sum(_rows), 0) AS BIGINT) AS child_rows",
+        "CAST(coalesce(sum(CASE WHEN NOT _parent THEN _rows END), 0) AS BIGINT) AS orphan_rows")
 
 
 def _foreign_key_rows(df: DataFrame, dataset: str, index: int, check: Check) -> DataFrame:
     counts = foreign_key_counts(df, check.keys, check.parent, check.parent_keys, check.skip_null_keys)
-    fields = _row_fields(check, F.col("orphan_rows"), F.col("child_rows"))
-    out = counts.select(F.col("child_rows"), F.lit(index).alias("_i"),
-                        _result_struct(dataset, check, fields).alias("r"))
     if check.drop_when_empty:
-        out = out.filter(F.col("child_rows") > 0)
-    return out.select("_i", "r.*")
+        counts = counts.where("child_rows > 0")
+    return _as_rows(counts, [_row_struct(index, dataset, check, "orphan_rows", "child_rows")])
 
 
-def _resolves(df: DataFrame, check: Check) -> None:
-    """Raise the analysis error a check would hit, without running a job."""
-    if check.kind == "rows":
-        cols = [check.fail(df)]
-        if check.scope is not None:
-            cols.append(check.scope(df))
-        df.select(*cols).schema
-    elif check.kind == "unique":
-        df.select(*check.keys).schema
-    elif check.kind == "foreign_key":
-        df.select(*check.keys).schema
-        check.parent.select(*check.parent_keys).schema
+def _require_columns(df: DataFrame, columns: Sequence[str], what: str) -> None:
+    absent = [c for c in columns if c not in df.columns]
+    if absent:
+        raise ValueError(f"{what} lacks column(s) {absent}")
 
 
 def run_checks(df: DataFrame, dataset: str, checks: Sequence[Check]) -> DataFrame:
@@ -497,43 +531,48 @@ def run_checks(df: DataFrame, dataset: str, checks: Sequence[Check]) -> DataFram
 
     Result columns: dataset, rule, status, severity, observed_num, failed_rows,
     observed_value, threshold, detail. Optional foreign-key checks with an empty scope
-    produce no row.
+    produce no row. Result rows are built as SQL expressions over the aggregates, so a
+    suite costs a handful of plan constructions however many checks it has.
     """
     spark = df.sparkSession
     parts: list[DataFrame] = []
     fused: list[tuple[int, Check]] = []
+    literals: list[str] = []
     for i, check in enumerate(checks):
         if check.severity not in SEVERITIES:
             raise ValueError(f"unknown severity {check.severity!r} for {check.rule}")
         try:
             if check.kind in ("schema", "column_set"):
-                parts.append(_schema_result(spark, df, dataset, check).select(F.lit(i).alias("_i"), "*"))
-                continue
-            _resolves(df, check)
+                literals.append(_schema_struct(i, df, dataset, check))
+            elif check.kind in ("rows", "row_count"):
+                fused.append((i, check))
+            elif check.kind == "unique":
+                _require_columns(df, check.keys, "table")
+                parts.append(_unique_rows(df, dataset, i, check))
+            elif check.kind == "foreign_key":
+                _require_columns(df, check.keys, "table")
+                _require_columns(check.parent, check.parent_keys, "parent table")
+                parts.append(_foreign_key_rows(df, dataset, i, check))
+            else:
+                raise ValueError(f"unknown check kind {check.kind!r}")
         except Exception as exc:  # an unusable check becomes a FAIL row; the rest still run
-            parts.append(_exception_result(spark, dataset, check, exc).select(F.lit(i).alias("_i"), "*"))
-            continue
-        if check.kind in ("rows", "row_count"):
-            fused.append((i, check))
-        elif check.kind == "unique":
-            parts.append(_unique_rows(df, dataset, i, check))
-        elif check.kind == "foreign_key":
-            parts.append(_foreign_key_rows(df, dataset, i, check))
-        else:
-            raise ValueError(f"unknown check kind {check.kind!r}")
+            literals.append(_exception_struct(i, dataset, check, exc))
     if fused:
-        parts.insert(0, _fused_rows(df, dataset, fused))
+        parts.insert(0, _fused_rows(df, dataset, fused, literals))
+    elif literals:
+        parts.insert(0, _as_rows(spark.range(1), literals))
     if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA)
     out = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
+        out = out.union(part)
     # Results are a handful of rows: order them inside one partition, no shuffle.
     return out.coalesce(1).sortWithinPartitions("_i").drop("_i")
 
 
 def union_results(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union of result tables that share the result column order."""
     out = frames[0]
     for frame in frames[1:]:
-        out = out.unionByName(frame)
+        out = out.union(frame)
     return out

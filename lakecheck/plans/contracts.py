@@ -120,7 +120,7 @@ def compile_contract(doc: Mapping, parents: Mapping[str, DataFrame] | None = Non
         specs.append(C.accepted_values(av["column"], list(av["values"]), severity=av.get("severity", "error")))
     for con in doc.get("constraints") or []:
         scope_sql = con.get("scope")
-        scope = (lambda df, s=scope_sql: truth(F.expr(s))) if scope_sql else None
+        scope = (lambda df, s=scope_sql: s) if scope_sql else None
         specs.append(C.constraint(con["column"], con["condition"], rule=con["rule"],
                                   severity=con.get("severity", "error"), scope=scope))
     for nf in doc.get("not_in_future") or []:

@@ -92,7 +92,7 @@ def payment_checks(orders: DataFrame, bounds: tuple[int, int | None] = ROW_COUNT
         C.foreign_key("order_id", orders, "order_id"),
         C.accepted_values("payment_method", PAYMENT_METHODS),
         C.accepted_values("payment_status", PAYMENT_STATUSES),
-        C.positive("amount_paid", scope=lambda df: truth(F.col("payment_status") == "approved")),
+        C.positive("amount_paid", scope=lambda df: "payment_status = 'approved'"),
         C.row_count(*bounds),
     ]
 
