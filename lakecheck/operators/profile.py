@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecheck.functions.columns import missing, present, row_digest_parts
+from lakecheck.functions.columns import row_digest_parts
+from lakecheck.operators.checks import missing_sql, quote, sql_text
 from lakecheck.operators.quantiles import exact_percentiles
 
 
@@ -28,27 +29,25 @@ def combine_rows(parts: Sequence[DataFrame]) -> DataFrame:
     widened = []
     for part in parts:
         own = set(part.columns)
-        widened.append(part.select(*[F.col(n) if n in own else F.lit(None).cast(t).alias(n) for n, t in columns]))
+        widened.append(part.selectExpr(*[quote(n) if n in own else f"CAST(NULL AS {t}) AS {quote(n)}"
+                                         for n, t in columns]))
     out = widened[0]
     for w in widened[1:]:
-        out = out.unionByName(w)
-    return out.agg(*[F.first(n, ignorenulls=True).alias(n) for n, _ in columns])
+        out = out.union(w)
+    return out.selectExpr(*[f"first({quote(n)}, true) AS {quote(n)}" for n, _ in columns])
 
 
 def null_profile(df: DataFrame, dataset: str) -> DataFrame:
     """Per column: rows, missing values (null, NaN on floats), complete share."""
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count_if(missing(df, c)).alias(f"_m{i}") for i, c in enumerate(df.columns)]
-    counts = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("missing"))
-                     for i, c in enumerate(df.columns)])
-    return counts.select(F.col("_rows"), F.inline(rows)).select(
-        F.lit(dataset).alias("dataset"),
+    counts = df.selectExpr("count(1) AS _rows",
+                           *[f"count_if({missing_sql(df, c)}) AS _m{i}" for i, c in enumerate(df.columns)])
+    rows = ", ".join(f"named_struct('column_name', {sql_text(c)}, 'missing', _m{i})" for i, c in enumerate(df.columns))
+    return counts.selectExpr("_rows", f"inline(array({rows}))").selectExpr(
+        f"{sql_text(dataset)} AS dataset",
         "column_name",
-        F.col("_rows").cast("bigint").alias("rows"),
-        F.col("missing").cast("bigint").alias("missing"),
-        F.try_divide((F.col("_rows") - F.col("missing")).cast("double"), F.col("_rows").cast("double")).alias(
-            "complete_share"),
+        "CAST(_rows AS BIGINT) AS rows",
+        "CAST(missing AS BIGINT) AS missing",
+        "try_divide(CAST(_rows - missing AS DOUBLE), CAST(_rows AS DOUBLE)) AS complete_share",
     )
 
 
@@ -88,11 +87,12 @@ def fingerprint(df: DataFrame, dataset: str) -> DataFrame:
 def stack_columns(df: DataFrame, dataset: str, columns: Sequence[str], value_type: str = "double",
                   drop_missing: bool = True) -> DataFrame:
     """(dataset, column_name, value) rows: one per row and column."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.when(present(df, c), F.col(c)).cast(value_type).alias("value"))
-                      for c in columns])
-    out = df.select(F.lit(dataset).alias("dataset"), F.inline(pairs))
-    return out.filter(F.col("value").isNotNull()) if drop_missing else out
+    pairs = ", ".join(
+        f"named_struct('column_name', {sql_text(c)}, 'value', "
+        f"CAST(CASE WHEN NOT {missing_sql(df, c)} THEN {quote(c)} END AS {value_type}))"
+        for c in columns)
+    out = df.selectExpr(f"{sql_text(dataset)} AS dataset", f"inline(array({pairs}))")
+    return out.where("value IS NOT NULL") if drop_missing else out
 
 
 def tukey_outliers(values: DataFrame, max_rate: float = 0.05) -> DataFrame:
@@ -160,17 +160,14 @@ def key_cardinality(df: DataFrame, dataset: str, columns: Sequence[str], rsd: fl
 
     The estimate never exceeds the exact non-null count.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    exprs = ["count(1) AS _rows"]
     for i, c in enumerate(columns):
-        aggs += [F.count(c).alias(f"_nn{i}"), F.approx_count_distinct(c, rsd).alias(f"_ad{i}")]
-    counts = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("non_null"),
-                              F.least(F.col(f"_ad{i}"), F.col(f"_nn{i}")).alias("approx_distinct"))
-                     for i, c in enumerate(columns)])
-    return counts.select(F.col("_rows"), F.inline(rows)).select(
-        F.lit(dataset).alias("dataset"), "column_name", F.col("_rows").cast("bigint").alias("rows"),
-        F.col("non_null").cast("bigint").alias("non_null"),
-        F.col("approx_distinct").cast("bigint").alias("approx_distinct"))
+        exprs += [f"count({quote(c)}) AS _nn{i}", f"approx_count_distinct({quote(c)}, {rsd!r}) AS _ad{i}"]
+    rows = ", ".join(f"named_struct('column_name', {sql_text(c)}, 'non_null', _nn{i}, "
+                     f"'approx_distinct', least(_ad{i}, _nn{i}))" for i, c in enumerate(columns))
+    return df.selectExpr(*exprs).selectExpr("_rows", f"inline(array({rows}))").selectExpr(
+        f"{sql_text(dataset)} AS dataset", "column_name", "CAST(_rows AS BIGINT) AS rows",
+        "CAST(non_null AS BIGINT) AS non_null", "CAST(approx_distinct AS BIGINT) AS approx_distinct")
 
 
 def share_where(condition: Column) -> Column:
