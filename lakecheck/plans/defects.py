@@ -122,3 +122,28 @@ def detection(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame
 def defect_detection_test(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Do the suites catch each injected defect family?"""
     return detection(spark, read_raw_layer(spark, raw_dir))
+
+
+# Reference SQL (DuckDB, over the raw tables as views) of the defect log.
+INJECT_DEFECTS_SQL = """
+SELECT 'customers' AS dataset, 'completeness_state' AS rule, customer_id AS record_key, 'state blanked' AS detail
+FROM shop_customers WHERE customer_id % 100 = 7
+UNION ALL SELECT 'products', 'completeness_unit_price', product_id, 'unit price blanked'
+FROM shop_products WHERE product_id % 25 = 3
+UNION ALL SELECT 'orders', 'domain_order_status', order_id, 'status outside the domain'
+FROM shop_orders WHERE order_id % 857 = 11
+UNION ALL SELECT 'orders', 'positive_quantity', order_id, 'quantity set to zero'
+FROM shop_orders WHERE order_id % 1200 = 19
+UNION ALL SELECT 'orders', 'referential_customer_id', order_id, 'customer moved past known ids'
+FROM shop_orders WHERE order_id % 500 = 13
+UNION ALL SELECT 'orders', 'outlier_order_amount', order_id, 'quantity and amount inflated'
+FROM shop_orders WHERE order_id % 1000 = 17
+UNION ALL SELECT 'orders', 'uniqueness_order_id', order_id, 'order delivered twice'
+FROM shop_orders WHERE order_id % 1000 = 234
+UNION ALL SELECT 'payments', 'domain_payment_method', payment_id, 'method outside the domain'
+FROM shop_payments WHERE payment_id % 1000 = 7
+UNION ALL SELECT 'payments', 'referential_order_id', payment_id, 'order moved past known ids'
+FROM shop_payments WHERE payment_id % 2000 = 23
+UNION ALL SELECT 'events', 'freshness_event_timestamp', event_id, 'event dated in the future'
+FROM shop_events WHERE event_id % 1000 = 0
+"""

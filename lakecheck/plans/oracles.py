@@ -7,7 +7,7 @@ DuckDB and compares with the Spark job.
 
 from __future__ import annotations
 
-from lakecheck.plans import gold, history, profiles, runs, silver, validation
+from lakecheck.plans import defects, gold, history, profiles, runs, silver, validation
 
 
 def oracle_queries() -> dict[str, str]:
@@ -43,6 +43,8 @@ def oracle_queries() -> dict[str, str]:
         "validate_events": validation.VALIDATE_EVENTS_SQL,
         "invalid_value_samples": validation.INVALID_VALUE_SAMPLES_SQL,
         "describe_schema": validation.DESCRIBE_SCHEMA_SQL,
+        "tolerance_suite": validation.TOLERANCE_SUITE_SQL,
+        "inject_defects": defects.INJECT_DEFECTS_SQL,
         "silver_orders": silver.SILVER_ORDERS_SQL,
         "silver_payments": silver.SILVER_PAYMENTS_SQL,
         "silver_events": silver.SILVER_EVENTS_SQL,

@@ -590,3 +590,114 @@ SELECT table_name AS dataset, column_name, ordinal_position::INT AS position,
 FROM information_schema.columns
 WHERE table_name IN ('shop_customers', 'shop_products', 'shop_orders', 'shop_payments', 'shop_events', 'check_runs')
 """
+
+
+def _tolerance_row(dataset: str, rule: str, status: str, severity: str, observed: str, threshold: str,
+                   detail: str, observed_text: str | None = None) -> str:
+    text = observed_text or f"CAST({observed} AS VARCHAR)"
+    return (f"SELECT '{dataset}', '{rule}', CASE WHEN {status} THEN 'PASS' ELSE 'FAIL' END, '{severity}', "
+            f"{observed}::DOUBLE, {text}, '{threshold}', {detail}")
+
+
+def _tolerance_share(table: str, ok: str) -> str:
+    return f"(SELECT count_if(coalesce({ok}, false)) / nullif(count(*), 0)::DOUBLE FROM {table})"
+
+
+def _tolerance_fk(table: str, column: str, parent: str, parent_column: str) -> str:
+    return (f"(SELECT count_if(EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_column} IS NOT DISTINCT FROM "
+            f"c.{column})) / nullif(count(*), 0)::DOUBLE FROM {table} c)")
+
+
+def _tolerance_orphans(table: str, column: str, parent: str, parent_column: str) -> str:
+    return (f"(SELECT count_if(NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_column} IS NOT DISTINCT FROM "
+            f"c.{column})) FROM {table} c)")
+
+
+def _surplus(table: str, column: str) -> str:
+    return f"(SELECT count(*) - count(DISTINCT {column}) - max(CASE WHEN has_null THEN 1 ELSE 0 END) FROM " \
+           f"(SELECT {column}, bool_or({column} IS NULL) OVER () AS has_null FROM {table}))"
+
+
+def _dups(table: str, column: str) -> str:
+    return (f"(SELECT coalesce(sum(c) FILTER (WHERE c > 1), 0) FROM (SELECT {column}, count(*) AS c FROM {table} "
+            f"GROUP BY {column}))")
+
+
+def _count_if(table: str, condition: str) -> str:
+    return f"(SELECT count_if({condition}) FROM {table})"
+
+
+_STATUS_SHARE_OK = "order_status IN ('completed', 'cancelled', 'returned', 'pending')"
+_METHOD_OK = "payment_method IN ('pix', 'credit_card', 'boleto', 'wallet')"
+_PRICE_SHARE = ("(SELECT count_if(unit_price > 0) / nullif(count(*), 0)::DOUBLE FROM shop_products "
+                "WHERE unit_price IS NOT NULL AND NOT isnan(unit_price))")
+
+TOLERANCE_SUITE_SQL = "SELECT 'qr_20251006_001' AS run_id, TIMESTAMP '2025-12-31 23:59:59' AS run_timestamp, r.* " \
+    "FROM (" + "\nUNION ALL\n".join([
+        _tolerance_row("customers", "schema_columns", "(SELECT count(*) FROM information_schema.columns WHERE "
+                       "table_name = 'shop_customers' AND column_name IN ('customer_id', 'customer_segment', 'state', "
+                       "'city', 'registration_date', 'marketing_opt_in', 'customer_status')) = 7 AND (SELECT count(*) "
+                       "FROM information_schema.columns WHERE table_name = 'shop_customers') = 7", "critical",
+                       "(SELECT count(*) FROM information_schema.columns WHERE table_name = 'shop_customers')", "7",
+                       "'columns=' || (SELECT '[' || string_agg('''' || column_name || '''', ', ' ORDER BY "
+                       "column_name) || ']' FROM information_schema.columns WHERE table_name = 'shop_customers')",
+                       "CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'shop_customers') "
+                       "AS VARCHAR)"),
+        _tolerance_row("customers", "pk_not_null", _count_if("shop_customers", "customer_id IS NULL") + " = 0",
+                       "critical", _count_if("shop_customers", "customer_id IS NULL"), "0",
+                       "'null_rows=' || " + _count_if("shop_customers", "customer_id IS NULL"),
+                       "CAST(" + _count_if("shop_customers", "customer_id IS NULL") + " AS VARCHAR)"),
+        _tolerance_row("customers", "pk_unique", _surplus("shop_customers", "customer_id") + " = 0", "critical",
+                       _surplus("shop_customers", "customer_id"), "0",
+                       "'duplicate_rows=' || " + _dups("shop_customers", "customer_id"),
+                       "CAST(" + _surplus("shop_customers", "customer_id") + " AS VARCHAR)"),
+        _tolerance_row("customers", "state_completeness",
+                       _tolerance_share("shop_customers", "state IS NOT NULL") + " >= 0.99", "warning",
+                       _tolerance_share("shop_customers", "state IS NOT NULL"), "0.99",
+                       "'null_rows=' || " + _count_if("shop_customers", "state IS NULL")),
+        _tolerance_row("products", "unit_price_positive", _PRICE_SHARE + " = 1.0", "critical", _PRICE_SHARE, "1.0",
+                       "'failed_rows=' || " + _count_if("shop_products", "unit_price IS NOT NULL AND NOT "
+                                                        "isnan(unit_price) AND NOT unit_price > 0")),
+        _tolerance_row("products", "sku_unique", _surplus("shop_products", "sku") + " = 0", "critical",
+                       _surplus("shop_products", "sku"), "0", "'duplicate_rows=' || " + _dups("shop_products", "sku"),
+                       "CAST(" + _surplus("shop_products", "sku") + " AS VARCHAR)"),
+        _tolerance_row("orders", "pk_unique", _surplus("shop_orders", "order_id") + " = 0", "critical",
+                       _surplus("shop_orders", "order_id"), "0", "'duplicate_rows=' || " + _dups("shop_orders", "order_id"),
+                       "CAST(" + _surplus("shop_orders", "order_id") + " AS VARCHAR)"),
+        _tolerance_row("orders", "customer_referential_integrity",
+                       _tolerance_fk("shop_orders", "customer_id", "shop_customers", "customer_id") + " = 1.0",
+                       "critical", _tolerance_fk("shop_orders", "customer_id", "shop_customers", "customer_id"), "1.0",
+                       "'orphan_rows=' || " + _tolerance_orphans("shop_orders", "customer_id", "shop_customers",
+                                                                 "customer_id")),
+        _tolerance_row("orders", "status_domain", _tolerance_share("shop_orders", _STATUS_SHARE_OK) + " >= 0.999",
+                       "critical", _tolerance_share("shop_orders", _STATUS_SHARE_OK), "0.999",
+                       "'failed_rows=' || " + _count_if("shop_orders", f"NOT coalesce({_STATUS_SHARE_OK}, false)")),
+        _tolerance_row("orders", "quantity_positive", _tolerance_share("shop_orders", "quantity > 0") + " >= 0.999",
+                       "critical", _tolerance_share("shop_orders", "quantity > 0"), "0.999",
+                       "'failed_rows=' || " + _count_if("shop_orders", "NOT coalesce(quantity > 0, false)")),
+        _tolerance_row("orders", "channel_completeness",
+                       _tolerance_share("shop_orders", "channel IS NOT NULL") + " >= 0.998", "warning",
+                       _tolerance_share("shop_orders", "channel IS NOT NULL"), "0.998",
+                       "'null_rows=' || " + _count_if("shop_orders", "channel IS NULL")),
+        _tolerance_row("payments", "order_referential_integrity",
+                       _tolerance_fk("shop_payments", "order_id", "shop_orders", "order_id") + " = 1.0", "critical",
+                       _tolerance_fk("shop_payments", "order_id", "shop_orders", "order_id"), "1.0",
+                       "'orphan_rows=' || " + _tolerance_orphans("shop_payments", "order_id", "shop_orders",
+                                                                 "order_id")),
+        _tolerance_row("payments", "payment_method_domain", _tolerance_share("shop_payments", _METHOD_OK)
+                       + " >= 0.999", "critical", _tolerance_share("shop_payments", _METHOD_OK), "0.999",
+                       "'failed_rows=' || " + _count_if("shop_payments", f"NOT coalesce({_METHOD_OK}, false)")),
+        _tolerance_row("events", "event_id_unique", _surplus("shop_events", "event_id") + " = 0", "critical",
+                       _surplus("shop_events", "event_id"), "0", "'duplicate_rows=' || " + _dups("shop_events", "event_id"),
+                       "CAST(" + _surplus("shop_events", "event_id") + " AS VARCHAR)"),
+        _tolerance_row("events", "timestamp_freshness", _tolerance_share(
+            "shop_events", "event_timestamp <= TIMESTAMP '2025-12-31 23:59:59'") + " = 1.0", "critical",
+            _tolerance_share("shop_events", "event_timestamp <= TIMESTAMP '2025-12-31 23:59:59'"), "1.0",
+            "'failed_rows=' || " + _count_if("shop_events", "NOT coalesce(event_timestamp <= "
+                                             "TIMESTAMP '2025-12-31 23:59:59', false)")),
+        _tolerance_row("events", "customer_referential_integrity",
+                       _tolerance_fk("shop_events", "customer_id", "shop_customers", "customer_id") + " = 1.0",
+                       "critical", _tolerance_fk("shop_events", "customer_id", "shop_customers", "customer_id"), "1.0",
+                       "'orphan_rows=' || " + _tolerance_orphans("shop_events", "customer_id", "shop_customers",
+                                                                 "customer_id")),
+    ]) + ") r(dataset, rule, status, severity, observed_num, observed_value, threshold, detail)"
