@@ -1,6 +1,6 @@
 """Streaming payment validation: each arriving payment goes to silver or quarantine.
 
-Rows are judged by the silver payment rules. A payment whose id arrived in an
+Rows are checked against the silver payment rules. A payment whose id arrived in an
 earlier batch, or earlier in the same batch (or at the same ``received_at`` in an
 earlier-sorting row), is a duplicate. Ids already seen are kept per batch in a
 ``seen`` table; a batch consults only the batches before it, so a replay decides
@@ -23,7 +23,7 @@ ACCEPTED_SCHEMA = ("payment_id BIGINT, order_id BIGINT, payment_date DATE, payme
 REJECTED_SCHEMA = "dataset STRING, record_key BIGINT, reasons ARRAY<STRING>, record STRING, received_at TIMESTAMP_NTZ"
 
 
-def judge(batch: DataFrame, seen_before: DataFrame) -> tuple[DataFrame, DataFrame]:
+def route_batch(batch: DataFrame, seen_before: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) rows of one batch, given the ids seen in earlier batches."""
     tagged = tag_rows(batch, PAYMENTS)
     seen = seen_before.select(F.col("payment_id").alias("_sid")).distinct().withColumn("_seen", F.lit(True))
@@ -31,10 +31,10 @@ def judge(batch: DataFrame, seen_before: DataFrame) -> tuple[DataFrame, DataFram
     dup = F.array(F.lit("payment_id:duplicate"))
     tags = F.array_sort(F.array_distinct(F.concat(
         "_tags", F.when(F.coalesce(F.col("_seen"), F.lit(False)), dup).otherwise(F.array().cast("array<string>")))))
-    judged = joined.withColumn("_tags", tags)
+    routed = joined.withColumn("_tags", tags)
     ok = F.size("_tags") == 0
-    accepted = judged.filter(ok).select(*[expr().alias(name) for name, expr in PAYMENTS.output.items()])
-    rejected = judged.filter(~ok).select(
+    accepted = routed.filter(ok).select(*[expr().alias(name) for name, expr in PAYMENTS.output.items()])
+    rejected = routed.filter(~ok).select(
         F.lit("payments").alias("dataset"), F.col("payment_id").cast("bigint").alias("record_key"),
         F.col("_tags").alias("reasons"), record_text(F.col("_record")).alias("record"), "received_at")
     return accepted, rejected
@@ -42,7 +42,7 @@ def judge(batch: DataFrame, seen_before: DataFrame) -> tuple[DataFrame, DataFram
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
     seen_before = read_batches(spark, f"{state_dir}/seen", SEEN_SCHEMA, before=batch_id)
-    accepted, rejected = judge(batch, seen_before)
+    accepted, rejected = route_batch(batch, seen_before)
     write_batch_partition(accepted, f"{state_dir}/silver", batch_id)
     write_batch_partition(rejected, f"{state_dir}/quarantine", batch_id)
     write_batch_partition(batch.select("payment_id").distinct(), f"{state_dir}/seen", batch_id)
