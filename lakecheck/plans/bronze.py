@@ -50,3 +50,15 @@ def bronze_ingest(spark: SparkSession, raw_dir: str, ingest_date: str = DEFAULT_
             F.lit(name).alias("dataset"), F.lit(ingest_date).cast("date").alias("ingest_date"),
             F.col("rows").cast("bigint").alias("rows")))
     return union_all(parts)
+
+
+# Reference SQL (DuckDB, over the raw tables as views): rows landed with the default ingest date.
+BRONZE_INGEST_SQL = f"""
+SELECT * FROM (VALUES
+  ('customers', DATE '{DEFAULT_INGEST_DATE}', (SELECT count(*) FROM shop_customers)),
+  ('products', DATE '{DEFAULT_INGEST_DATE}', (SELECT count(*) FROM shop_products)),
+  ('orders', DATE '{DEFAULT_INGEST_DATE}', (SELECT count(*) FROM shop_orders)),
+  ('payments', DATE '{DEFAULT_INGEST_DATE}', (SELECT count(*) FROM shop_payments)),
+  ('events', DATE '{DEFAULT_INGEST_DATE}', (SELECT count(*) FROM shop_events))
+) AS t(dataset, ingest_date, rows)
+"""

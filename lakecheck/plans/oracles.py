@@ -7,7 +7,7 @@ DuckDB and compares with the Spark job.
 
 from __future__ import annotations
 
-from lakecheck.plans import defects, gold, history, profiles, runs, silver, validation
+from lakecheck.plans import bronze, defects, gold, history, profiles, runs, silver, validation
 
 
 def oracle_queries() -> dict[str, str]:
@@ -44,6 +44,9 @@ def oracle_queries() -> dict[str, str]:
         "invalid_value_samples": validation.INVALID_VALUE_SAMPLES_SQL,
         "describe_schema": validation.DESCRIBE_SCHEMA_SQL,
         "tolerance_suite": validation.TOLERANCE_SUITE_SQL,
+        "schema_conformance": validation.SCHEMA_CONFORMANCE_SQL,
+        "validate_layer": runs.VALIDATE_LAYER_SQL,
+        "bronze_ingest": bronze.BRONZE_INGEST_SQL,
         "inject_defects": defects.INJECT_DEFECTS_SQL,
         "silver_orders": silver.SILVER_ORDERS_SQL,
         "silver_payments": silver.SILVER_PAYMENTS_SQL,

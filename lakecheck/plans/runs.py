@@ -191,3 +191,18 @@ SELECT dataset, run_id, started_at, score,
 FROM per_run
 WINDOW w AS (PARTITION BY dataset ORDER BY started_at NULLS FIRST, run_id)
 """
+
+
+def _layer_run_sql() -> str:
+    from lakecheck.plans import validation as V
+
+    suites = " UNION ALL ".join(f"({sql})" for sql in (
+        V.VALIDATE_CUSTOMERS_SQL, V.VALIDATE_PRODUCTS_SQL, V.VALIDATE_ORDERS_SQL, V.VALIDATE_PAYMENTS_SQL,
+        V.VALIDATE_EVENTS_SQL))
+    run_id = default_run_id("bronze", REFERENCE_TIME)
+    return (f"WITH r AS ({suites}) SELECT r.*, '{run_id}' AS run_id, TIMESTAMP '{REFERENCE_TIME}' AS executed_at, "
+            "'bronze' AS layer, bool_or(status = 'FAIL' AND severity = 'critical') OVER () AS blocked FROM r")
+
+
+# Reference SQL (DuckDB, over the raw tables as views): the default bronze run.
+VALIDATE_LAYER_SQL = _layer_run_sql()

@@ -701,3 +701,26 @@ TOLERANCE_SUITE_SQL = "SELECT 'qr_20251006_001' AS run_id, TIMESTAMP '2025-12-31
                        "'orphan_rows=' || " + _tolerance_orphans("shop_events", "customer_id", "shop_customers",
                                                                  "customer_id")),
     ]) + ") r(dataset, rule, status, severity, observed_num, observed_value, threshold, detail)"
+
+
+def _schema_lists_sql(dataset: str, table: str, expected: dict[str, str]) -> str:
+    values = ", ".join(f"('{c}', '{t}')" for c, t in expected.items())
+    actual = (f"SELECT column_name, CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' "
+              f"WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' "
+              f"WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS t "
+              f"FROM information_schema.columns WHERE table_name = '{table}'")
+    expect = f"SELECT * FROM (VALUES {values}) e(column_name, t)"
+    miss = (f"coalesce((SELECT list(column_name ORDER BY column_name) FROM ({expect}) "
+            f"WHERE column_name NOT IN (SELECT column_name FROM ({actual}))), [])")
+    unexp = (f"coalesce((SELECT list(column_name ORDER BY column_name) FROM ({actual}) "
+             f"WHERE column_name NOT IN (SELECT column_name FROM ({expect}))), [])")
+    wrong = (f"coalesce((SELECT list(e.column_name ORDER BY e.column_name) FROM ({expect}) e "
+             f"JOIN ({actual}) a USING (column_name) WHERE e.t <> a.t), [])")
+    return f"SELECT '{dataset}' AS dataset, {miss} AS missing, {unexp} AS unexpected, {wrong} AS wrong_types"
+
+
+SCHEMA_CONFORMANCE_SQL = (
+    "SELECT dataset, missing, unexpected, wrong_types, "
+    "CASE WHEN len(missing) + len(unexpected) + len(wrong_types) = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM ("
+    + " UNION ALL ".join(_schema_lists_sql(d, RAW_TABLES[d], CONTRACT_COLUMNS[d]) for d in DATASETS) + ")"
+)
