@@ -53,3 +53,12 @@ def test_repair_effect_flags(spark, sf001):
     assert rows[("payments", "payment_method_domain")].fixed
     for r in rows.values():
         assert r.fixed == (r.raw_status == "FAIL" and r.gold_status == "PASS")
+
+
+def test_command_line_gate_exit_status(spark, sf0001):
+    from lakecheck.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="lakecheck-cli-")
+    assert main(["validate", "--raw-dir", sf0001, "--out", out, "--fail-on-critical"]) == 1
+    assert main(["validate", "--raw-dir", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(f"{out}/history/quality_runs").count() >= 40
