@@ -42,18 +42,49 @@ def start(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str,
     )
 
 
-def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current-state table: snapshot (if any) merged with the change log."""
-    parts = [read_batches(spark, f"{state_dir}/log", SCHEMA).drop("batch_id")]
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[DataFrame | None, int | None]:
+    """The newest compacted snapshot and the last batch id it covers (None when none yet)."""
+    path = f"{state_dir}/snapshot"
     try:
-        parts.append(spark.read.schema(SCHEMA).parquet(f"{state_dir}/snapshot"))
+        snapshots = spark.read.schema(SCHEMA + ", through BIGINT").parquet(path)
+        through = snapshots.agg(F.max("through")).first()[0]
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return None, None
+    if through is None:
+        return None, None
+    return snapshots.filter(F.col("through") == through).drop("through"), int(through)
+
+
+def current_orders(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current-state table: the newest snapshot merged with the change log after it."""
+    snapshot, through = _latest_snapshot(spark, state_dir)
+    log = read_batches(spark, f"{state_dir}/log", SCHEMA)
+    if through is not None:
+        log = log.filter(F.col("batch_id") > through)
+    merged = log.drop("batch_id")
+    if snapshot is not None:
+        merged = merged.unionByName(snapshot)
     return newest_per_order(merged)
 
 
+def compact(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the change log into a new snapshot; returns the last batch id it covers.
+
+    Snapshots are written as new partitions (``through=<batch id>``) and never
+    rewritten, so readers see either the previous or the new snapshot.
+    """
+    log = read_batches(spark, f"{state_dir}/log", SCHEMA)
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    current = current_orders(spark, state_dir).withColumn("through", F.lit(int(last)).cast("bigint"))
+    (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("through")
+     .parquet(f"{state_dir}/snapshot"))
+    return int(last)
+
+
 def orders_stream_upsert(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str) -> DataFrame:
     """Merge every arrived order file and return the current-state table."""
     run_until_caught_up(start(spark, source_dir, state_dir, checkpoint))
