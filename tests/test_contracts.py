@@ -52,3 +52,14 @@ def test_foreign_key_needs_parent_table():
     doc = load_contract("orders")
     with pytest.raises(ContractError):
         compile_contract(doc, {})
+
+
+def test_product_contract_rules(spark, sf001):
+    from lakecheck.plans.contracts import contract_suite_products
+
+    rules = {r.rule: r for r in contract_suite_products(spark, sf001).collect()}
+    assert set(rules) == {
+        "schema_matches_contract", "product_id_not_null", "product_id_unique", "sku_unique", "sku_not_null",
+        "department_not_null", "category_not_null", "unit_price_not_null", "product_status_not_null",
+        "product_status_domain", "unit_price_positive", "cost_price_positive"}
+    assert rules["sku_unique"].status == "FAIL" and rules["schema_matches_contract"].status == "PASS"
