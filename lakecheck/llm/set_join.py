@@ -13,7 +13,7 @@ Two sets with a Jaccard similarity of 0.8 have few different members, so three f
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.llm.components import components
-from lakecheck.llm.tables import documents, partitions, settled
+from lakecheck.llm.tables import documents, only_ids, partitions, settled
 from lakecheck.llm.words import U64, Words, counted, scramble, words
 
 SHINGLE = 5
 #: After so many leaders of a list, the few sets that are left are compared in pairs.
 ROUNDS = 3
+#: Tenths of a set's members, the smallest hashes, that decide whether the rest is looked at.
+FIRST = 3
 #: Stand for a missing id, and for "more than one document".
 NO_ID, MANY = -(2**63), -(2**63) + 1
 
@@ -55,11 +57,20 @@ def shingle_sets(w: Words) -> list[np.ndarray]:
 BLOCK = pa.schema([("bucket", pa.int32()), ("shingles", pa.binary()), ("owners", pa.binary()), ("counts", pa.binary())])
 
 
-def shared_often(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, active``: a document is active if enough of its first shingles occur elsewhere.
+def _from_text(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return shingle_sets(words(batch["text"]))
 
-    An alike set lacks a fifth of the members at most, so it holds a third of the first 30 %. Shingles travel
-    in blocks, by hash; one that a batch of documents holds more than once travels without its documents.
+
+def _from_members(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(m.as_py(), U64) for m in batch["members"]]
+
+
+def members_elsewhere(docs: DataFrame, sets_of: Callable[[pa.RecordBatch], list[np.ndarray]], tenths: int) -> DataFrame:
+    """``doc_id, n, sum, mix, found``: how many of a set's first members occur in other sets.
+
+    Of ``n`` members, so many tenths count, and one at least. With ``n``, ``sum`` and ``mix`` are the same
+    for equal sets only. Members travel in blocks, by hash; one that a batch of sets holds more than once
+    travels without its owners.
     """
     buckets = 4 * partitions(docs.sparkSession)
 
@@ -67,28 +78,28 @@ def shared_often(docs: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sets, ids = shingle_sets(words(batch["text"])), batch["doc_id"].to_numpy()
+            sets, ids = sets_of(batch), batch["doc_id"].to_numpy()
             size = np.array([len(s) for s in sets])
-            first = np.minimum(size, size // 5 + np.maximum(1, -(-size // 10)))
+            first = -(-size * tenths // 10)
             shingle = np.concatenate([s[:n] for s, n in zip(sets, first)])
             row = np.repeat(np.arange(len(sets)), first)
             order = np.argsort(shingle)
             shingle, row = shingle[order], row[order]
             new = np.r_[True, shingle[1:] != shingle[:-1]][: len(shingle)]
             once = new & np.r_[new[1:], True][: len(new)]
-            known = np.bincount(row[~once], minlength=len(sets)) - (first - size // 5)
+            known = np.bincount(row[~once], minlength=len(sets))
             shingle, owner = shingle[new], np.where(once, ids[row], MANY)[new]
             bucket = (shingle % U64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             shingle, owner, cut = shingle[order], owner[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
             rows = [(i, shingle[a:b].tobytes(), owner[a:b].tobytes(), None) for i, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a]
-            rows.append((int(ids[0]) % buckets, None, ids.tobytes(), np.stack([known, size]).astype(np.int64).tobytes()))
+            rows.append((int(ids[0]) % buckets, None, ids.tobytes(), np.stack([known, size, *signatures(sets)]).astype(np.int64).tobytes()))
             yield pa.RecordBatch.from_pylist([dict(zip(BLOCK.names, r)) for r in rows], BLOCK)
 
     def count(block: pa.Table) -> pa.Table:
         shingles, owners, counts = (block[c].to_pylist() for c in BLOCK.names[1:])
         own = [np.frombuffer(o, np.int64) for o, s in zip(owners, shingles) if s is None]
-        known = [np.frombuffer(c, np.int64).reshape(2, -1) for c in counts if c is not None]
+        known = [np.frombuffer(c, np.int64).reshape(4, -1) for c in counts if c is not None]
         owner = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(o, np.int64) for o, s in zip(owners, shingles) if s is not None)])
         shingle = np.concatenate([np.zeros(0, U64), *(np.frombuffer(s, U64) for s in shingles if s is not None)])
         order = np.argsort(shingle)
@@ -96,38 +107,42 @@ def shared_often(docs: DataFrame) -> DataFrame:
         new = np.r_[True, shingle[1:] != shingle[:-1]][: len(shingle)]
         again = (~(new & np.r_[new[1:], True][: len(new)])) & (owner != MANY)
         doc, n = counted(owner[again])
-        return pa.table({
-            "doc_id": np.concatenate([doc, *own]), "found": np.concatenate([n, *(k[0] for k in known)]),
-            "n_shingles": np.concatenate([np.zeros_like(doc), *(k[1] for k in known)]),
+        names = ["found", "n", "sum", "mix"]
+        none = np.zeros_like(doc)
+        return pa.table({"doc_id": np.concatenate([doc, *own])} | {
+            name: np.concatenate([none if i else n, *(k[i] for k in known)]) for i, name in enumerate(names)
         })
 
     blocks = docs.mapInArrow(emit, "bucket int, shingles binary, owners binary, counts binary")
-    counts = blocks.groupBy("bucket").applyInArrow(count, "doc_id long, found long, n_shingles long")
-    return counts.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), (F.sum("found") >= 0).alias("active")).withColumn(
-        "active", F.expr("active and n_shingles > 0")
+    counts = blocks.groupBy("bucket").applyInArrow(count, "doc_id long, found long, n long, sum long, mix long")
+    return counts.groupBy("doc_id").agg(
+        F.max("n").alias("n"), F.max_by("sum", "n").alias("sum"), F.max_by("mix", "n").alias("mix"), F.sum("found").alias("found")
     )
 
 
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """Two numbers for each set that don't depend on the order of its members."""
+    return np.array([[s.sum() for s in sets], [np.bitwise_xor.reduce(scramble(s)) if len(s) else 0 for s in sets]], U64).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = shingle_sets(words(batch["text"]))
-        sums = [np.array([s.sum(), np.bitwise_xor.reduce(scramble(s)) if len(s) else 0], U64).view(np.int64) for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([x[0] for x in sums], pa.int64()),
-             pa.array([x[1] for x in sums], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-            ["doc_id", "n", "sum", "mix", "members"],
+            [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "n", "members"]
         )
 
 
 def _first_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each member among which every alike set has one."""
+    """A row for each of the members among which every alike set has one."""
     for batch in batches:
         sets = [np.frombuffer(m.as_py(), np.int64) for m in batch["members"]]
         sets = [s[: len(s) // 5 + 1] for s in sets]
         size = [len(s) for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([np.zeros(0, np.int64), *sets])), pa.array(np.repeat(batch["id"].to_numpy(), size)), pa.array(np.repeat(batch["n"].to_numpy(), size))],
-            ["member", "id", "n"],
+            [pa.array(np.concatenate([np.zeros(0, np.int64), *sets])), pa.array(np.repeat(batch["id"].to_numpy(), size)), pa.array(np.repeat(batch["n"].to_numpy(), size)),
+             pa.array(np.repeat(batch["shared"].to_numpy(), size))],
+            ["member", "id", "n", "shared"],
         )
 
 
@@ -146,26 +161,27 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 one = both[single].view(np.int64)
             only.append(one)
         yield pa.RecordBatch.from_arrays(
-            [*batch.select(["id", "other", "n", "other_n"]).columns, pa.array(common, pa.int64()), pa.array(only, pa.list_(pa.int64()))],
-            ["id", "other", "n", "other_n", "common", "only"],
+            [*batch.select(["id", "other", "n", "shared", "other_n", "other_shared"]).columns, pa.array(common, pa.int64()), pa.array(only, pa.list_(pa.int64()))],
+            ["id", "other", "n", "shared", "other_n", "other_shared", "common", "only"],
         )
 
 
-#: For a pair of sets with ``n`` and ``other_n`` members.
+#: For a pair of sets with ``n`` and ``other_n`` members, of which ``shared`` and ``other_shared`` occur in any other set.
+MAY_BE_ALIKE = "100 * least(shared, other_shared) >= 80 * (n + other_n - least(shared, other_shared))"
 ALIKE = "100 * common >= 80 * (n + other_n - common)"
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``id, other`` with their sizes, ``common`` members and ``only``, those of one set alone."""
-    other = sets.select(F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("members").alias("other_members"))
-    return pairs.join(sets.select("id", "n", "members"), "id").join(other, "other").select(
-        "id", "other", "n", "other_n", "members", "other_members"
-    ).mapInArrow(_compare, "id long, other long, n long, other_n long, common long, only array<long>")
+    other = sets.select(F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("shared").alias("other_shared"), F.col("members").alias("other_members"))
+    return pairs.join(sets.select("id", "n", "shared", "members"), "id").join(other, "other").select(
+        "id", "other", "n", "shared", "other_n", "other_shared", "members", "other_members"
+    ).mapInArrow(_compare, "id long, other long, n long, shared long, other_n long, other_shared long, common long, only array<long>")
 
 
 def alike_sets(sets: DataFrame) -> DataFrame:
-    """Links ``a, b`` that connect all of ``sets`` (``id, n, members``) that are alike, directly or through others."""
-    lists = sets.select("id", "n", "members").mapInArrow(_first_members, "member long, id long, n long")
+    """Links ``a, b`` that connect all of ``sets`` (``id, n, shared, members``) that are alike, directly or through others."""
+    lists = sets.select("id", "n", "shared", "members").mapInArrow(_first_members, "member long, id long, n long, shared long")
     sizes = lists.groupBy("member").agg(F.count("*").alias("sets"))
     lists = settled(lists.join(sizes.filter("sets > 1"), "member"))
     typical = lists.groupBy("id").agg(F.avg(F.log("sets")).alias("typical"))
@@ -179,8 +195,9 @@ def alike_sets(sets: DataFrame) -> DataFrame:
             led = lists.join(leaders, "member").filter("id <> other")
             pairs = led.select("id", "other").distinct()
         else:
-            mine, theirs = lists.select("member", "id", "n"), lists.select("member", F.col("id").alias("other"), F.col("n").alias("other_n"))
-            pairs = mine.join(theirs, "member").filter("id < other and 5 * n >= 4 * other_n and 5 * other_n >= 4 * n").select("id", "other").distinct()
+            mine = lists.select("member", "id", "n", "shared")
+            theirs = mine.toDF("member", "other", "other_n", "other_shared")
+            pairs = mine.join(theirs, "member").filter(f"id < other and {MAY_BE_ALIKE}").select("id", "other").distinct()
         found = settled(compared(pairs, sets))
         new = found.filter(ALIKE).select(F.col("id").alias("a"), F.col("other").alias("b"))
         links = new if links is None else links.union(new)
@@ -196,15 +213,14 @@ def alike_sets(sets: DataFrame) -> DataFrame:
 
 def _through_leader(found: DataFrame) -> DataFrame:
     """Links between sets like a leader and sets not quite like it, from how both differ from it."""
-    unlike = found.filter(f"not ({ALIKE}) and only is not null")
-    members = found.filter(ALIKE).select("other", "id", "n", "other_n", "common", F.explode("only").alias("member"))
-    others = unlike.select("other", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("common").alias("common2"), F.explode("only").alias("member"))
-    # Of the leader's members, both lack some; what both lack or both add brings them closer to each other.
-    shared = members.join(others, ["other", "member"]).groupBy("id", "id2", "n", "n2", "other_n", "common", "common2").agg(F.count("*").alias("shared"))
-    return (
-        shared.withColumn("common", F.expr("common + common2 - other_n + shared")).withColumn("other_n", F.col("n2"))
-        .filter(ALIKE).select(F.col("id").alias("a"), F.col("id2").alias("b"))
+    unlike = found.filter(f"not ({ALIKE})").select(
+        "other", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("shared").alias("shared2"), F.col("common").alias("common2"), F.explode("only").alias("member")
     )
+    like = found.filter(ALIKE).select("other", "id", "n", "shared", F.col("other_n").alias("leader_n"), "common", F.explode("only").alias("member"))
+    pairs = like.join(unlike, ["other", "member"]).filter(MAY_BE_ALIKE.replace("other_shared", "shared2").replace("other_n", "n2"))
+    # What both lack or both add brings them closer to each other than to the leader.
+    both = pairs.groupBy("other", "id", "id2", "n", F.col("n2").alias("other_n"), "leader_n", "common", "common2").agg(F.count("*").alias("both"))
+    return both.withColumn("common", F.expr("common + common2 - leader_n + both")).filter(ALIKE).select(F.col("id").alias("a"), F.col("id2").alias("b"))
 
 
 def alike_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,20 +234,21 @@ def alike_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
-    sized = settled(shared_often(rows))
-    sets = settled(
-        rows.join(sized.filter("active").select("doc_id"), "doc_id", "left_semi")
-        .mapInArrow(_sets, "doc_id long, n long, sum long, mix long, members binary").filter("n > 0")
-    )
-    equal = settled(sets.groupBy("n", "sum", "mix").agg(F.min("doc_id").alias("id")))
-    same = sets.select("doc_id", "n", "sum", "mix").join(equal, ["n", "sum", "mix"]).select("doc_id", "id")
+    sized = settled(members_elsewhere(rows, _from_text, FIRST))
+    # An alike set lacks a fifth of the members at most, and so holds the rest of the first ones.
+    active = sized.filter(f"n > 0 and found >= greatest(1, -floor(-n * {FIRST} / 10) - floor(n / 5))")
+    equal = active.groupBy("n", "sum", "mix").agg(F.min("doc_id").alias("id"))
+    same = settled(active.join(equal, ["n", "sum", "mix"]).select("doc_id", "id"))
     different = settled(
-        sets.join(equal, ["n", "sum", "mix"]).filter("doc_id = id").select("id", "n", "sum", "mix", "members").dropDuplicates(["id", "n", "sum", "mix"])
+        only_ids(rows, same.filter("doc_id = id").select("doc_id"), "doc_id").mapInArrow(_sets, "id long, n long, members binary").filter("n > 0")
     )
-    links = alike_sets(different).union(same.filter("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
+    shared = members_elsewhere(different.withColumnRenamed("id", "doc_id"), _from_members, 10)
+    different = different.join(shared.select(F.col("doc_id").alias("id"), F.col("found").alias("shared")), "id")
+    links = alike_sets(settled(different.filter("5 * shared >= 4 * n"))).union(same.filter("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
     groups = components(links)
     return sized.join(groups, F.col("doc_id") == F.col("id"), "left").select(
-        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component", "doc_id"), F.lit(NO_ID)).alias("component_id")
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("n").alias("n_shingles"),
+        F.nullif(F.coalesce("component", "doc_id"), F.lit(NO_ID)).alias("component_id"),
     )
 
 

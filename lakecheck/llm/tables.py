@@ -20,6 +20,22 @@ def settled(df: DataFrame) -> DataFrame:
     return reliable_checkpoint(df)
 
 
+#: Rows of 64 bits in the table that ``only_ids`` broadcasts.
+ID_WORDS = 2**18
+
+
+def only_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``ids``; most others are dropped before the rest is shuffled.
+
+    A bit for each hash of an id does that. The bits take ``ID_WORDS`` rows at most, so they may be broadcast.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(64 * ID_WORDS))
+    bits = ids.groupBy(F.shiftright(place, 6).cast("int").alias("id_word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(xxhash64({key}), 64)))")).alias("id_bits"))
+    near = rows.withColumn("id_word", F.shiftright(place, 6).cast("int")).join(F.broadcast(bits), "id_word")
+    near = near.filter(F.expr(f"shiftright(id_bits, int(pmod(xxhash64({key}), 64))) & 1 = 1"))
+    return near.select(*rows.columns).join(ids, key, "left_semi")
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
