@@ -22,7 +22,7 @@ from lakecheck.llm.words import U64, Words, counted, distinct, scramble, words
 
 BUCKETS = 1 << 18
 #: The field learns from so many labelled documents at most, each of at most so many characters.
-SAMPLE, SAMPLE_CHARS = 8000, 100_000
+SAMPLE, SAMPLE_CHARS = 3000, 50_000
 EPOCHS = 12
 #: A sign of toxicity is exp(2) times as frequent in toxic documents, less two standard errors.
 LEAST_ODDS = 2.0
