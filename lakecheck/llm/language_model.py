@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.llm.tables import documents, fold, settled
-from lakecheck.llm.words import U64, Words, counted, scramble, words
+from lakecheck.llm.words import U64, Words, distinct, scramble, slices, words
 
-FREQUENT, SHAPES = 15, 32
+FREQUENT, SHAPES = 15, 16
 CLASSES = 1 + FREQUENT + SHAPES
 BUCKETS = 1 << 14
-#: Bytes of text in a shard, tokens in a gradient step, weight rows that are averaged together.
-SHARD, STEP, BLOCK = 8 << 20, 8192, 1024
+#: Bytes of text that are scored and trained on at a time, tokens in a gradient step, weight rows averaged together.
+SHARD, LESSON, STEP, BLOCK = 16 << 20, 8 << 20, 2048, 1024
 RATE = 0.4
 #: Added to the count of every word, and to that of the unknown word.
 SMOOTH = 0.1
@@ -63,20 +63,18 @@ def classes(t: Tokens, frequent: np.ndarray) -> np.ndarray:
 
 
 def contexts(t: Tokens) -> np.ndarray:
-    """Feature buckets of each token; words before a text's start count as its end."""
+    """Feature buckets of each token, never the constant's, 0; words before a text's start count as its end."""
     one = np.r_[END, t.hash[:-1]] if len(t.hash) else t.hash
     two = np.r_[END, one[:-1]] if len(t.hash) else t.hash
     second = t.bounds[:-1] + 1
     two[second[second < t.bounds[1:]]] = END
     two[t.bounds[:-1]] = END
-    mask = U64(BUCKETS - 1)
-    return np.stack([
-        scramble(one) & mask, scramble(two + U64(1)) & mask, scramble(one * U64(3) + two * U64(5) + U64(2)) & mask, np.zeros(len(one), U64)
-    ]).astype(np.int32)
+    keys = one, two + U64(1), one * U64(3) + two * U64(5) + U64(2)
+    return np.stack([scramble(k) % U64(BUCKETS - 1) + U64(1) for k in keys]).astype(np.int32)
 
 
 def _softmax(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
-    logits = weights[found[0]]
+    logits = weights[found[0]] + weights[0]
     for f in found[1:]:
         logits += weights[f]
     logits -= logits.max(1, keepdims=True)
@@ -97,6 +95,7 @@ def train(weights: np.ndarray, found: np.ndarray, truth: np.ndarray) -> np.ndarr
         first = np.flatnonzero(np.r_[True, np.diff(flat[order]) != 0])
         change = np.add.reduceat(miss[order % part.shape[1]], first)
         rows = flat[order][first]
+        rows, change = np.r_[0, rows], np.r_[miss.sum(0)[None], change]
         scale[rows] += (change * change).mean(1)
         weights[rows] += RATE * change / np.sqrt(scale[rows])[:, None]
     return weights
@@ -125,6 +124,9 @@ class Model:
         return base, np.log10(np.maximum(given, 1e-30)) + np.log10(inside)
 
 
+PARTS = pa.schema([("block", pa.int32()), ("n", pa.int64()), ("weights", pa.binary())])
+
+
 def _average(parts: DataFrame) -> np.ndarray:
     """Averages blocks of weights; each task adds up one block at a time, however many shards there are."""
 
@@ -137,7 +139,7 @@ def _average(parts: DataFrame) -> np.ndarray:
                 one[1] = one[1] + n * np.frombuffer(w, np.float32).astype(float)
         yield pa.RecordBatch.from_pydict(
             {"block": list(sums), "n": [s[0] for s in sums.values()], "weights": [(s[1] / s[0]).astype(np.float32).tobytes() for s in sums.values()]},
-            pa.schema([("block", pa.int32()), ("n", pa.int64()), ("weights", pa.binary())]),
+            PARTS,
         )
 
     weights = np.zeros((BUCKETS, CLASSES), np.float32)
@@ -157,21 +159,20 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out")
     )
-    size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    shards = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / SHARD) or 1)).cast("int"))
+    known_rows = rows.filter("not held_out")
 
-    def count(shard: pa.Table) -> pa.Table:
-        t = tokens(words(shard["text"]))
-        used = np.repeat(~shard["held_out"].to_numpy(), np.diff(t.bounds))
-        order = np.argsort(t.hash)
-        first = np.flatnonzero(np.r_[True, np.diff(t.hash[order]) != 0])
-        return pa.table({
-            "shard": np.full(len(first), shard["shard"][0].as_py(), np.int32), "word": t.hash[order][first].view(np.int64),
-            "shape": t.shape[order][first].astype(np.int32), "n": np.add.reduceat(used[order].astype(np.int64), first),
-        })
-
-    seen = settled(shards.groupBy("shard").applyInArrow(count, "shard int, word long, shape int, n long"))
-    corpus = seen.groupBy("word").agg(F.sum("n").alias("n"), F.first("shape").alias("shape")).filter("n > 0")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            t = tokens(words(batch["text"]))
+            order = np.argsort(t.hash)
+            first = np.flatnonzero(np.r_[True, np.diff(t.hash[order]) != 0][: len(order)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(t.hash[order][first].view(np.int64)), pa.array(t.shape[order][first].astype(np.int32)), pa.array(np.diff(np.r_[first, len(order)]))],
+                ["word", "shape", "n"],
+            )
+
+    seen = known_rows.select("text").mapInArrow(count, "word long, shape int, n long")
+    corpus = settled(seen.groupBy("word").agg(F.sum("n").alias("n"), F.min("shape").alias("shape")))
     frequent = corpus.filter("shape > 0").orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     known = sorted((int(np.int64(r.word).view(U64)), r.n, r.shape) for r in frequent)
     total, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -186,19 +187,22 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     start = docs.sparkSession.sparkContext.broadcast(model)
 
-    def learn(shard: pa.Table) -> pa.Table:
-        t, m = tokens(words(shard["text"])), start.value
-        new = train(m.weights, contexts(t), classes(t, m.frequent))
-        blocks = range(BUCKETS // BLOCK)
-        return pa.table({
-            "block": pa.array(blocks, pa.int32()), "n": pa.array([len(t.hash)] * len(blocks), pa.int64()),
-            "weights": pa.array([new[b * BLOCK : (b + 1) * BLOCK].tobytes() for b in blocks], pa.binary()),
-        })
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = start.value
+        for batch in batches:
+            for part in slices(batch, LESSON):
+                t = tokens(words(part["text"]))
+                new = train(m.weights, contexts(t), classes(t, m.frequent))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "block": range(BUCKETS // BLOCK), "n": [len(t.hash)] * (BUCKETS // BLOCK),
+                        "weights": [new[b : b + BLOCK].tobytes() for b in range(0, BUCKETS, BLOCK)],
+                    },
+                    PARTS,
+                )
 
     if total.sum():
-        model.weights = _average(
-            shards.filter("not held_out").groupBy("shard").applyInArrow(learn, "block int, n long, weights binary")
-        )
+        model.weights = _average(known_rows.select("text").mapInArrow(learn, "block int, n long, weights binary"))
     final = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(shard: pa.Table, counts: pa.Table) -> pa.Table:
@@ -216,7 +220,15 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             "train_tokens": np.full(len(first), int(m.total.sum()), np.int64), "base_score": per_text[1], "score": per_text[2],
         })
 
-    counts = seen.select("shard", "word").join(corpus.select("word", "n"), "word")
+    def different_words(shard: pa.Table) -> pa.Table:
+        word = distinct(tokens(words(shard["text"])).hash).view(np.int64)
+        return pa.table({"shard": np.full(len(word), shard["shard"][0].as_py(), np.int32), "word": word})
+
+    # The texts are shuffled once: Spark reuses the exchange for both of their uses.
+    size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    shards = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / SHARD) or 1)).cast("int"))
+    used = shards.groupBy("shard").applyInArrow(different_words, "shard int, word long")
+    counts = used.join(corpus.select("word", "n"), "word")
     return shards.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

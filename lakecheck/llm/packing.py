@@ -14,13 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.llm.tables import documents
-from lakecheck.llm.words import U64, Words, scramble, words
+from lakecheck.llm.words import U64, Words, scramble, slices, words
 
 LENGTH = 2048
 #: The token after each document.
@@ -123,7 +122,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
         sequence = TaskContext.get().partitionId() << 40
         open_ids, open_docs = np.zeros(0, np.uint32), []  # the sequence that isn't full yet
         for batch in batches:
-            for part in _slices(batch):
+            for part in slices(batch, PART):
                 ids, bounds = token_ids(part["text"], tokenizer, known)
                 docs = [*open_docs, *((d, 0, int(n), int(n)) for d, n in zip(part["doc_id"].to_pylist(), np.diff(bounds)))]
                 ids = np.concatenate([open_ids, ids])
@@ -143,15 +142,6 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
     )
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
-    first = 0
-    while first < batch.num_rows:
-        last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + PART, "right")))
-        yield batch.slice(first, last - first)
-        first = last
-
-
 def _cut(ids: np.ndarray, docs: list[tuple[int, int, int, int]], lengths: list[int], sequence: int, with_ids: bool) -> tuple[pa.RecordBatch, list]:
     """Pieces of ``docs``, given as (id, tokens before, tokens here, all tokens), in sequences of these lengths, and what is left."""
     rows, at, i, used = [], 0, 0, 0

@@ -7,10 +7,12 @@ strings. Two of a billion different words share a hash with a probability of abo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 #: Bytes hashed at a time, unless one text is longer.
@@ -124,3 +126,13 @@ def counted(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.n
     if weights is None:
         return values[first], np.diff(np.r_[first, len(values)])
     return values[first], np.add.reduceat(weights[order], first)
+
+
+def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of text each, and one row at least."""
+    sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + size, "right")))
+        yield batch.slice(first, last - first)
+        first = last
