@@ -25,7 +25,7 @@ def repeated_windows(rows: DataFrame, least_chars: int = LEAST_CHARS) -> DataFra
     starts = f"filter(sequence(0, greatest(size(lines) - {WINDOW}, 0)), i -> size(lines) >= {WINDOW})"
     text = f"array_join(slice(lines, i + 1, {WINDOW}), '')"
     windows = (
-        rows.select("doc_id", F.expr(f"split(text, '{LINE_END}')").alias("lines"))
+        rows.select("doc_id", F.expr(f"split(text, r'{LINE_END}')").alias("lines"))
         .select("doc_id", F.explode(F.expr(
             f"filter(transform({starts}, i -> struct(int(i) as line, xxhash64({text}) as hash, length({text}) as chars)), w -> w.chars >= {least_chars})"
         )).alias("w"))
@@ -71,7 +71,7 @@ def without_repeated_lines(
     # The text is split once, outside the inner lambda.
     cut = F.expr(f"""
         if(__gaps is null or `{text_col}` is null, `{text_col}`,
-           transform(array(split(`{text_col}`, '{LINE_END}')), lines ->
+           transform(array(split(`{text_col}`, r'{LINE_END}')), lines ->
                array_join(flatten(transform(__gaps, g -> slice(lines, g.start + 1, g.length))), ''))[0])""")
     out = docs.join(gaps, F.coalesce(F.col(id_col), F.lit(-(2**63))) == F.col("__id"), "left")
     return out.select(*[cut.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
