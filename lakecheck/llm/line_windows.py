@@ -51,7 +51,7 @@ def kept_ranges(covered: DataFrame) -> DataFrame:
             F.max(F.expr(f"if(last, line + {WINDOW}, null)")).alias("tail"),
         )
     )
-    return gaps.select("doc_id", F.expr("array_append(gaps, struct(tail as start, 2147483647 as length))").alias("gaps"))
+    return gaps.select("doc_id", F.expr("array_append(gaps, struct(tail as start, 1073741824 as length))").alias("gaps"))
 
 
 def without_repeated_lines(
