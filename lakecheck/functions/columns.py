@@ -79,6 +79,13 @@ def decimal_text_to_double(column: str | Column) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT_PATTERN), F.trim(c).try_cast("double"))
 
 
+#: Options for writing times as text to the microsecond; Spark's own formats stop at milliseconds.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def row_struct(df: DataFrame, columns: Iterable[str] | None = None) -> Column:
     cols = list(columns) if columns is not None else df.columns
     return F.struct(*[F.col(c) for c in cols])
@@ -92,7 +99,7 @@ def row_digest_parts(df: DataFrame, columns: Iterable[str] | None = None) -> tup
     all rows gives a digest of the row multiset that ignores order and partitioning.
     """
     cols = list(columns) if columns is not None else df.columns
-    encoded = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    encoded = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false", **EXACT_TIMES})
     digest = F.sha2(encoded, 256)
     part_a = F.conv(F.substring(digest, 1, 15), 16, 10).cast("decimal(20,0)")
     part_b = F.conv(F.substring(digest, 16, 15), 16, 10).cast("decimal(20,0)")

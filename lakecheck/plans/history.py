@@ -138,7 +138,8 @@ def append_runs(unified: DataFrame, path: str) -> None:
 
 
 def read_runs(spark: SparkSession, path: str, run_ids: list[str] | None = None) -> DataFrame:
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    # Declared types keep run ids of digits as text.
+    df = spark.read.schema(", ".join(f"{n} {UNIFIED_TYPES[n]}" for n in UNIFIED_COLUMNS)).parquet(path)
     if run_ids is not None:
         df = df.filter(F.col("run_id").isin(run_ids))
     return df.select(*UNIFIED_COLUMNS)

@@ -48,7 +48,7 @@ def read_layer_for_run(spark: SparkSession, raw_dir: str, layer: str, root: str)
 def stamp(results: DataFrame, run_id: str, executed_at: str, layer: str) -> DataFrame:
     return results.withColumns({
         "run_id": F.lit(run_id),
-        "executed_at": F.lit(executed_at).cast("timestamp_ntz"),
+        "executed_at": F.lit(executed_at).cast("timestamp"),
         "layer": F.lit(layer),
     })
 
@@ -91,7 +91,7 @@ def validate_layer_run(spark: SparkSession, raw_dir: str, layer: str = "bronze",
     history = history_store_path(root)
     append_runs(as_history_rows(results), history)
     stored = read_runs(spark, history, [run_id])
-    scores = run_scores_of(stored).select("dataset", "score", "checks", "passed", "failed", "critical_failures")
+    scores = run_scores_of(stored)
     critical_fail = F.coalesce((F.col("status") == "FAIL") & (F.col("severity") == "critical"), F.lit(False))
     _, _, blocked = run_concurrently([
         lambda: write_parquet(scores, f"{root}/reports/quality_scores"),

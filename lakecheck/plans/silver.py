@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.functions.columns import missing, norm_domain_text
+from lakecheck.functions.columns import EXACT_TIMES, missing, norm_domain_text
 from lakecheck.functions.text import unicode_nfc
 from lakecheck.model import (
     CUSTOMER_SEGMENTS,
@@ -194,7 +194,10 @@ def _content_tags(df: DataFrame, spec: ConformSpec) -> Column:
         tags.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(list(allowed)), F.lit(f"{c}:domain")))
     for c, bad in spec.ranges:
         tags.append(F.when(~missing(df, c) & F.coalesce(bad(), F.lit(False)), F.lit(f"{c}:range")))
-    return F.array_compact(F.array(*tags)) if tags else F.array().cast("array<string>")
+    for c, value in spec.output.items():
+        if c in df.columns:  # a value that the declared type can't hold
+            tags.append(F.when(~missing(df, c) & value().isNull(), F.lit(f"{c}:range")))
+    return F.array_distinct(F.array_compact(F.array(*tags))) if tags else F.array().cast("array<string>")
 
 
 def _raw_row(raw_columns: Sequence[str]) -> Column:
@@ -204,7 +207,7 @@ def _raw_row(raw_columns: Sequence[str]) -> Column:
 
 def record_text(raw: Column) -> Column:
     """The raw row as JSON text, nulls written out."""
-    return F.to_json(raw, {"ignoreNullFields": "false"})
+    return F.to_json(raw, {"ignoreNullFields": "false", **EXACT_TIMES})
 
 
 def _expand(df: DataFrame, copies: str) -> DataFrame:

@@ -10,18 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from lakecheck.functions.columns import EXACT_TIMES
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path``.
 
-    A partitioned write is first clustered on the partition columns, so each task
-    writes few partition folders instead of one small file per folder.
+    A partitioned write is first rebalanced on the partition columns, so each task writes
+    few folders, and many tasks share a folder that is large.
     """
     if partition_by:
-        df = df.repartition(*[F.col(c) for c in partition_by])
-    writer = df.write.mode("overwrite")
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -38,8 +39,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A CSV copy with a header line, replacing the previous copy."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """A CSV copy with a header line and times to the microsecond, replacing the previous copy."""
+    df.write.mode("overwrite").options(header=True, **EXACT_TIMES).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
