@@ -6,7 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakecheck.plans import bronze, contracts, defects, gold, history, profiles, runs, silver, validation
+from lakecheck.plans import (
+    activity, bronze, contracts, csv_restore, custom_checks, defects, gold, history, history_reports, order_values,
+    profiles, runs, silver, validation,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,4 +78,13 @@ JOBS: dict[str, Job] = {
     "run_summary": profiles.run_summary,
     "order_amount_quantiles_approx": profiles.order_amount_quantiles_approx,
     "approx_key_cardinality": profiles.approx_key_cardinality,
+    "history_sql": history_reports.history_sql,
+    "run_durations": history_reports.run_durations,
+    "quality_incidents": history_reports.quality_incidents,
+    "custom_check_suite": custom_checks.custom_check_suite,
+    "recompute_order_values": order_values.recompute_order_values,
+    "restore_from_csv": csv_restore.restore_from_csv,
+    "daily_volume_check": activity.daily_volume_check,
+    "purchase_funnel": activity.purchase_funnel,
+    "customer_history": activity.customer_history,
 }

@@ -570,6 +570,25 @@ def run_checks(df: DataFrame, dataset: str, checks: Sequence[Check]) -> DataFram
     return out.coalesce(1).sortWithinPartitions("_i").drop("_i")
 
 
+def run_isolated(df: DataFrame, dataset: str, checks: Sequence[Check]) -> DataFrame:
+    """:func:`run_checks`, evaluated at once, so that errors in the data fail one check only.
+
+    All checks share their jobs as usual. Only when these fail does each check run alone; one that still
+    fails becomes a FAIL row that names the error. The results, one row per check, pass through the driver.
+    """
+    spark = df.sparkSession
+    try:
+        rows = run_checks(df, dataset, checks).collect()
+    except Exception:
+        rows = []
+        for check in checks:
+            try:
+                rows += run_checks(df, dataset, [check]).collect()
+            except Exception as exc:  # a check that fails on some row becomes a FAIL row; the rest still run
+                rows += _as_rows(spark.range(1), [_exception_struct(0, dataset, check, exc)]).drop("_i").collect()
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
 def union_results(frames: Sequence[DataFrame]) -> DataFrame:
     """Union of result tables that share the result column order."""
     out = frames[0]

@@ -95,10 +95,21 @@ def stack_columns(df: DataFrame, dataset: str, columns: Sequence[str], value_typ
     return out.where("value IS NOT NULL") if drop_missing else out
 
 
-def tukey_outliers(values: DataFrame, max_rate: float = 0.05) -> DataFrame:
+def every_column(measured: DataFrame, columns: Sequence[tuple[str, str]] | None, counts: Sequence[str]) -> DataFrame:
+    """``measured`` with a row for each of ``columns``, (dataset, column) pairs; ``counts`` are 0 where it had none."""
+    if columns is None:
+        return measured
+    rows = ", ".join(f"({sql_text(d)}, {sql_text(c)})" for d, c in columns)
+    listed = measured.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS t(dataset, column_name)")
+    return listed.join(measured, ["dataset", "column_name"], "left").fillna(0, list(counts))
+
+
+def tukey_outliers(values: DataFrame, max_rate: float = 0.05,
+                   columns: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Outlier share by Tukey fences (1.5 x IQR) per (dataset, column_name).
 
-    ``values`` holds (dataset, column_name, value) with missing values removed.
+    ``values`` holds (dataset, column_name, value) with missing values removed. Of ``columns``, those without
+    any value have no fences and no outliers.
     """
     quartiles = exact_percentiles(values, "value", [0.25, 0.75], ["dataset", "column_name"])
     fences = quartiles.groupBy("dataset", "column_name").agg(
@@ -118,6 +129,7 @@ def tukey_outliers(values: DataFrame, max_rate: float = 0.05) -> DataFrame:
         F.count_if((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))).alias(
             "outlier_rows"),
     )
+    out = every_column(out, columns, ["values", "outlier_rows"])
     rate = F.coalesce(F.try_divide(F.col("outlier_rows").cast("double"), F.col("values").cast("double")),
                       F.lit(0.0))
     return out.select(
@@ -129,11 +141,13 @@ def tukey_outliers(values: DataFrame, max_rate: float = 0.05) -> DataFrame:
     )
 
 
-def rare_values(values: DataFrame, min_share: float = 0.001, max_rate: float = 0.01) -> DataFrame:
+def rare_values(values: DataFrame, min_share: float = 0.001, max_rate: float = 0.01,
+                columns: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Share of rows carrying rare values per (dataset, column_name).
 
     A value is rare when its rows are fewer than ``min_share`` x the column's non-null
-    rows. ``values`` holds (dataset, column_name, value) with nulls removed.
+    rows. ``values`` holds (dataset, column_name, value) with nulls removed. Of ``columns``, those without
+    any value have no rare ones.
     """
     freq = values.groupBy("dataset", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     totals = freq.groupBy("dataset", "column_name").agg(F.sum("_n").alias("_total"))
@@ -145,6 +159,7 @@ def rare_values(values: DataFrame, min_share: float = 0.001, max_rate: float = 0
         F.coalesce(F.sum(F.when(rare, F.col("_n"))), F.lit(0)).alias("rare_rows"),
         F.first("_total").alias("_total"),
     )
+    out = every_column(out, columns, ["rare_values", "rare_rows"])
     share = F.coalesce(F.try_divide(F.col("rare_rows").cast("double"), F.col("_total").cast("double")), F.lit(0.0))
     return out.select(
         "dataset", "column_name",

@@ -58,9 +58,17 @@ def normalize_temporal(df: DataFrame) -> DataFrame:
     return df.withColumns(targets) if targets else df
 
 
-def net_amount(quantity: str, unit_price: str, discount: str, shipping: str):
-    """quantity x price x (1 - discount) + shipping, rounded to cents."""
-    return F.bround(F.col(quantity) * F.col(unit_price) * (1 - F.col(discount)) + F.col(shipping), 2)
+def net_amount(quantity: str, unit_price: str, discount: str, shipping: str) -> Column:
+    """quantity x price x (1 - discount) + shipping in exact decimals, rounded half-even to cents.
+
+    Price and shipping count in cents, the discount in millionths. Null when a part is missing or infinite,
+    or has more than ten digits before the point.
+    """
+    def exact(column: str, scale: int, digits: int) -> str:
+        return f"try_cast(bround(`{column}`, {scale}) AS DECIMAL({digits + scale}, {scale}))"
+
+    return F.expr(f"CAST(bround({exact(quantity, 0, 10)} * {exact(unit_price, 2, 10)} * (1 - {exact(discount, 6, 2)}) "
+                  f"+ {exact(shipping, 2, 10)}, 2) AS DOUBLE)")
 
 
 def derive_conditional(df: DataFrame, column: str, cases: Sequence[tuple[str, object]], default=None,

@@ -25,7 +25,7 @@ from lakecheck.operators.repair import (
     fill_median,
     keep_first,
 )
-from lakecheck.session import output_dir
+from lakecheck.session import output_dir, reliable_checkpoint
 from lakecheck.sources.sinks import run_concurrently, write_csv, write_parquet
 from lakecheck.sources.tables import layer_path, read_raw, read_raw_layer
 
@@ -74,12 +74,15 @@ def repair_events(events: DataFrame, cutoff: str = REFERENCE_TIME) -> DataFrame:
 
 
 def repair_layer(raw: Mapping[str, DataFrame], cutoff: str = REFERENCE_TIME) -> dict[str, DataFrame]:
-    """All five gold tables from the raw tables, removals cascading customers -> orders -> payments."""
-    customers = repair_customers(raw["customers"])
-    orders = repair_orders(raw["orders"], raw["customers"])
+    """The gold tables from the raw tables, removals cascading customers -> orders -> payments.
+
+    Products may be absent. Orders are repaired once and kept in the shared checkpoint folder, since most
+    uses of the layer read them several times.
+    """
+    orders = reliable_checkpoint(repair_orders(raw["orders"], raw["customers"]))
     return {
-        "customers": customers,
-        "products": repair_products(raw["products"]),
+        "customers": repair_customers(raw["customers"]),
+        **({"products": repair_products(raw["products"])} if "products" in raw else {}),
         "orders": orders,
         "payments": repair_payments(raw["payments"], orders),
         "events": repair_events(raw["events"], cutoff),

@@ -34,7 +34,7 @@ from lakecheck.operators.quantiles import exact_percentiles
 from lakecheck.operators.repair import keep_first
 from lakecheck.plans.gold import repair_layer, repair_orders, write_gold_layer
 from lakecheck.plans.validation import TOLERANCE_RUN_ID, TOLERANCE_RUN_TIME, tolerance_suite_tables
-from lakecheck.session import output_dir
+from lakecheck.session import output_dir, reliable_checkpoint
 from lakecheck.sources.sinks import run_concurrently, write_json, write_parquet
 from lakecheck.sources.tables import read_raw, read_raw_layer
 
@@ -120,7 +120,7 @@ def outlier_rate_check(spark: SparkSession, raw_dir: str, max_rate: float = 0.05
     stacked = union_all([
         stack_columns(tables[d], d, [c for dd, c in OUTLIER_COLUMNS if dd == d])
         for d in ("orders", "payments", "events")])
-    return tukey_outliers(stacked, max_rate)
+    return tukey_outliers(stacked, max_rate, OUTLIER_COLUMNS)
 
 
 # Categorical columns profiled for rare values.
@@ -138,7 +138,7 @@ def rare_value_check(spark: SparkSession, raw_dir: str, min_share: float = 0.001
     """Share of rows carrying rare values in each categorical column."""
     tables = _tables(spark, raw_dir)
     stacked = union_all([stack_columns(tables[d], d, list(cols), "string") for d, cols in CATEGORICAL_COLUMNS])
-    return rare_values(stacked, min_share, max_rate)
+    return rare_values(stacked, min_share, max_rate, [(d, c) for d, cols in CATEGORICAL_COLUMNS for c in cols])
 
 
 # Key and foreign-key columns screened for cardinality.
@@ -359,8 +359,7 @@ def kpis(bronze_orders: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
 
 def business_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Headline shop figures over the raw and gold layers."""
-    raw = read_raw_layer(spark, raw_dir)
-    return kpis(raw["orders"], repair_layer(raw))
+    return kpis(read_raw(spark, raw_dir, "orders"), repair_layer(_tables(spark, raw_dir, ("customers", "orders", "payments", "events"))))
 
 
 def amount_profile(orders: DataFrame) -> DataFrame:
@@ -385,7 +384,7 @@ def amount_profile(orders: DataFrame) -> DataFrame:
 def order_amount_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distribution profile of the gold orders."""
     t = _tables(spark, raw_dir, ("orders", "customers"))
-    return amount_profile(repair_orders(t["orders"], t["customers"]))
+    return amount_profile(reliable_checkpoint(repair_orders(t["orders"], t["customers"])))
 
 
 def quarter_shares(orders: DataFrame) -> DataFrame:

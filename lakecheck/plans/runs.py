@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecheck.model import DATASETS, REFERENCE_TIME
+from lakecheck.operators.checks import run_checks, run_isolated
 from lakecheck.plans.history import (
     UNIFIED_COLUMNS,
     UNIFIED_TYPES,
@@ -87,9 +88,16 @@ def validate_layer_run(spark: SparkSession, raw_dir: str, layer: str = "bronze",
     missing_tables = [d for d in DATASETS if d not in tables]
     if missing_tables:
         raise FileNotFoundError(f"layer {layer!r} lacks tables {missing_tables}")
-    results = stamp(validate_layer_tables(tables, reference_time, bounds), run_id, executed_at, layer)
     history = history_store_path(root)
-    append_runs(as_history_rows(results), history)
+
+    def save(run) -> None:
+        results = stamp(validate_layer_tables(tables, reference_time, bounds, run), run_id, executed_at, layer)
+        append_runs(as_history_rows(results), history)
+
+    try:
+        save(run_checks)
+    except Exception:  # a value that no check expected; find the checks that it stops
+        save(run_isolated)
     stored = read_runs(spark, history, [run_id])
     scores = run_scores_of(stored)
     critical_fail = F.coalesce((F.col("status") == "FAIL") & (F.col("severity") == "critical"), F.lit(False))
@@ -102,7 +110,7 @@ def validate_layer_run(spark: SparkSession, raw_dir: str, layer: str = "bronze",
     run = Window.partitionBy("run_id")
     rows = stored.select(
         "dataset", "rule", "status", "severity", "observed_num", "failed_rows", "observed_value", "threshold",
-        "detail", "run_id", "executed_at", "layer",
+        "detail", "run_id", F.col("executed_at").cast("timestamp").alias("executed_at"), "layer",
         F.max(critical_fail).over(run).alias("blocked"),
     )
     return RunOutcome(results=rows.select(*RUN_COLUMNS), scores=scores, blocked=blocked)

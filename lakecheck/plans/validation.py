@@ -7,7 +7,7 @@ uniqueness or foreign-key check.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +113,8 @@ def event_checks(customers: DataFrame, orders: DataFrame, reference_time: str =
 
 
 def validate_tables(tables: Mapping[str, DataFrame], dataset: str, reference_time: str = REFERENCE_TIME,
-                    bounds: Mapping[str, tuple[int, int | None]] | None = None) -> DataFrame:
+                    bounds: Mapping[str, tuple[int, int | None]] | None = None,
+                    run: Callable[..., DataFrame] = C.run_checks) -> DataFrame:
     """Run one dataset's suite on a dict of the five shop tables."""
     b = dict(ROW_COUNT_BOUNDS)
     if bounds:
@@ -130,13 +131,14 @@ def validate_tables(tables: Mapping[str, DataFrame], dataset: str, reference_tim
         specs = event_checks(tables["customers"], tables["orders"], reference_time, b["events"])
     else:
         raise ValueError(f"unknown dataset {dataset!r}")
-    return C.run_checks(tables[dataset], dataset, specs)
+    return run(tables[dataset], dataset, specs)
 
 
 def validate_layer_tables(tables: Mapping[str, DataFrame], reference_time: str = REFERENCE_TIME,
-                          bounds: Mapping[str, tuple[int, int | None]] | None = None) -> DataFrame:
+                          bounds: Mapping[str, tuple[int, int | None]] | None = None,
+                          run: Callable[..., DataFrame] = C.run_checks) -> DataFrame:
     """All five suites over one layer: 41 result rows (40 without event order keys)."""
-    return C.union_results([validate_tables(tables, name, reference_time, bounds) for name in DATASETS])
+    return C.union_results([validate_tables(tables, name, reference_time, bounds, run) for name in DATASETS])
 
 
 def _raw_tables_for(spark: SparkSession, raw_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
