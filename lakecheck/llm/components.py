@@ -15,7 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     the smaller ones, until all ids of a component hang on one. The number of steps grows with the
     logarithm of the number of ids.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = settled(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = links.union(links.select("b", "a"))

@@ -173,9 +173,10 @@ ALIKE = "100 * common >= 80 * (n + other_n - common)"
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``id, other`` with their sizes, ``common`` members and ``only``, those of one set alone."""
-    other = sets.select(F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("shared").alias("other_shared"), F.col("members").alias("other_members"))
-    return pairs.join(sets.select("id", "n", "shared", "members"), "id").join(other, "other").select(
-        "id", "other", "n", "shared", "other_n", "other_shared", "members", "other_members"
+    # Both joins read the sets by their own id, so one exchange serves both.
+    both = pairs.alias("p").join(sets.alias("a"), F.expr("p.id = a.id")).join(sets.alias("b"), F.expr("p.other = b.id"))
+    return both.selectExpr(
+        "p.id", "p.other", "a.n", "a.shared", "b.n as other_n", "b.shared as other_shared", "a.members", "b.members as other_members"
     ).mapInArrow(_compare, "id long, other long, n long, shared long, other_n long, other_shared long, common long, only array<long>")
 
 

@@ -33,7 +33,8 @@ def only_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     bits = ids.groupBy(F.shiftright(place, 6).cast("int").alias("id_word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(xxhash64({key}), 64)))")).alias("id_bits"))
     near = rows.withColumn("id_word", F.shiftright(place, 6).cast("int")).join(F.broadcast(bits), "id_word")
     near = near.filter(F.expr(f"shiftright(id_bits, int(pmod(xxhash64({key}), 64))) & 1 = 1"))
-    return near.select(*rows.columns).join(ids, key, "left_semi")
+    # An inner join stays where it is; a semi-join would be moved ahead of the filter and shuffle all rows.
+    return near.select(*rows.columns).join(ids.distinct(), key).select(*rows.columns)
 
 
 def partitions(spark: SparkSession) -> int:
