@@ -1,9 +1,13 @@
-"""Removes passages that earlier documents already hold, line by line.
+"""Removes passages that earlier documents already hold.
 
-Every run of three consecutive lines is hashed. Where a run occurred before, in a document with a
-smaller id or earlier in the same one, its lines are covered; overlapping runs merge, and what no
-run covers is the text that stays. Running text often has very long lines, so a sentence end also
-ends a line here. Joined together, a document's lines are its text again.
+Every run of three consecutive lines is hashed, and so is each line of ``RUN`` words and more. Running
+text often has very long lines, so a sentence end also ends a line here. A passage may still hold none
+of these, so runs of ``RUN`` words are hashed too. They start at words that the text around them selects, so that equal passages have equal
+runs wherever they stand. Any passage of ``RUN + CHOICE - 1`` words holds such a run, and fewer than
+``CHOICE`` words at each of its ends lie outside all of them.
+
+Where a run occurred before, in a document with a smaller id or earlier in the same one, its words are
+covered; overlapping and adjacent runs merge, and what no run covers is the text that stays.
 """
 
 from __future__ import annotations
@@ -13,68 +17,87 @@ from pyspark.sql import functions as F
 
 from lakecheck.llm.tables import documents, settled
 
+#: A text's words, each with the white space character after it; more white space makes words of its own.
+WORDS = r"split({text}, r'(?<=[\x20\x09-\x0D])(?!\z)')"
 #: A line ends after a line feed, or after the space that follows a full stop, exclamation or question mark.
-LINE_END = r"(?<=\n)|(?<=[.!?]\x20)"
+LINE_END = " or ".join(f"endswith({{word}}, '{end}')" for end in (r"\n", ". ", "! ", "? "))
 WINDOW = 3
-#: Shorter runs ("Yes. No. Yes.") repeat by chance.
+#: Of so many consecutive words, the one with the smallest hash starts a run of ``RUN`` words.
+CHOICE, RUN = 12, 39
+#: Shorter passages ("Yes. No. Yes.") repeat by chance.
 LEAST_CHARS = 60
 
+#: Rows with the same id and text count as one document.
+DOCUMENT = ["doc_id", "version"]
 
-def repeated_windows(rows: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``doc_id, line`` for each window that occurred before; ``line`` is its first line, from 0."""
-    starts = f"filter(sequence(0, greatest(size(lines) - {WINDOW}, 0)), i -> size(lines) >= {WINDOW})"
-    text = f"array_join(slice(lines, i + 1, {WINDOW}), '')"
-    windows = (
-        rows.select("doc_id", F.expr(f"split(text, r'{LINE_END}')").alias("lines"))
-        .select("doc_id", F.explode(F.expr(
-            f"filter(transform({starts}, i -> struct(int(i) as line, xxhash64({text}) as hash, length({text}) as chars)), w -> w.chars >= {least_chars})"
-        )).alias("w"))
-        .select("doc_id", "w.line", "w.hash")
-    )
-    repeated = windows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    # Few windows repeat, so the rest needs no more than one pass over the repeated ones.
-    again = settled(windows.join(repeated, "hash", "left_semi"))
-    first = again.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    return again.join(first, "hash").filter("struct(doc_id, line) > first").select("doc_id", "line")
-
-
-def kept_ranges(covered: DataFrame) -> DataFrame:
-    """``doc_id, gaps``: the lines between merged windows as ``(start, length)``, the last one open."""
-    by_line = Window.partitionBy("doc_id").orderBy("line")
-    gaps = (
-        covered.distinct()
-        .withColumn("before", F.coalesce(F.lag("line").over(by_line) + WINDOW, F.lit(0)))
-        .withColumn("last", F.lead("line").over(by_line).isNull())
-        .groupBy("doc_id")
-        .agg(
-            F.array_sort(F.collect_list(F.expr("if(line > before, struct(before as start, line - before as length), null)"))).alias("gaps"),
-            F.max(F.expr(f"if(last, line + {WINDOW}, null)")).alias("tail"),
-        )
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``value`` computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _line_windows() -> str:
+    starts = f"filter(sequence(0, size(words) - 1), i -> i = 0 or {LINE_END.format(word='words[i - 1]')})"
+
+    def window(n: int) -> str:
+        return f"struct(s[j] as start, s[j + {n}] as end, xxhash64(slice(hashes, s[j] + 1, s[j + {n}] - s[j])) as hash)"
+
+    several = f"if(size(s) > {WINDOW}, transform(sequence(0, size(s) - {WINDOW + 1}), j -> {window(WINDOW)}), array())"
+    single = f"transform(filter(sequence(0, size(s) - 2), j -> s[j + 1] - s[j] >= {RUN}), j -> {window(1)})"
+    return _let("s", f"array_append({starts}, size(words))", f"concat({several}, {single})")
+
+
+def _word_runs() -> str:
+    # The place in the low bits tells where the smallest hash is; of equal words, the first one counts.
+    placed = "transform(hashes, (h, i) -> (h & -4294967296L) | i)"
+    chosen = f"transform(sequence(0, size(hashes) - {RUN + CHOICE - 1}), i -> int(array_min(slice(placed, i + 1, {CHOICE})) & 4294967295L))"
+    run = f"struct(i as start, i + {RUN} as end, xxhash64(slice(hashes, i + 1, {RUN})) as hash)"
+    return f"if(size(hashes) >= {RUN + CHOICE - 1}, {_let('placed', placed, f'transform(array_distinct({chosen}), i -> {run})')}, array())"
+
+
+def repeated_runs(rows: DataFrame) -> DataFrame:
+    """``doc_id, version, start, end`` for each run that occurred before, in words from 0; ``end`` is exclusive."""
+    hashes = r"transform(words, w -> xxhash64(trim(trailing ' \t\n\u000B\u000C\r' from w)))"
+    runs = _let("words", WORDS.format(text="text"), _let("hashes", hashes, f"concat({_line_windows()}, {_word_runs()})"))
+    runs = rows.select(*DOCUMENT, F.explode(F.expr(runs)).alias("r")).select(*DOCUMENT, "r.*")
+    repeated = runs.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    # Few runs repeat, so the rest needs no more than one pass over the repeated ones.
+    again = settled(runs.join(repeated, "hash", "left_semi"))
+    first = again.groupBy("hash").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
+    return again.join(first, "hash").filter("struct(doc_id, version, start) > first").select(*DOCUMENT, "start", "end")
+
+
+def passages(covered: DataFrame) -> DataFrame:
+    """``doc_id, version, passages``: merged runs as ``(start, end)``, in order."""
+    in_order = Window.partitionBy(*DOCUMENT).orderBy("start", "end")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        covered.withColumn("new", F.coalesce((F.col("start") > before).cast("int"), F.lit(1)))
+        .withColumn("passage", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*DOCUMENT, "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
-    return gaps.select("doc_id", F.expr("array_append(gaps, struct(tail as start, 1073741824 as length))").alias("gaps"))
+    return merged.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("passages"))
 
 
 def without_repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS
 ) -> DataFrame:
-    """``docs`` with repeated passages cut from the text; rows, other columns and order of lines stay.
+    """``docs`` with repeated passages of ``least_chars`` and more cut from the text; rows, other columns and order stay.
 
-    The first occurrence, by id and then by position, stays. Texts of fewer than three lines have no
-    window and stay whole. A text that occurred before in full becomes empty. Null texts stay null.
-    Rows without an id are compared as if their id were smaller than all others. Rows that share an
-    id count as one document: what is cut from one is cut from the others at the same lines.
+    The first occurrence, by id and then by position, stays. Texts of fewer than three lines and fewer
+    than ``RUN`` words have no run and stay whole. Null texts stay null. Rows without an id are compared as if their id were smaller
+    than all others. Rows that share an id and the text count as one document.
     """
-    rows = docs.select(F.coalesce(F.col(id_col), F.lit(-(2**63))).alias("doc_id"), F.col(text_col).alias("text"))
-    gaps = kept_ranges(repeated_windows(rows.filter("text is not null"), least_chars)).select(
-        F.col("doc_id").alias("__id"), F.col("gaps").alias("__gaps")
-    )
-    # The text is split once, outside the inner lambda.
-    cut = F.expr(f"""
-        if(__gaps is null or `{text_col}` is null, `{text_col}`,
-           transform(array(split(`{text_col}`, r'{LINE_END}')), lines ->
-               array_join(flatten(transform(__gaps, g -> slice(lines, g.start + 1, g.length))), ''))[0])""")
-    out = docs.join(gaps, F.coalesce(F.col(id_col), F.lit(-(2**63))) == F.col("__id"), "left")
-    return out.select(*[cut.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    doc_id, version = F.coalesce(F.col(id_col), F.lit(-(2**63))), F.hash(text_col)
+    rows = docs.select(doc_id.alias("doc_id"), version.alias("version"), F.col(text_col).alias("text"))
+    found = passages(repeated_runs(rows.filter("text is not null"))).toDF("__id", "__version", "__passages")
+    # Each passage that is cut leaves the words since the one before it.
+    part = "array_join(slice(words, {0} + 1, greatest({1} - {0}, 0)), '')"
+    long = f"filter(__passages, p -> length({part.format('p.start', 'p.end')}) >= {int(least_chars)})"
+    gaps = f"transform(sequence(0, size(long)), i -> {part.format('if(i = 0, 0, long[i - 1].end)', 'if(i = size(long), size(words), long[i].start)')})"
+    cut = f"if(__passages is null, `{text_col}`, {_let('words', WORDS.format(text=f'`{text_col}`'), _let('long', long, f"array_join({gaps}, '')"))})"
+    out = docs.join(found, (doc_id == F.col("__id")) & (version == F.col("__version")), "left")
+    return out.select(*[F.expr(cut).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,51 @@ def test_repeated_passages_are_cut_once(spark):
     assert got == {1: rows[0][1], 2: "Second. End of two.", 3: "", 4: None, 5: rows[4][1]}
 
 
+def test_no_passage_of_fifty_words_stays_twice(spark):
+    """Passages in one long sentence, across sentence ends, wrapped otherwise, and in the same text again."""
+    def plain(seed, n):
+        r = random.Random(seed)
+        return [r.choice(WORDS) + r.choice(WORDS) for _ in range(n)]
+
+    rows = [(0, " ".join(plain(0, 900)))]
+    for i in range(1, 60):
+        source = rows[i * 7 % i][1].split()
+        at = i * 13 % max(1, len(source) - 50)
+        passage = source[at : at + 50 + i % 9]
+        ends = [w + "." if i % 3 == 0 and k % 20 == 0 else w for k, w in enumerate(plain(i, 150))]
+        rows.append((i, " ".join(ends[: 40 + i]) + " " + ("\n" if i % 2 else " ").join(passage) + " " + " ".join(ends[40 + i :])))
+    rows.append((60, " ".join(plain(60, 70) * 2)))
+
+    def repeats(texts):
+        """Each text's places where 50 words begin that were there before."""
+        seen, out = set(), {}
+        for i, text in sorted(texts.items()):
+            w = text.split()
+            runs = [tuple(w[k : k + 50]) for k in range(len(w) - 49)]
+            out[i] = [k for k, run in enumerate(runs) if run in seen or run in runs[:k]]
+            seen.update(runs)
+        return out
+
+    got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    before = repeats(dict(rows))
+    assert sum(map(bool, before.values())) > 50 and not any(repeats(got).values())
+    assert all(got[i] == text for i, text in rows if not before[i])
+
+
+def test_long_sentence_is_cut_as_a_whole(spark):
+    sentence = prose(8, 70).replace(".", "") + ". "
+    rows = [(1, "One. " + sentence + "End."), (2, "Two. " + sentence + "Stop."), (3, sentence)]
+    got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "Two. Stop.", 3: ""}
+
+
+def test_short_lines_repeat_as_one_passage(spark):
+    items = "".join(f"item {i}\n" for i in range(12))
+    rows = [(1, "One\n" + items + "end"), (2, "Two\n" + items + "stop"), (2, "Another text with the same id"), (None, "x y z"), (None, "Three\n" + items)]
+    got = sorted(r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == sorted(["One\nend", "Two\nstop", "Another text with the same id", "x y z", "Three\n" + items])
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, texts):
     rows = mix(docs).collect()
     assert len(rows) == len(texts) and all(0 <= r.taken <= 3 * r.size for r in rows)
