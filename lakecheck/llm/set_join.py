@@ -236,8 +236,9 @@ def alike_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
     sized = settled(members_elsewhere(rows, _from_text, FIRST))
-    # An alike set lacks a fifth of the members at most, and so holds the rest of the first ones.
-    active = sized.filter(f"n > 0 and found >= greatest(1, -floor(-n * {FIRST} / 10) - floor(n / 5))")
+    # Of a set's first members, an alike one lacks a fifth of all at most. Its own first members may leave out
+    # some of the rest, if others that only it has come before them; a tenth of the set is always in both.
+    active = sized.filter("n > 0 and 10 * found >= n")
     equal = active.groupBy("n", "sum", "mix").agg(F.min("doc_id").alias("id"))
     same = settled(active.join(equal, ["n", "sum", "mix"]).select("doc_id", "id"))
     different = settled(

@@ -76,6 +76,17 @@ def test_alike_documents_are_the_components_of_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_small_sets_that_are_just_alike_enough_are_linked(spark):
+    """Pairs with a similarity of exactly 0.8, whose shingles no third document shares."""
+    rows = []
+    for i in range(150):
+        n = (4, 8, 24, 12, 40)[i % 5]
+        text = [f"w{i}x{k}" for k in range(n + n // 4 + 4)]
+        rows += [(2 * i, " ".join(text[: n + 4])), (2 * i + 1, " ".join(text))]
+    got = {r.doc_id: r.component_id for r in alike_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_repeated_passages_are_cut_once(spark):
     passage = "This passage is long enough to count. It has a second sentence, too. And it ends with a third one. "
     rows = [(1, "First. " + passage + "End of one.", None), (2, "Second. " + passage + "End of two.", None), (3, passage, "x"), (4, None, "x"), (5, "Short. " * 9, "x")]
