@@ -3,13 +3,17 @@
 The forms are assignments to names such as ``password``, access key ids and long hexadecimal strings.
 Beyond these, every long token goes through a battery of tests for random text in its encoding: are
 the characters equally frequent (chi-squared), do high and low ones alternate as often as they should
-(runs), and are neighbours unrelated (serial correlation)? Ordinary long words of the corpus show how
-often text passes by chance. Per length band, tokens are reported up to the score at which at most
-``FALSE_SHARE`` of the reported ones are expected to be chance passes.
+(runs), are neighbours unrelated (serial correlation), and are there no more small letters, capitals,
+digits, common letters or changes between vowels and other characters than chance gives? How each result
+is distributed for random text follows from encoding and length, so a single key is found in a corpus of
+any size. Tokens are dismissed as ordinary so that at most ``FALSE_SHARE`` of the dismissed ones are
+expected to be random (Benjamini-Hochberg); all others are reported.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +24,31 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 #: In this order where two begin at one place.
 KINDS = ["assign", "access", "hex", "random"]
-#: A token that the battery tests, and the lengths at which its bands start.
+#: A token that the battery tests.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-BANDS = [20, 24, 32, 48, 96]
 FALSE_SHARE = 0.01
 #: Characters of each encoding, in the order of their values; the first that holds a whole token is inferred.
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 ENCODINGS = [
-    "0123456789",
-    "0123456789abcdef",
-    "0123456789ABCDEF",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-",
+    _DIGITS,
+    _DIGITS + "abcdef",
+    _DIGITS + "ABCDEF",
+    _UPPER,
+    _LOWER,
+    _UPPER + "234567",
+    _DIGITS + _UPPER,
+    _DIGITS + _LOWER,
+    _UPPER + _LOWER,
+    _UPPER + _LOWER + _DIGITS,
+    _UPPER + _LOWER + _DIGITS + "+/",
+    _UPPER + _LOWER + _DIGITS + "-_",
+    _UPPER + _LOWER + _DIGITS + "+/_=-",
 ]
-#: Random text scores 3 on average, as three squared normal deviates do; beyond this, nothing passes.
-WORST_SCORE, STEPS = 25, 4
+#: Kinds of characters that ordinary text has more of; the last ones are about four fifths of its letters.
+FREQUENT = [_LOWER, _UPPER, _DIGITS, "eainorstlchEAINORSTLCH"]
+VOWELS = "aeiouAEIOU"
+#: Results are normal deviates, counted in steps up to the worst one. Two tests look at both sides, the others at one.
+TESTS, WORST, STEPS = 2 + (2 + len(FREQUENT)) / 2, 12, 20
 
 
 def _literal(pattern: str) -> str:
@@ -55,12 +70,32 @@ def _matches(kind: str, pattern: str, group: int = 0) -> str:
         a -> a.found), array())"""
 
 
+def _count(text: str, characters: str) -> str:
+    return f"(length({text}) - length(translate({text}, '{characters}', '')))"
+
+
 def _score(token: str) -> str:
-    """SQL for the sum of three squared test statistics, each about a standard normal deviate for random text."""
+    """SQL for the largest of the battery's results, each about a standard normal deviate for random text."""
+    more = []
+    for characters in FREQUENT:
+        share = f"({_count('t.alphabet', characters)} / double(length(t.alphabet)))"
+        n = "length(t.token)"
+        more.append(f"coalesce(({_count('t.token', characters)} - {n} * {share}) / nullif(sqrt({n} * {share} * (1 - {share})), 0D), 0D)")
+    # Changes between vowels and others: neighbouring pairs share a character, so their changes are related.
+    v = f"({_count('t.alphabet', VOWELS)} / double(length(t.alphabet)))"
+    both, pairs = f"({v} * (1 - {v}))", "(length(t.token) - 1)"
+    changes = f"(size(split(t.token, '(?<=[{VOWELS}])(?=[^{VOWELS}])|(?<=[^{VOWELS}])(?=[{VOWELS}])')) - 1)"
+    spread = f"sqrt({pairs} * 2 * {both} * (1 - 2 * {both}) + 2 * ({pairs} - 1) * {both} * (1 - 4 * {both}))"
+    changed = f"coalesce(({changes} - {pairs} * 2 * {both}) / nullif({spread}, 0D), 0D)"
+    # Ordinary words have both more changes and more common letters, so the two are judged together.
+    common, vowels = (f"({_count('t.alphabet', c)} / double(length(t.alphabet)))" for c in (FREQUENT[-1], "eaioEAIO"))
+    related = f"2 * {pairs} * ({vowels} * (1 - {v}) + ({common} - {vowels}) * {v} - {common} * 2 * {both})"
+    related = f"coalesce({related} / nullif({spread} * sqrt(length(t.token) * {common} * (1 - {common})), 0D), 0D)"
+    more.append(f"({more[-1]} + {changed}) / sqrt(2 + 2 * {related})")
     alphabet = "case " + " ".join(
         f"when translate({token}, '{a}', '') = '' then '{a}'" for a in ENCODINGS
     ) + " end"
-    return f"""transform(array(struct({alphabet} as alphabet, {token} as token)), t ->
+    return f"""transform(array(struct({alphabet} as alphabet, {token} as token)), t -> greatest({", ".join(more)},
         transform(array(struct(length(t.alphabet) as k, length(t.token) as n,
                 transform(sequence(1, length(t.token)), i -> instr(t.alphabet, substr(t.token, i, 1)) - 1) as v)), s ->
             transform(array(struct(s.k as k, s.n as n, s.v as v,
@@ -72,32 +107,23 @@ def _score(token: str) -> str:
                             a.changes + int(a.last >= 0 and (a.last * 2 >= s.k) <> (x * 2 >= s.k)) as changes,
                             a.high + int(x * 2 >= s.k) as high, a.sum + x as sum, a.sum2 + double(x) * x as sum2,
                             a.lagged + if(a.last >= 0, double(a.last) * x, 0D) as lagged)) as m)), r ->
-                pow(greatest(0D, (cbrt(greatest(0D, r.squares * r.k / double(r.n) - r.n) / (r.k - 1)) - 1 + 2D / (9 * (r.k - 1))) / sqrt(2D / (9 * (r.k - 1)))), 2)
-                + coalesce(pow((r.m.changes + 1 - 2D * r.m.high * (r.n - r.m.high) / r.n - 1), 2)
-                    / nullif(2D * r.m.high * (r.n - r.m.high) * (2D * r.m.high * (r.n - r.m.high) - r.n) / (double(r.n) * r.n * (r.n - 1)), 0D), {WORST_SCORE}D)
-                + coalesce(pow((r.lagged_ - pow(r.m.sum, 2) / r.n) / nullif(r.m.sum2 - pow(r.m.sum, 2) / r.n, 0D), 2) * r.n, {WORST_SCORE}D)
-            )[0])[0])[0]""".replace("r.lagged_", "r.m.lagged")
+                greatest((cbrt(greatest(0D, r.squares * r.k / double(r.n) - r.n) / (r.k - 1)) - 1 + 2D / (9 * (r.k - 1))) / sqrt(2D / (9 * (r.k - 1))),
+                    coalesce(abs(r.m.changes - 2D * r.m.high * (r.n - r.m.high) / r.n)
+                        / nullif(sqrt(greatest(0D, 2D * r.m.high * (r.n - r.m.high) * (2D * r.m.high * (r.n - r.m.high) - r.n) / (double(r.n) * r.n * (r.n - 1)))), 0D), {WORST}D),
+                    coalesce(abs(r.m.lagged - pow(r.m.sum, 2) / r.n) / nullif(r.m.sum2 - pow(r.m.sum, 2) / r.n, 0D) * sqrt(r.n), {WORST}D))
+            )[0])[0]))[0]"""
 
 
-def _limits(tokens: DataFrame) -> dict[int, int]:
-    """For each length band, the highest score step that is reported; bands without one are missing.
-
-    The table of counts has a row for each band and step, whatever the size of the corpus.
-    """
-    counts = tokens.groupBy("band", "step").agg(
-        F.count_if("word").alias("words"), F.count_if(~F.col("word")).alias("coded")
-    ).collect()
-    limits = {}
-    for band in range(len(BANDS)):
-        # Longer words look less random, so shorter ones may stand in for them.
-        words = sum(r.words for r in counts if r.band <= band)
-        coded = sum(r.coded for r in counts if r.band == band)
-        for step in range(WORST_SCORE * STEPS):
-            by_chance = (1 + sum(r.words for r in counts if r.band <= band and r.step <= step)) / (1 + words) * coded
-            found = sum(r.coded for r in counts if r.band == band and r.step <= step)
-            if found and by_chance <= FALSE_SHARE * found:
-                limits[band] = step
-    return limits
+def _limit(tokens: DataFrame) -> int:
+    """The lowest step of tokens that are dismissed; there is a row for each step, whatever the size of the corpus."""
+    counts = dict(tokens.groupBy("step").count().collect())
+    total, dismissed, limit = sum(counts.values()), 0, WORST * STEPS + 1
+    for step in sorted(counts, reverse=True):
+        dismissed += counts[step]
+        # The chance that any of the tests gives random text so high a result is at most the sum of theirs.
+        if TESTS * math.erfc(step / STEPS / math.sqrt(2)) * total <= FALSE_SHARE * dismissed:
+            limit = step
+    return limit
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -108,7 +134,6 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     is given only where no other kind overlaps. Null and empty texts have no secrets. Rows that repeat
     an id are searched one by one.
     """
-    bands = "case " + " ".join(f"when length(t.part) >= {n} then {i}" for i, n in reversed(list(enumerate(BANDS)))) + " end"
     found = (
         docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
         .select(
@@ -120,15 +145,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         )
         .select("doc_id", F.concat("assign", "access", "hex").alias("base"), "tokens")
         .withColumn("tokens", F.expr("filter(tokens, t -> not exists(base, b -> b.start < t.end and t.start < b.end))"))
-        .withColumn("tokens", F.expr(f"""transform(tokens, t -> struct(t as span, {bands} as band, t.part rlike '^[A-Za-z-]+$' as word,
-            int(least({_score('t.part')}, {WORST_SCORE}D) * {STEPS}) as step))"""))
+        .withColumn("tokens", F.expr(f"""transform(tokens, t -> struct(t as span,
+            int(greatest(0D, least({_score('t.part')}, {WORST}D)) * {STEPS}) as step))"""))
     )
     found = settled(found)
-    limits = _limits(found.select(F.explode("tokens").alias("t")).select("t.band", "t.step", "t.word"))
-    passed = " or ".join(f"(t.band = {b} and t.step <= {s})" for b, s in limits.items()) or "false"
+    limit = _limit(found.select(F.explode("tokens").alias("t")).select("t.step"))
     return found.select(
         "doc_id",
-        F.expr(f"array_sort(concat(base, transform(filter(tokens, t -> not t.word and ({passed})), t -> t.span)))").alias("secrets"),
+        F.expr(f"array_sort(concat(base, transform(filter(tokens, t -> t.step < {limit}), t -> t.span)))").alias("secrets"),
     )
 
 

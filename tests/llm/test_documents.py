@@ -212,7 +212,16 @@ def test_secrets_by_form_and_by_randomness(spark):
     rows = spark.createDataFrame([(0, text), (1, f"see {key}."), (12, None), *long_words], "doc_id long, text string")
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in find_secrets(rows).collect()}
     assert got[0] == [("assign", 2, 27), ("access", 41, 61), ("hex", 62, 102)]
-    assert got[1] in ([("random", 4, 44)], []) and not any(got[i] for i in range(2, 13))
+    assert got[1] == [("random", 4, 44)] and not any(got[i] for i in range(2, 13))
+
+
+def test_random_letters_are_found_without_other_words_to_compare_with(spark):
+    # Keys made up for the test, of letters only.
+    r = random.Random(4)
+    keys = ["".join(r.choice(letters) for _ in range(48)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")]
+    rows = [(i, f"see {key}.") for i, key in enumerate(keys)] + [(2, "a not-altogether-unexpected-outcome, internationalisation_of_things")]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: [("random", 4, 52)], 1: [("random", 4, 52)], 2: []}
 
 
 def test_personal_data_and_redaction(spark):
