@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecheck.plans import (
-    activity, bronze, contracts, csv_restore, custom_checks, defects, gold, history, history_reports, order_values,
-    profiles, runs, silver, validation,
+    activity, bronze, contracts, csv_restore, custom_checks, defects, draft_contracts, gold, history, history_reports,
+    order_loads, order_values, profiles, repair_log, runs, sales, silver, star, validation,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -60,6 +60,11 @@ JOBS: dict[str, Job] = {
     "gold_removals": gold.gold_removals,
     "gold_event_order_orphans": gold.gold_event_order_orphans,
     "gold_fact_orders": gold.gold_fact_orders,
+    "refresh_gold_orders": order_loads.refresh_gold_orders,
+    "build_star_schema": star.build_star_schema,
+    "sales_report": sales.sales_report,
+    "gold_repair_log": repair_log.gold_repair_log,
+    "infer_contracts": draft_contracts.infer_contracts,
     "retention_purge": profiles.retention_purge,
     "freshness_sla_check": profiles.freshness_sla_check,
     "late_arrival_report": profiles.late_arrival_report,

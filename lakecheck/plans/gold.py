@@ -53,13 +53,16 @@ def dedup_orders(orders: DataFrame) -> DataFrame:
     return keep_first(orders, ["order_id"], ["received_at"])
 
 
-def repair_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Dedup, fill channel, coerce status, floor quantity, drop orders of unknown customers."""
-    out = dedup_orders(orders)
-    out = out.withColumn("channel", F.coalesce(F.col("channel"), F.lit("unknown")))
+def repair_order_values(orders: DataFrame) -> DataFrame:
+    """Fill channel, coerce status, floor quantity; every row is kept."""
+    out = orders.withColumn("channel", F.coalesce(F.col("channel"), F.lit("unknown")))
     out = coerce_domain(out, "order_status", ORDER_STATUSES, "pending")
-    out = clip_lower(out, "quantity", 1)
-    return drop_orphans(out, customers, "customer_id")
+    return clip_lower(out, "quantity", 1)
+
+
+def repair_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Dedup, repair values, drop orders of unknown customers."""
+    return drop_orphans(repair_order_values(dedup_orders(orders)), customers, "customer_id")
 
 
 def repair_payments(payments: DataFrame, gold_orders: DataFrame) -> DataFrame:
@@ -252,18 +255,24 @@ FACT_COLUMNS = ("order_id", "order_date", "customer_id", "product_id", "channel"
                 "order_status", "customer_segment", "customer_state", "department", "category")
 
 
+def customer_dimension(customers: DataFrame) -> DataFrame:
+    """One row per customer id with every column; null where the id's rows disagree."""
+    return consistent_attributes(customers, "customer_id", [c for c in customers.columns if c != "customer_id"]).select(
+        *customers.columns)
+
+
 def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(fact, dim_customer, dim_product): gold orders with looked-up attributes.
 
-    dim_customer holds, per customer id, the segment and state all its rows share
+    The dimensions have all attributes, one row per id. Each is the value that all rows of the id share
     (null when they disagree), so the lookup can never add rows.
     """
-    dim_customer = consistent_attributes(customers, "customer_id", ["customer_segment", "state"],
-                                         ["customer_segment", "customer_state"])
-    dim_product = consistent_attributes(products, "product_id", ["department", "category"])
+    dim_customer = customer_dimension(customers)
+    dim_product = consistent_attributes(products, "product_id", [c for c in products.columns if c != "product_id"])
     fact = orders.select("order_id", F.to_date("order_date").alias("order_date"), "customer_id", "product_id",
                          "channel", "quantity", "order_amount", "order_status")
-    fact = lookup_dimension(fact, dim_customer, "customer_id", ["customer_segment", "customer_state"])
+    fact = lookup_dimension(fact, dim_customer.withColumnRenamed("state", "customer_state"), "customer_id",
+                            ["customer_segment", "customer_state"])
     fact = lookup_dimension(fact, dim_product, "product_id", ["department", "category"])
     return fact.select(*FACT_COLUMNS), dim_customer, dim_product
 

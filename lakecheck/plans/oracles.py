@@ -7,7 +7,9 @@ DuckDB and compares with the Spark job.
 
 from __future__ import annotations
 
-from lakecheck.plans import bronze, defects, gold, history, profiles, runs, silver, validation
+from lakecheck.plans import (
+    bronze, defects, draft_contracts, gold, history, order_loads, profiles, repair_log, runs, sales, silver, star, validation,
+)
 
 
 def oracle_queries() -> dict[str, str]:
@@ -62,4 +64,9 @@ def oracle_queries() -> dict[str, str]:
         "gold_removals": gold.GOLD_REMOVALS_SQL,
         "gold_event_order_orphans": gold.GOLD_EVENT_ORDER_ORPHANS_SQL,
         "gold_fact_orders": gold.GOLD_FACT_ORDERS_SQL,
+        "refresh_gold_orders": order_loads.REFRESH_GOLD_ORDERS_SQL,
+        "build_star_schema": star.BUILD_STAR_SCHEMA_SQL,
+        "sales_report": sales.SALES_REPORT_SQL,
+        "gold_repair_log": repair_log.GOLD_REPAIR_LOG_SQL,
+        "infer_contracts": draft_contracts.INFER_CONTRACTS_SQL,
     }
