@@ -1,17 +1,7 @@
-"""Exact percentiles that scale past one task's memory.
+"""Exact percentiles without sorting all values.
 
-Spark's exact ``percentile``/``median`` aggregate keeps every distinct value of a
-group in one buffer and merges it in a single task. Here the work is spread out:
-
-1. count rows per (group, value): a histogram, combined map-side, so repeated values
-   and hot groups shrink before the shuffle;
-2. range-partition the histogram by (group, value), so partition ``i`` holds only
-   values below those of partition ``i + 1``;
-3. within each (partition, group) take running counts; per (partition, group) totals
-   are a table of partitions x groups rows, whose prefix sums give each partition's
-   starting rank;
-4. join the few target ranks (two per percentile) to the histogram rows whose rank
-   interval holds them, and interpolate.
+A sketch of each group gives, for each percentile, two values that it must lie between. A second scan counts the
+values below them, and only the few in between are shuffled and ranked. Small groups are ranked whole.
 
 A percentile ``p`` is the value at position ``p x (n - 1)`` of the ``n`` ascending
 non-missing values, interpolated linearly between neighbours.
@@ -24,66 +14,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: The sketch is off by one part in so many of a group's values at most; six such parts are ranked for a percentile.
+ACCURACY = 10_000
+
 
-def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-                      partitions: int | None = None) -> DataFrame:
+def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (), accuracy: int = ACCURACY) -> DataFrame:
     """Exact interpolated percentiles of ``value`` per group.
 
     Returns one row per (group..., prob) that has at least one non-missing value, with
-    columns ``groups..., prob, n, percentile``. Null and NaN values are ignored.
+    columns ``groups..., prob, n, percentile``. Null and NaN values are ignored. ``df`` is read twice.
     """
-    spark = df.sparkSession
     g = list(groups)
-    v = F.col(value).cast("double")
-    base = df.select(*[F.col(c) for c in g], v.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    hist = base.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = hist.repartitionByRange(nparts, *[F.col(c) for c in g], F.col("_v")).withColumn(
-        "_pid", F.spark_partition_id())
-    part = Window.partitionBy("_pid", *g)
-    ranged = ranged.withColumn("_cum", F.sum("_c").over(part.orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow))).withColumn("_ptot", F.sum("_c").over(part))
-    # Partitions x groups rows: the starting rank of each partition within its group.
-    totals = ranged.select("_pid", *g, "_ptot").distinct()
-    before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_ptot").over(before), F.lit(0))).withColumn(
-        "_n", F.sum("_ptot").over(Window.partitionBy(*g)))
-    ranked = ranged.join(offsets.select("_pid", *g, "_off", "_n"), ["_pid", *g]).select(
-        *g, "_v", "_n", (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_first"),
-        (F.col("_off") + F.col("_cum") - 1).alias("_last"))
-    # Target ranks: floor and ceiling of p x (n - 1) for every group and percentile.
-    sizes = offsets.select(*g, "_n").distinct()
-    prob_rows = F.inline(F.array(*[F.struct(F.lit(float(p)).alias("prob"), F.lit(i).alias("_pi"))
-                                   for i, p in enumerate(probs)]))
-    targets = sizes.select(*g, "_n", prob_rows).withColumn("_pos", F.col("prob") * (F.col("_n") - 1))
-    targets = targets.select(*g, "prob", "_pi", "_n", "_pos", F.inline(F.array(
-        F.struct(F.lit("lo").alias("_side"), F.floor("_pos").cast("bigint").alias("_k")),
-        F.struct(F.lit("hi").alias("_side"), F.ceil("_pos").cast("bigint").alias("_k")))))
-    # Two target rows per percentile and group. Without groups that is a fixed, tiny
-    # table and is broadcast; with groups its size follows the group count, so the
-    # choice is left to adaptive execution's measured sizes.
-    targets = targets.withColumnsRenamed({c: f"_t_{c}" for c in g}).withColumnRenamed("_n", "_tn")
-    hits = ranked.join(targets if g else F.broadcast(targets),
-                       (F.col("_k") >= F.col("_first")) & (F.col("_k") <= F.col("_last")) & _group_match(g),
-                       "inner")
-    picked = hits.groupBy(*[F.col(f"_t_{c}").alias(c) for c in g], "prob", "_pi").agg(
-        F.first("_tn").alias("n"),
-        F.first("_pos").alias("_pos"),
-        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_hi"),
-    )
-    frac = F.col("_pos") - F.floor("_pos")
+    base = df.select(*g, F.col(value).cast("double").alias("_v")).filter("_v IS NOT NULL AND NOT isnan(_v)")
+    edges = [min(1.0, max(0.0, p + side * 3 / accuracy)) for p in probs for side in (-1, 1)]
+    sketch = base.groupBy(*g).agg(F.count("*").alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_e"))
+    brackets = [
+        f"named_struct('i', {i}, 'lo', if(_n > {accuracy}, _e[{2 * i}], double('-infinity')), 'hi', if(_n > {accuracy}, _e[{2 * i + 1}], double('infinity')))"
+        for i in range(len(probs))
+    ]
+    sketch = sketch.select(*[F.col(c).alias(f"_g_{c}") for c in g], "_n", F.expr(f"array({', '.join(brackets)})").alias("_b"))
+    same = F.lit(True)
+    for c in g:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    # Without groups the sketch is one row; otherwise adaptive execution chooses the join by its size.
+    rows = base.join(sketch if g else F.broadcast(sketch), same)
+    # Values below the bracket become one null, so each task sends a single count for them.
+    placed = rows.select(*g, "_n", "_v", F.explode(F.expr("filter(_b, b -> _v <= b.hi)")).alias("_b")).select(
+        *g, "_n", "_b.i", F.expr("if(_v >= _b.lo, _v, null)").alias("_v"))
+    counts = placed.groupBy(*g, "_n", "i", "_v").agg(F.count("*").alias("_c"))
+    ranked = counts.withColumn("_end", F.sum("_c").over(Window.partitionBy(*g, "i").orderBy(F.col("_v").asc_nulls_first())))
+    position = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1)
+    ranked = ranked.withColumn("prob", position).withColumn("_pos", F.col("prob") * (F.col("_n") - 1))
+    found = ranked.groupBy(*g, "prob", "_n", "_pos").agg(
+        F.min(F.expr("if(_end > floor(_pos), _v, null)")).alias("_lo"), F.min(F.expr("if(_end > ceil(_pos), _v, null)")).alias("_hi"))
     # Halfway between two values (an even-count median) is their mean.
-    value = F.when(frac == 0.5, (F.col("_lo") + F.col("_hi")) / 2).otherwise(
-        F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac)
-    return picked.select(*g, "prob", F.col("n").cast("bigint").alias("n"), value.alias("percentile"))
-
-
-def _group_match(groups: Sequence[str]):
-    cond = F.lit(True)
-    for c in groups:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_t_{c}"))
-    return cond
+    part = F.col("_pos") - F.floor("_pos")
+    between = F.when(part == 0, F.col("_lo")).when(part == 0.5, (F.col("_lo") + F.col("_hi")) / 2).otherwise(
+        F.col("_lo") + (F.col("_hi") - F.col("_lo")) * part)
+    return found.select(*g, "prob", F.col("_n").alias("n"), between.alias("percentile"))
 
 
 def exact_percentile_row(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:

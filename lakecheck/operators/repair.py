@@ -59,16 +59,17 @@ def normalize_temporal(df: DataFrame) -> DataFrame:
 
 
 def net_amount(quantity: str, unit_price: str, discount: str, shipping: str) -> Column:
-    """quantity x price x (1 - discount) + shipping in exact decimals, rounded half-even to cents.
+    """quantity x price x (1 - discount) + shipping, calculated exactly and rounded half-even to cents.
 
-    Price and shipping count in cents, the discount in millionths. Null when a part is missing or infinite,
-    or has more than ten digits before the point.
+    Price and shipping count in cents, the discount in millionths, so all factors are whole numbers. Null when a
+    part is missing or infinite, or when the product has more than 38 digits.
     """
-    def exact(column: str, scale: int, digits: int) -> str:
-        return f"try_cast(bround(`{column}`, {scale}) AS DECIMAL({digits + scale}, {scale}))"
+    def whole(column: str, places: int) -> str:
+        return f"try_cast(try_cast(bround(`{column}`, {places}) AS DECIMAL(38, {places})) * {10**places} AS DECIMAL(38, 0))"
 
-    return F.expr(f"CAST(bround({exact(quantity, 0, 10)} * {exact(unit_price, 2, 10)} * (1 - {exact(discount, 6, 2)}) "
-                  f"+ {exact(shipping, 2, 10)}, 2) AS DOUBLE)")
+    price = f"try_multiply({whole(quantity, 0)}, {whole(unit_price, 2)})"
+    parts = f"try_add(try_multiply({price}, 1000000 - {whole(discount, 6)}), try_multiply({whole(shipping, 2)}, 1000000BD))"
+    return F.expr(f"CAST(try_divide(bround({parts}, -6), 1000000) AS DOUBLE) / 100")
 
 
 def derive_conditional(df: DataFrame, column: str, cases: Sequence[tuple[str, object]], default=None,

@@ -6,16 +6,16 @@ import pytest
 from lakecheck.operators.quantiles import exact_percentiles
 
 
-@pytest.mark.parametrize("parts", [1, 3, 8])
-def test_exact_percentiles_match_numpy(spark, parts):
+@pytest.mark.parametrize("accuracy", [50, 100, 300, 10_000])
+def test_exact_percentiles_match_numpy(spark, accuracy):
     rng = np.random.default_rng(7)
     # Made-up values: repeats, a hot value, and missing values.
     a = np.concatenate([rng.normal(100, 30, 500).round(2), np.full(300, 42.0), rng.integers(0, 5, 200)])
     b = rng.exponential(10, 77)
     rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("a", None), ("b", float("nan"))]
-    df = spark.createDataFrame(rows, "g string, v double")
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     probs = [0.0, 0.25, 0.5, 0.95, 0.99, 1.0]
-    got = {(r.g, r.prob): r.percentile for r in exact_percentiles(df, "v", probs, ["g"], partitions=parts).collect()}
+    got = {(r.g, r.prob): r.percentile for r in exact_percentiles(df, "v", probs, ["g"], accuracy=accuracy).collect()}
     for g, values in (("a", a), ("b", b)):
         for p in probs:
             assert got[(g, p)] == pytest.approx(float(np.percentile(values, p * 100)), rel=1e-12, abs=1e-9)

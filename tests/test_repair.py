@@ -83,6 +83,22 @@ def test_derive_conditional_first_case_wins(spark):
     assert amounts.select(net_amount("q", "p", "d", "s").alias("a")).collect()[0].a == 23.0
 
 
+def test_net_amounts_are_exact_for_large_inputs(spark):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from lakecheck.operators.repair import net_amount
+
+    rows = [(3, 2e10, 0.15, 4.99), (1, 10.0, 150.0, 0.0), (79, 1e13, -3.123456, 1e9), (-1, 0.125, 0.0, 0.0), (1, 0.135, 0.5, 0.005), (2**62, 1e5, 0.999999, 0.0)]
+    odd = [(None, 1.0, 0.0, 0.0), (1, float("nan"), 0.0, 0.0), (1, 1.0, float("inf"), 0.0), (1, 1e300, 0.0, 0.0)]
+
+    def places(x, n):
+        return Decimal(repr(x)).quantize(Decimal(1).scaleb(-n), ROUND_HALF_EVEN)
+
+    want = [float((q * places(p, 2) * (1 - places(d, 6)) + places(s, 2)).quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for q, p, d, s in rows]
+    df = spark.createDataFrame(rows + odd, "q bigint, p double, d double, s double").coalesce(1)
+    assert [r.a for r in df.select(net_amount("q", "p", "d", "s").alias("a")).collect()] == want + [None] * 4
+
+
 def test_history_view_answers_sql(spark, sf001):
     import tempfile
 
