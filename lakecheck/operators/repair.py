@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakecheck.functions.columns import in_set, missing
 from lakecheck.operators.quantiles import exact_median
@@ -52,10 +53,24 @@ def cap_timestamp(df: DataFrame, column: str, cutoff: str) -> DataFrame:
     return df.withColumn(column, F.when(c <= end, c).otherwise(end))
 
 
+def time_columns(df: DataFrame) -> list[str]:
+    """The columns that hold times by their name: it contains ``date`` or ``timestamp``."""
+    return [c for c in df.columns if "date" in c.lower() or "timestamp" in c.lower()]
+
+
+def read_time(column: str) -> Column:
+    """A time as timestamp_ntz, to the microsecond; null when a text is no existing date or time.
+
+    Texts begin with yyyy-mm-dd or dd/mm/yyyy.
+    """
+    text = f"regexp_replace(CAST(`{column}` AS STRING), '^\\\\s*([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}})', '$3-$2-$1')"
+    return F.expr(f"try_cast({text} AS TIMESTAMP_NTZ)")
+
+
 def normalize_temporal(df: DataFrame) -> DataFrame:
-    """Casts every column whose name contains ``date`` or ``timestamp`` to timestamp_ntz."""
-    targets = {c: F.col(c).cast("timestamp_ntz") for c in df.columns if "date" in c or "timestamp" in c}
-    return df.withColumns(targets) if targets else df
+    """Turns every time column into timestamp_ntz; values that can't be read become null."""
+    texts = [c for c in time_columns(df) if df.schema[c].dataType != T.TimestampNTZType()]
+    return df.withColumns({c: read_time(c) for c in texts}) if texts else df
 
 
 def net_amount(quantity: str, unit_price: str, discount: str, shipping: str) -> Column:

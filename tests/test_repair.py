@@ -99,6 +99,20 @@ def test_net_amounts_are_exact_for_large_inputs(spark):
     assert [r.a for r in df.select(net_amount("q", "p", "d", "s").alias("a")).collect()] == want + [None] * 4
 
 
+def test_times_are_read_from_text_to_the_microsecond(spark):
+    from datetime import datetime
+
+    from lakecheck.operators.repair import normalize_temporal
+
+    rows = [(1, "2025-02-28 10:11:12.000013", "x"), (2, "28/02/2025 10:11:12.000013", "2025-01-01"), (3, "2025-02-30", None), (4, "31/02/2025", ""),
+            (5, "unknown", None), (6, None, None), (7, "2025-03-30", None), (8, "2025-03-30 02:30:00", None)]
+    df = spark.createDataFrame(rows, "id int, order_Date string, note string").withColumn("timestamp", F.lit("2025-01-01").cast("timestamp_ntz"))
+    out = normalize_temporal(df)
+    moment = datetime(2025, 2, 28, 10, 11, 12, 13)
+    assert [r.order_Date for r in out.orderBy("id").collect()] == [moment, moment, None, None, None, None, datetime(2025, 3, 30), datetime(2025, 3, 30, 2, 30)]
+    assert out.schema["order_Date"].dataType.simpleString() == "timestamp_ntz" and out.schema["note"].dataType.simpleString() == "string"
+
+
 def test_history_view_answers_sql(spark, sf001):
     import tempfile
 
