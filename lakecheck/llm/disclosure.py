@@ -63,7 +63,7 @@ def luhn(digits: str) -> bool:
 def personal_data(text: str) -> list[Span]:
     """``(start, end, kind)`` by kind, in the order of ``KINDS``, and then by start."""
     found = list(emails(text))
-    found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(g.lstrip("0")) <= 3 and int(g) <= 255 for g in m.groups())]
+    found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(g) <= 3 and int(g or 0) <= 255 for g in (part.lstrip("0") for part in m.groups()))]
     for m in _CARD.finditer(text):
         digits = _NO_DIGITS.sub("", m[0]) if m.end() - m.start() >= 16 else ""
         if 16 <= len(digits) <= 19 and luhn(digits):

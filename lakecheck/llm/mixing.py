@@ -4,7 +4,8 @@ Each source's documents are shuffled by hash and laid end to end; the line is cu
 equal token counts. The mix is a long row of slots. The multiples of the golden ratio, taken modulo
 one, spread evenly over the unit interval; slot ``k`` goes to the source whose share of the interval
 holds the ``k``-th one. A source's slots, in order, take its blocks in order, and start over when all
-are used. So any stretch of the mix has nearly the target weights.
+are used. So any stretch of the mix has nearly the target weights. Sources of less than ``FEW`` blocks have
+smaller blocks, and their slots are spread over the whole mix by such multiples of their own.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ GOLDEN = 0.6180339887498949
 PASSES = 3
 #: A block has the 131,072nd part of all tokens, and 1,048,576 tokens at most.
 BLOCKS, BLOCK_TOKENS = 2**17, 2**20
+FEW = 64
 #: Parts of the unit interval that let slots find their source with an equality join.
 CELLS = 4096
 #: Rows that one task sums up at a time.
@@ -74,7 +76,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     Returns ``doc_id, source, size, source_size, target, taken, first_slot``, one row per row of
     ``docs``. ``size`` is the number of words; ``taken`` counts them as often as the mix repeats them.
-    Block borders may cut a document, so sources meet their targets to a few blocks. ``first_slot`` is
+    Block borders may cut a document, so sources meet their targets to a few blocks, and small ones to a 64th. ``first_slot`` is
     the document's first place in the mix, null when it isn't taken. A null or empty text has size 0 and
     isn't taken; null sources are one source; rows that repeat an id are mixed one by one. Reruns give
     the same mix, whatever the partitioning.
@@ -87,18 +89,20 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     sources = settled(source_targets(sized))
     rows, total = sources.agg(F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("source_size"), F.lit(0))).first()
     block = max(1, min(BLOCK_TOKENS, math.ceil(total / BLOCKS)))
-    uses = block_slots(docs.sparkSession, sources, total, block)
+    sources = sources.withColumn("unit", F.expr(f"if(target >= {FEW * block}, {block}L, greatest(1L, ceil(target / {FEW})))"))
+    uses = block_slots(docs.sparkSession, sources.filter(F.col("target") >= FEW * block), block).unionByName(
+        few_slots(sources.filter(F.col("target") < FEW * block), math.ceil(total / block)))
 
     bits = max(1, math.ceil(math.log2(max(1, rows / PART_ROWS))))
     placed = running_start(
-        sized.alias("d").join(sources.alias("s"), F.expr("d.source <=> s.source")).select("d.*", "source_no", "source_size", "target"),
+        sized.alias("d").join(sources.alias("s"), F.expr("d.source <=> s.source")).select("d.*", "source_no", "source_size", "target", "unit"),
         F.shiftright("shuffle", 64 - bits), ["shuffle", "doc_id"], "size",
     )
     row = ["doc_id", "source", "shuffle", "start", "size", "source_size", "target"]
     pieces = (
         placed.filter("size > 0")
-        .withColumn("block", F.expr(f"explode(sequence(start div {block}, (start + size - 1) div {block}))"))
-        .withColumn("words", F.expr(f"least(start + size, (block + 1) * {block}) - greatest(start, block * {block})"))
+        .withColumn("block", F.expr("explode(sequence(start div unit, (start + size - 1) div unit))"))
+        .withColumn("words", F.expr("least(start + size, (block + 1) * unit) - greatest(start, block * unit)"))
     )
     taken = (
         pieces.join(uses, ["source_no", "block"], "left")
@@ -109,16 +113,28 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     return taken.unionByName(nothing).drop("shuffle", "start")
 
 
-def block_slots(spark: SparkSession, sources: DataFrame, total: int, block: int) -> DataFrame:
-    """``source_no, block, slots``: the places of each block in a schedule for ``total`` tokens."""
+def few_slots(sources: DataFrame, slots: int) -> DataFrame:
+    """``source_no, block, slots`` for small sources, in a mix of so many slots."""
+    uses = sources.filter("source_size > 0").select(
+        "source_no", F.expr("ceil(source_size / unit)").alias("blocks"), F.expr("explode(sequence(0L, greatest(1L, bigint(round(target / unit))) - 1))").alias("k"))
+    at = F.expr(f"(k + 1) * {GOLDEN}D + source_no * {GOLDEN ** 2}D")
+    return (
+        uses.filter(f"k < {PASSES} * blocks").withColumn("slot", ((at - F.floor(at)) * slots).cast("long"))
+        .groupBy("source_no", F.expr("k % blocks").alias("block"))
+        .agg(F.array_sort(F.collect_list("slot")).alias("slots"))
+    )
+
+
+def block_slots(spark: SparkSession, sources: DataFrame, block: int) -> DataFrame:
+    """``source_no, block, slots``: the places of each block in a schedule for the sources' targets."""
+    total = sources.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
     up_to = Window.orderBy("source_no")
     shares = (
-        sources.withColumn("hi", F.sum("target").over(up_to) / total)
-        .withColumn("lo", F.col("hi") - F.col("target") / total)
-        .filter("target > 0")
+        sources.withColumn("hi", F.sum("target").over(up_to) / (total or 1))
+        .withColumn("lo", F.col("hi") - F.col("target") / (total or 1))
         .withColumn("hi", F.expr("if(hi > 1 - 1e-9, 2, hi)"))  # the last share ends the interval, whatever the rounding
         .withColumn("cell", F.expr(f"explode(sequence(int(lo * {CELLS}), least(int(hi * {CELLS}), {CELLS - 1})))"))
-    ) if total else sources.select("source_no", "source_size", F.lit(0).alias("cell"), F.lit(0.0).alias("lo"), F.lit(0.0).alias("hi"))
+    )
     points = spark.range(math.ceil(total / block)).select(
         F.col("id").alias("slot"), F.expr(f"id * {GOLDEN}D - floor(id * {GOLDEN}D)").alias("at")
     ).withColumn("cell", F.expr(f"int(at * {CELLS})"))
