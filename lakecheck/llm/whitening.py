@@ -114,13 +114,12 @@ def added(levels: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.
         if np.ndim(total):
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(list(total), pa.list_(pa.float64()))], ["i", "row"])
 
-    rows = levels.select("x").mapInArrow(partial, "i int, row array<double>").select("i", F.posexplode("row").alias("j", "v"))
-    cells = rows.groupBy("i", "j").agg(F.sum("v").alias("v")).toPandas()
-    if cells.empty:
-        return None
-    total = np.zeros((cells["i"].max() + 1, cells["j"].max() + 1))
-    total[cells["i"], cells["j"]] = cells["v"]
-    return total
+    def add_up(parts: pa.Table) -> pa.Table:
+        return pa.table({"i": parts["i"][:1], "row": pa.array([matrix(parts["row"]).sum(0)], pa.list_(pa.float64()))})
+
+    schema = "i int, row array<double>"
+    rows = levels.select("x").mapInArrow(partial, schema).groupBy("i").applyInArrow(add_up, schema).toArrow().sort_by("i")
+    return matrix(rows["row"]) if len(rows) else None
 
 
 def whiten(levels: DataFrame, fitted: Whitening, id_col: str) -> DataFrame:
