@@ -132,7 +132,7 @@ def fit(found: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> Tagger:
 
 
 def fit_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Tagger:
-    """Fits a tagger to documents with label 0 or 1.
+    """Fits a tagger to documents with label 0 or 1. One task does that; Spark's driver gets the weights only.
 
     Of the labelled ids, a hash picks ``SAMPLE`` at most; texts over ``SAMPLE_CHARS`` characters are left out.
     """
@@ -145,7 +145,7 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
         .filter(f"length(text) <= {SAMPLE_CHARS}")
         .join(F.broadcast(picked), "doc_id")  # SAMPLE rows at most
-        .select("text", "label")
+        .select(F.xxhash64("doc_id", "text").alias("at"), "text", "label")
     )
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,14 +153,22 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
             w = words(batch["text"])
             found = features(w)
             cut = [found[:, i:j].tobytes() for i, j in zip(w.bounds[:-1], w.bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(cut, pa.binary())], ["label", "found"])
-
-    got = sample.mapInArrow(hashed, "label int, found binary").toArrow()
-    cut = [np.frombuffer(x, np.int32).reshape(2, -1) for x in got["found"].to_pylist()]
-    if not cut:
+            yield pa.RecordBatch.from_arrays([batch["at"], batch["label"], pa.array(cut, pa.binary())], ["at", "label", "found"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"at": pa.int64(), "label": pa.int32(), "found": pa.binary()})
+        got = pa.Table.from_batches(batches, schema).sort_by("at")  # the same weights, however the rows arrive
+        cut = [np.frombuffer(x.as_buffer(), np.int32).reshape(2, -1) for x in got["found"]]
+        bounds = np.r_[0, np.cumsum([x.shape[1] for x in cut], dtype=np.int64)]
+        model = fit(np.concatenate([np.zeros((2, 0), np.int32), *cut], 1), bounds, got["label"].to_numpy().astype(float))
+        yield pa.RecordBatch.from_pydict({
+            "weights": [model.weights.tobytes()], "start": [model.start], "moves": [model.moves.ravel().tolist()], "curve": [model.curve.tolist()]})
+
+    model = sample.mapInArrow(hashed, "at long, label int, found binary").repartition(1).mapInArrow(
+        learn, "weights binary, start double, moves array<double>, curve array<double>").first()
+    if model is None:  # nothing to learn from
         return fit(np.zeros((2, 0), np.int32), np.zeros(1, np.int64), np.zeros(0))
-    bounds = np.r_[0, np.cumsum([x.shape[1] for x in cut])]
-    return fit(np.concatenate(cut, 1), bounds, got["label"].to_numpy().astype(float))
+    return Tagger(np.frombuffer(model.weights), model.start, np.reshape(model.moves, (2, 2)), np.array(model.curve))
 
 
 def tag_toxicity(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
