@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,20 @@ LENGTH = 2048
 END = 1
 DIMENSIONS, BITS = 4, 8
 #: Bytes of text tokenized at a time, and words whose ids a Python process remembers.
-PART, REMEMBERED = 2 << 20, 1 << 18
+PART, REMEMBERED = 2 << 20, 1 << 20
 
-_known: dict[str, dict[int, np.ndarray]] = {}
+
+@dataclass
+class Known:
+    """Ids of words: those of the word with hash ``keys[i]`` are ``size[i]`` ids of ``pool`` from ``begin[i]``."""
+
+    keys: np.ndarray = field(default_factory=lambda: np.zeros(0, U64))
+    begin: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    size: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    pool: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))
+
+
+_known: dict[str, Known] = {}
 
 
 def curve_keys(w: Words) -> np.ndarray:
@@ -66,30 +79,48 @@ def hilbert(axes: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def token_ids(texts: pa.Array, tokenizer, known: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def mark_special(w: Words, names: list[str]) -> None:
+    """Gives words that hold the name of a special token a hash of their own, since its case matters."""
+    text = w.data.tobytes()
+    for name in names:
+        raw = name.encode()
+        at = text.find(raw)
+        while at >= 0:
+            word = np.searchsorted(w.start, at, "right") - 1
+            w.hash[word : word + 1] = scramble(w.hash[word : word + 1] + U64(zlib.crc32(raw)) + U64(at - w.start[word] << 32))
+            at = text.find(raw, at + 1)
+
+
+def token_ids(texts: pa.Array, tokenizer, known: Known) -> tuple[np.ndarray, np.ndarray]:
     """All texts' ids, each text followed by ``END``, and where each text starts.
 
     The tokenizer never joins characters across white space, so each different word is encoded once.
     """
     w = words(texts)
+    mark_special(w, [t.content for t in tokenizer.get_added_tokens_decoder().values()])
     order = np.argsort(w.hash)
     first = np.flatnonzero(np.r_[True, np.diff(w.hash[order]) != 0]) if len(order) else order
-    keys = w.hash[order][first].tolist()
-    new = [i for i, k in enumerate(keys) if k not in known]
-    ids = {keys[i]: np.array(e.ids, np.uint32) for i, e in zip(new, tokenizer.encode_batch_fast([w.string(order[first[i]]) for i in new], add_special_tokens=False))}
-    pool = [known[k] if k in known else ids[k] for k in keys]
-    if len(known) < REMEMBERED:
-        known |= ids
-    sizes = np.array([len(p) for p in pool] + [1])
-    pool = np.concatenate([*pool, np.array([END], np.uint32)])
-    begins = np.cumsum(sizes) - sizes
+    keys = w.hash[order][first]
+    at = np.searchsorted(known.keys, keys)
+    new = np.flatnonzero((at == len(known.keys)) | (np.r_[known.keys, np.zeros(1, U64)][at] != keys))
+    found = [e.ids for e in tokenizer.encode_batch_fast([w.string(order[i]) for i in first[new]], add_special_tokens=False)]
+    new_size = np.fromiter(map(len, found), np.int64, len(found))
+    pool = np.concatenate([known.pool, np.fromiter(chain.from_iterable(found), np.uint32, new_size.sum())])
+    new_begin = len(known.pool) + np.cumsum(new_size) - new_size
+    begin, size = (np.r_[old, 0][at] for old in (known.begin, known.size))
+    begin[new], size[new] = new_begin, new_size
+    if len(known.keys) < REMEMBERED:
+        known.keys, known.begin, known.size = (np.insert(old, at[new], more) for old, more in (
+            (known.keys, keys[new]), (known.begin, new_begin), (known.size, new_size)))
+        known.pool = pool
+    pool, begin, size = np.r_[pool, np.uint32(END)], np.r_[begin, len(pool)], np.r_[size, 1]
     which = np.full(len(w.hash) + len(texts), len(keys))
     kind = np.empty(len(order), np.int64)
     kind[order] = np.repeat(np.arange(len(keys)), np.diff(np.r_[first, len(order)]))
     which[np.arange(len(order)) + w.text_of()] = kind
-    length = sizes[which]
+    length = size[which]
     ends = np.cumsum(length)
-    out = pool[np.repeat(begins[which] - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)]
+    out = pool[np.repeat(begin[which] - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)]
     return out, np.r_[0, ends[w.bounds[1:] + np.arange(len(texts))]]
 
 
@@ -103,7 +134,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
     ``length``; ``ids_crc32`` and, unless ``with_ids`` is false, ``ids``, both over little-endian 32-bit
     ids; ``doc_tokens``; ``sequence_id`` and ``offset``, its place. Only sequences whose length is a
     smaller power of two are shorter. Null and empty texts have one token, the end. Rows that repeat an
-    id are packed one by one. The tokenizer must not join characters across ASCII white space.
+    id are packed one by one. Names of special tokens in a text are special tokens. The tokenizer must not join characters across ASCII white space.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         rules = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -117,8 +148,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(rules.value)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        known = _known.setdefault(tokenizer_file, {})
+        known = _known.setdefault(tokenizer_file, Known())
         sequence = TaskContext.get().partitionId() << 40
         open_ids, open_docs = np.zeros(0, np.uint32), []  # the sequence that isn't full yet
         for batch in batches:

@@ -152,6 +152,18 @@ def test_mix_meets_targets_and_repeats_itself(docs, texts):
     assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in rows)
 
 
+def test_tiny_sources_meet_their_targets_too(spark, monkeypatch):
+    monkeypatch.setattr("lakecheck.llm.mixing.BLOCKS", 2**9)
+    rows = [(i, "w " * 500, f"big{i % 3}") for i in range(150)] + [(1000 + i, "a b c", f"tiny{i:02}") for i in range(20)] + [(2000 + i, "w " * 40, "mid") for i in range(20)]
+    taken, target = Counter(), {}
+    for r in mix(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)).collect():
+        assert r.taken <= 3 * r.size and (r.first_slot is None) == (r.taken == 0)
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert all(taken[s] == target[s] == 9 for s in target if s.startswith("tiny"))
+    assert all(abs(taken[s] / target[s] - 1) < 0.05 for s in target)
+
+
 def test_base_scores_are_smoothed_counts_and_the_model_beats_them(spark):
     # Two made-up languages that never mix: the words before tell which one comes next.
     r = random.Random(5)
@@ -196,6 +208,19 @@ def test_packed_pieces_are_all_tokens(docs, texts):
     assert all(n <= 2048 and n & (n - 1) == 0 for n in fill.values())
 
 
+def test_names_of_special_tokens_are_special_in_their_own_case_only(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("lakecheck.llm.packing.PART", 40)  # several parts, so words are remembered
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    texts = ["<|endoftext|>", "<|EndOfText|>", "a<|endoftext|><|ENDOFTEXT|> b", "a<|ENDOFTEXT|><|endoftext|> b", "<|startoftext|>x y", "a <|endoftext|>"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = defaultdict(list)
+    for r in sorted(pack(docs, TOKENIZER).collect(), key=lambda r: (r.doc_id, r.start)):
+        got[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert got == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_hilbert_neighbours_touch():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3)).reshape(3, -1)
     keys = hilbert(points, 3)
@@ -224,6 +249,10 @@ def test_random_letters_are_found_without_other_words_to_compare_with(spark):
     assert got == {0: [("random", 4, 52)], 1: [("random", 4, 52)], 2: []}
 
 
+def test_very_long_numbers_are_no_addresses():
+    assert personal_data(f"{'0' * 5000}1.2.3.4 and {'9' * 5000}.2.3.4") == [(0, 5007, "ip")]
+
+
 def test_personal_data_and_redaction(spark):
     # Made-up contacts; the card number is a well-known test number.
     text = "Ü mail a.b@c.de, ip 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111, call +1 (555) 010-9999."
