@@ -15,12 +15,14 @@ from lakecheck.model import RAW_SCHEMAS
 from lakecheck.operators.keys import parent_keys
 from lakecheck.operators.repair import keep_first
 from lakecheck.plans.gold import repair_order_values, repair_orders
-from lakecheck.session import output_dir, reliable_checkpoint
+from lakecheck.session import output_dir
 from lakecheck.sources.sinks import replace_partitions, write_parquet
 from lakecheck.sources.tables import layer_path, read_raw
 
 DAY = "order_day"
 TABLE, REFUSED, STAGED = "orders_by_day", "orders_refused", "orders_staged"
+#: What the latest load found new, and its report; stored, since the tables that they follow from change.
+NEW, REPORT = "orders_new", "orders_loaded"
 SCHEMA = f"{RAW_SCHEMAS['orders']}, {DAY} DATE"
 
 
@@ -77,6 +79,11 @@ def known_ids(spark: SparkSession, root: str, arrived: DataFrame) -> DataFrame:
     return seen[0].join(ids, "order_id", "left_semi").unionByName(seen[1].join(ids, "order_id", "left_semi"))
 
 
+def keep(df: DataFrame, root: str, table: str) -> DataFrame:
+    write_parquet(df, layer_path(root, "gold", table))
+    return df.sparkSession.read.parquet(layer_path(root, "gold", table))
+
+
 def load_orders(arrived: DataFrame, customers: DataFrame, root: str) -> DataFrame:
     """Adds the orders that are new among ``arrived`` to the stored table.
 
@@ -87,17 +94,17 @@ def load_orders(arrived: DataFrame, customers: DataFrame, root: str) -> DataFram
     finish_stopped_load(spark, root)
     first = keep_first(arrived, ["order_id"], ["received_at"]).join(known_ids(spark, root, arrived), "order_id", "left_anti")
     customer_ids = parent_keys(customers, "customer_id", "_customer").withColumn("_known", F.lit(True))
-    new = reliable_checkpoint(by_day(repair_order_values(first)).join(customer_ids, F.col("customer_id") == F.col("_customer"), "left"))
+    new = keep(by_day(repair_order_values(first)).join(customer_ids, F.col("customer_id") == F.col("_customer"), "left"), root, NEW)
     # A refused order stays refused, also when its customer arrives later.
     new.filter("_known IS NULL").select("order_id").write.mode("append").parquet(layer_path(root, "gold", REFUSED))
 
     added = new.filter("_known").drop("_customer", "_known")
     days = days_of(added)
     before = on_days(stored(spark, root, TABLE), days)
-    counts = reliable_checkpoint(
+    counts = keep(
         before.groupBy(DAY).agg(F.count("*").alias("before"), F.lit(0).cast("long").alias("added"))
         .unionByName(added.groupBy(DAY).agg(F.lit(0).cast("long").alias("before"), F.count("*").alias("added")))
-        .groupBy(F.col(DAY).alias("order_date")).agg(F.sum("before").alias("orders_before"), F.sum("added").alias("orders_added")))
+        .groupBy(F.col(DAY).alias("order_date")).agg(F.sum("before").alias("orders_before"), F.sum("added").alias("orders_added")), root, REPORT)
     if days:
         write_parquet(before.unionByName(added), layer_path(root, "gold", STAGED), partition_by=[DAY])
         replace_partitions(stored(spark, root, STAGED), layer_path(root, "gold", TABLE), [DAY])
