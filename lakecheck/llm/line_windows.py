@@ -2,9 +2,9 @@
 
 Every run of three consecutive lines is hashed, and so is each line of ``RUN`` words and more. Running
 text often has very long lines, so a sentence end also ends a line here. A passage may still hold none
-of these, so runs of ``RUN`` words are hashed too. They start at words that the text around them selects, so that equal passages have equal
-runs wherever they stand. Any passage of ``RUN + CHOICE - 1`` words holds such a run, and fewer than
-``CHOICE`` words at each of its ends lie outside all of them.
+of these, or be wrapped otherwise, so runs of ``RUN`` words are hashed too. They start with sentences, unless three
+of these are short, and within long sentences at words that the text around them selects. Equal passages thus have
+equal runs wherever they stand, and any passage of ``PASSAGE`` words holds a run.
 
 Where a run occurred before, in a document with a smaller id or earlier in the same one, its words are
 covered; overlapping and adjacent runs merge, and what no run covers is the text that stays.
@@ -15,15 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecheck.llm.tables import documents, settled
+from lakecheck.llm.tables import documents, only_ids, settled
 
 #: A text's words, each with the white space character after it; more white space makes words of its own.
 WORDS = r"split({text}, r'(?<=[\x20\x09-\x0D])(?!\z)')"
-#: A line ends after a line feed, or after the space that follows a full stop, exclamation or question mark.
-LINE_END = " or ".join(f"endswith({{word}}, '{end}')" for end in (r"\n", ". ", "! ", "? "))
+#: A line ends after a line feed, or after white space that follows a full stop, exclamation or question mark.
+SENTENCE_END = "substring({word}, -2, 1) in ('.', '!', '?')"
 WINDOW = 3
-#: Of so many consecutive words, the one with the smallest hash starts a run of ``RUN`` words.
-CHOICE, RUN = 12, 39
+#: Passages of so many words are found wherever they begin.
+PASSAGE = 50
+#: Of so many consecutive words of a line, the one with the smallest hash starts a run of ``RUN`` words.
+CHOICE = 12
+RUN = PASSAGE - CHOICE + 1
 #: Shorter passages ("Yes. No. Yes.") repeat by chance.
 LEAST_CHARS = 60
 
@@ -36,35 +39,54 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _line_windows() -> str:
-    starts = f"filter(sequence(0, size(words) - 1), i -> i = 0 or {LINE_END.format(word='words[i - 1]')})"
+def _windows(s: str, lines: str, where: str = "true") -> str:
+    """SQL for the windows of three lines that start at ``s`` and have the hashes ``lines``."""
+    together = ", ".join(f"{lines}[j + {k}]" for k in range(WINDOW))
+    starts = f"filter(sequence(0, size({s}) - {WINDOW + 1}), j -> {where})"
+    return f"if(size({s}) > {WINDOW}, transform({starts}, j -> struct({s}[j] as start, {s}[j + {WINDOW}] as end, xxhash64({together}) as hash)), array())"
 
-    def window(n: int) -> str:
-        return f"struct(s[j] as start, s[j + {n}] as end, xxhash64(slice(hashes, s[j] + 1, s[j + {n}] - s[j])) as hash)"
 
-    several = f"if(size(s) > {WINDOW}, transform(sequence(0, size(s) - {WINDOW + 1}), j -> {window(WINDOW)}), array())"
-    single = f"transform(filter(sequence(0, size(s) - 2), j -> s[j + 1] - s[j] >= {RUN}), j -> {window(1)})"
-    return _let("s", f"array_append({starts}, size(words))", f"concat({several}, {single})")
+def _runs() -> str:
+    """SQL for the runs of a text, given the hashes of its ``words``: an array of ``start``, ``end`` and ``hash``.
 
-
-def _word_runs() -> str:
+    ``s`` has the places where lines start, and the text's end; ``p`` has those that stay when the text is wrapped otherwise.
+    """
+    def hashed(s: str) -> str:
+        return f"transform(sequence(0, size({s}) - 2), j -> xxhash64(slice(hashes, {s}[j] + 1, {s}[j + 1] - {s}[j])))"
+
+    after_sentence = SENTENCE_END.format(word="words[i - 1]")
+    starts = rf"filter(sequence(0, size(words) - 1), i -> i = 0 or {after_sentence} or endswith(words[i - 1], '\n'))"
+    sentences = f"filter(s, i -> i = 0 or i = size(words) or {after_sentence})"
+    wrapped = f"exists(slice(s, j + 1, {WINDOW + 1}), i -> i > 0 and i < size(words) and not {after_sentence})"
+    single = f"filter(transform(lines, (h, j) -> struct(s[j] as start, s[j + 1] as end, h as hash)), r -> r.end - r.start >= {RUN})"
+    # A passage without three whole sentences that begins in the one before this ends before the third after this does.
+    open_ended = f"filter(slice(p, 1, size(p) - 1), (i, j) -> coalesce(get(p, j + {WINDOW}), {2**31 - 1}) - p[greatest(j - 1, 0)] > {PASSAGE})"
     # The place in the low bits tells where the smallest hash is; of equal words, the first one counts.
-    placed = "transform(hashes, (h, i) -> (h & -4294967296L) | i)"
-    chosen = f"transform(sequence(0, size(hashes) - {RUN + CHOICE - 1}), i -> int(array_min(slice(placed, i + 1, {CHOICE})) & 4294967295L))"
-    run = f"struct(i as start, i + {RUN} as end, xxhash64(slice(hashes, i + 1, {RUN})) as hash)"
-    return f"if(size(hashes) >= {RUN + CHOICE - 1}, {_let('placed', placed, f'transform(array_distinct({chosen}), i -> {run})')}, array())"
+    placed = "transform(slice(hashes, p[j] + 1, p[j + 1] - p[j]), (h, i) -> (h & -4294967296L) | i)"
+    least = f"transform(sequence(1, size(placed) - {CHOICE - 1}), i -> p[j] + int(array_min(slice(placed, i, {CHOICE})) & 4294967295L))"
+    inside = f"flatten(transform(filter(sequence(0, size(p) - 2), j -> p[j + 1] - p[j] >= {CHOICE}), j -> {_let('placed', placed, f'array_distinct({least})')}))"
+    chosen = f"filter(array_union({open_ended}, {inside}), i -> i + {RUN} <= size(hashes))"
+    words = f"transform({chosen}, i -> struct(i as start, i + {RUN} as end, xxhash64(slice(hashes, i + 1, {RUN})) as hash))"
+    found = f"concat({_windows('p', 'whole')}, if(size(p) = size(s), array(), {_windows('s', 'lines', wrapped)}), {single}, {words})"
+    found = _let("lines", hashed("s"), _let("whole", f"if(size(p) = size(s), lines, {hashed('p')})", found))
+    return _let("s", f"array_append({starts}, size(words))", _let("p", sentences, found))
 
 
 def repeated_runs(rows: DataFrame) -> DataFrame:
     """``doc_id, version, start, end`` for each run that occurred before, in words from 0; ``end`` is exclusive."""
     hashes = r"transform(words, w -> xxhash64(trim(trailing ' \t\n\u000B\u000C\r' from w)))"
-    runs = _let("words", WORDS.format(text="text"), _let("hashes", hashes, f"concat({_line_windows()}, {_word_runs()})"))
-    runs = rows.select(*DOCUMENT, F.explode(F.expr(runs)).alias("r")).select(*DOCUMENT, "r.*")
-    repeated = runs.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    # Few runs repeat, so the rest needs no more than one pass over the repeated ones.
-    again = settled(runs.join(repeated, "hash", "left_semi"))
-    first = again.groupBy("hash").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
-    return again.join(first, "hash").filter("struct(doc_id, version, start) > first").select(*DOCUMENT, "start", "end")
+    runs = _let("words", WORDS.format(text="text"), _let("hashes", hashes, _runs()))
+    # Some of a run's own words tell it from others with the same hash.
+    check = "transform(r, x -> hash(hashes[x.start], hashes[(x.start + x.end) div 2], hashes[x.end - 1]))"
+    runs = _let("words", WORDS.format(text="text"), _let("hashes", hashes, _let("r", _runs(), f"struct(r.hash, r.start, r.end, {check} as check)")))
+    # Computed once, and kept as arrays: their numbers take less room than a row for each run.
+    runs = settled(rows.select(*DOCUMENT, F.expr(runs).alias("r")).select(*DOCUMENT, "r.*"))
+    repeated = runs.select(F.explode("hash").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    single = runs.select(*DOCUMENT, "start", "end", "check", F.posexplode("hash").alias("i", "hash"))
+    single = single.selectExpr(*DOCUMENT, "hash", "check[i] as check", "start[i] as start", "end[i] as end")
+    again = settled(only_ids(single, repeated, "hash"))
+    first = again.groupBy("hash", "check").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
+    return again.join(first, ["hash", "check"]).filter("struct(doc_id, version, start) > first").select(*DOCUMENT, "start", "end")
 
 
 def passages(covered: DataFrame) -> DataFrame:
@@ -88,7 +110,9 @@ def without_repeated_lines(
     than ``RUN`` words have no run and stay whole. Null texts stay null. Rows without an id are compared as if their id were smaller
     than all others. Rows that share an id and the text count as one document.
     """
-    doc_id, version = F.coalesce(F.col(id_col), F.lit(-(2**63))), F.hash(text_col)
+    # Hashes of the text tell rows without an id apart: 62 bits in place of the id, and 64 as for all rows.
+    no_id = F.shiftrightunsigned(F.xxhash64(F.lit("no id"), text_col), 2) - F.lit(2**63 - 1) - 1
+    doc_id, version = F.coalesce(F.col(id_col).cast("long"), no_id), F.xxhash64(text_col)
     rows = docs.select(doc_id.alias("doc_id"), version.alias("version"), F.col(text_col).alias("text"))
     found = passages(repeated_runs(rows.filter("text is not null"))).toDF("__id", "__version", "__passages")
     # Each passage that is cut leaves the words since the one before it.

@@ -139,6 +139,16 @@ def test_short_lines_repeat_as_one_passage(spark):
     assert got == sorted(["One\nend", "Two\nstop", "Another text with the same id", "x y z", "Three\n" + items])
 
 
+def test_texts_without_ids_are_told_apart_when_short_hashes_clash(spark):
+    passage, unique = prose(31, 60) + ". ", prose(32, 60) + ". "
+    numbered = spark.range(300000).select(F.col("id").cast("string").alias("i"))
+    texts = [numbered.select(F.concat(F.lit(t), "i").alias(n)).withColumn("h", F.hash(n)) for t, n in ((passage, "copy"), (unique, "other"))]
+    pair = texts[0].join(texts[1], "h").first()
+    rows = [(None, passage + "One."), (None, pair.copy), (None, pair.other)]
+    got = {r.text for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert pair.other in got and len(got & {t for _, t in rows}) == 2
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, texts):
     rows = mix(docs).collect()
     assert len(rows) == len(texts) and all(0 <= r.taken <= 3 * r.size for r in rows)
