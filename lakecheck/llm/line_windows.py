@@ -24,7 +24,7 @@ SENTENCE_END = "substring({word}, -2, 1) in ('.', '!', '?')"
 WINDOW = 3
 #: Passages of so many words are found wherever they begin.
 PASSAGE = 50
-#: Of so many consecutive words of a line, the one with the smallest hash starts a run of ``RUN`` words.
+#: Of so many consecutive words of a sentence (a multiple of three), the one with the smallest hash starts a run of ``RUN`` words.
 CHOICE = 12
 RUN = PASSAGE - CHOICE + 1
 #: Shorter passages ("Yes. No. Yes.") repeat by chance.
@@ -55,21 +55,28 @@ def _runs() -> str:
         return f"transform(sequence(0, size({s}) - 2), j -> xxhash64(slice(hashes, {s}[j] + 1, {s}[j + 1] - {s}[j])))"
 
     after_sentence = SENTENCE_END.format(word="words[i - 1]")
-    starts = rf"filter(sequence(0, size(words) - 1), i -> i = 0 or {after_sentence} or endswith(words[i - 1], '\n'))"
-    sentences = f"filter(s, i -> i = 0 or i = size(words) or {after_sentence})"
+    # Negative where only a line feed ends the line.
+    ends = rf"transform(words, (w, i) -> if({SENTENCE_END.format(word='w')}, i + 1, if(endswith(w, '\n'), -i - 1, 0)))"
+    ends = f"filter({ends}, i -> i <> 0 and abs(i) < size(words))"
     wrapped = f"exists(slice(s, j + 1, {WINDOW + 1}), i -> i > 0 and i < size(words) and not {after_sentence})"
     single = f"filter(transform(lines, (h, j) -> struct(s[j] as start, s[j + 1] as end, h as hash)), r -> r.end - r.start >= {RUN})"
     # A passage without three whole sentences that begins in the one before this ends before the third after this does.
     open_ended = f"filter(slice(p, 1, size(p) - 1), (i, j) -> coalesce(get(p, j + {WINDOW}), {2**31 - 1}) - p[greatest(j - 1, 0)] > {PASSAGE})"
     # The place in the low bits tells where the smallest hash is; of equal words, the first one counts.
-    placed = "transform(slice(hashes, p[j] + 1, p[j + 1] - p[j]), (h, i) -> (h & -4294967296L) | i)"
-    least = f"transform(sequence(1, size(placed) - {CHOICE - 1}), i -> p[j] + int(array_min(slice(placed, i, {CHOICE})) & 4294967295L))"
-    inside = f"flatten(transform(filter(sequence(0, size(p) - 2), j -> p[j + 1] - p[j] >= {CHOICE}), j -> {_let('placed', placed, f'array_distinct({least})')}))"
-    chosen = f"filter(array_union({open_ended}, {inside}), i -> i + {RUN} <= size(hashes))"
+    placed = "transform(hashes, (h, i) -> (h & -4294967296L) | i)"
+    third = CHOICE // 3
+    least_third = f"transform(sequence(0, size(placed) - {third}), i -> least({', '.join(f'placed[i + {k}]' for k in range(third))}))"
+    least = f"transform(sequence(0, size(placed) - {CHOICE}), i -> least({', '.join(f'thirds[i + {k * third}]' for k in range(3))}))"
+    long = f"filter(sequence(0, size(p) - 2), j -> p[j + 1] - p[j] >= {CHOICE})"
+    inside = f"flatten(transform({long}, j -> array_distinct(slice(least, p[j] + 1, p[j + 1] - p[j] - {CHOICE - 1}))))"
+    inside = _let("placed", placed, _let("thirds", least_third, _let("least", least, f"transform({inside}, i -> int(i & 4294967295L))")))
+    chosen = f"filter(array_union({open_ended}, if(size(hashes) >= {CHOICE}, {inside}, array())), i -> i + {RUN} <= size(hashes))"
     words = f"transform({chosen}, i -> struct(i as start, i + {RUN} as end, xxhash64(slice(hashes, i + 1, {RUN})) as hash))"
     found = f"concat({_windows('p', 'whole')}, if(size(p) = size(s), array(), {_windows('s', 'lines', wrapped)}), {single}, {words})"
     found = _let("lines", hashed("s"), _let("whole", f"if(size(p) = size(s), lines, {hashed('p')})", found))
-    return _let("s", f"array_append({starts}, size(words))", _let("p", sentences, found))
+    places = "concat(array(0), {0}, array(size(words)))"
+    found = _let("s", places.format("transform(ends, i -> abs(i))"), _let("p", places.format("filter(ends, i -> i > 0)"), found))
+    return _let("ends", ends, found)
 
 
 def repeated_runs(rows: DataFrame) -> DataFrame:
@@ -84,9 +91,10 @@ def repeated_runs(rows: DataFrame) -> DataFrame:
     repeated = runs.select(F.explode("hash").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
     single = runs.select(*DOCUMENT, "start", "end", "check", F.posexplode("hash").alias("i", "hash"))
     single = single.selectExpr(*DOCUMENT, "hash", "check[i] as check", "start[i] as start", "end[i] as end")
-    again = settled(only_ids(single, repeated, "hash"))
-    first = again.groupBy("hash", "check").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
-    return again.join(first, ["hash", "check"]).filter("struct(doc_id, version, start) > first").select(*DOCUMENT, "start", "end")
+    # A third of all runs may repeat. Both uses read the same columns of them, and so the same exchange.
+    again = only_ids(single, repeated, "hash")
+    first = again.groupBy("hash", "check").agg(F.min(F.struct(*DOCUMENT, "start", "end")).alias("first"))
+    return again.join(first, ["hash", "check"]).filter("struct(doc_id, version, start, end) > first").select(*DOCUMENT, "start", "end")
 
 
 def passages(covered: DataFrame) -> DataFrame:
