@@ -22,10 +22,12 @@ from lakecheck.session import checkpoint_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't more likely toxic than not; those without an id stay."""
+    """Documents that aren't more likely toxic than not, judged row by row, also where ids repeat or are missing."""
     tagger = fit_tagger(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    toxic = tag_toxicity(docs, tagger).filter("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    # Equal texts have equal scores, so a hash of the text tells which rows go.
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    toxic = tag_toxicity(texts, tagger, "text_hash").filter("score >= 0.5").select(F.col("doc_id").alias("toxic_hash")).distinct()
+    return docs.join(toxic, F.xxhash64(docs["text"]) == F.col("toxic_hash"), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

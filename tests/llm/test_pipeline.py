@@ -39,6 +39,13 @@ def test_each_stage_keeps_what_it_should(spark, folder):
     assert {p.doc_id for p in pieces} == everything
 
 
+def test_toxic_rows_go_alone_when_ids_repeat_or_are_missing(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").filter("doc_id < 20")
+    docs = docs.selectExpr("if(doc_id < 10, 7, null) as doc_id", "text", "lang", "source", "n_chars")
+    clean = dict(STAGES)["toxicity"](spark, docs, folder)
+    assert sorted(r.text for r in clean.collect()) == sorted(r.text for r in docs.collect() if "zzkrat" not in r.text)
+
+
 @pytest.mark.parametrize("name,stage", STAGES)
 def test_stages_take_an_empty_table(spark, folder, name, stage):
     docs = spark.createDataFrame([], SCHEMA)
