@@ -139,24 +139,34 @@ def gold_events(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
 
 def write_gold_layer(spark: SparkSession, raw: Mapping[str, DataFrame], root: str,
                      cutoff: str = REFERENCE_TIME) -> dict[str, DataFrame]:
-    """Build and store all five gold tables; returns them as stored.
+    """Build and store all five gold tables; returns them as built.
 
-    Orders are stored before payments are built from them, so the payment cascade
-    reads the stored gold orders instead of recomputing the order repair; the other
-    tables are written at the same time.
+    The returned tables don't read the stored files, so they stay the same when another run replaces
+    those. Orders and payments are cached for later steps; call :func:`release` after these.
     """
-    def orders_then_payments() -> tuple[DataFrame, DataFrame]:
-        orders = _store(spark, repair_orders(raw["orders"], raw["customers"]), root, "orders")
-        return orders, _store(spark, repair_payments(raw["payments"], orders), root, "payments")
+    orders = repair_orders(raw["orders"], raw["customers"]).persist()
+    gold = {
+        "customers": repair_customers(raw["customers"]),
+        "products": repair_products(raw["products"]),
+        "orders": orders,
+        "payments": repair_payments(raw["payments"], orders).persist(),
+        "events": repair_events(raw["events"], cutoff),
+    }
+
+    def store(*names: str) -> None:
+        for name in names:
+            write_parquet(gold[name], layer_path(root, GOLD, name))
+
+    # Payments need the orders, which are in the cache by then.
+    run_concurrently([lambda: store("customers"), lambda: store("products"), lambda: store("events"),
+                      lambda: store("orders", "payments")])
+    return gold
+
 
-    customers, products, events, (orders, payments) = run_concurrently([
-        lambda: _store(spark, repair_customers(raw["customers"]), root, "customers"),
-        lambda: _store(spark, repair_products(raw["products"]), root, "products"),
-        lambda: _store(spark, repair_events(raw["events"], cutoff), root, "events"),
-        orders_then_payments,
-    ])
-    return {"customers": customers, "products": products, "orders": orders, "payments": payments,
-            "events": events}
+def release(gold: Mapping[str, DataFrame]) -> None:
+    """Free what :func:`write_gold_layer` cached."""
+    for name in ("payments", "orders"):
+        gold[name].unpersist()
 
 
 def layer_row_counts(bronze: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> DataFrame:
@@ -189,7 +199,10 @@ def build_gold_layer(spark: SparkSession, raw_dir: str, out_dir: str | None = No
         run_concurrently(
             [lambda n=name: write_csv(raw[n], f"{root}/csv/{BRONZE}/{n}") for name in DATASETS]
             + [lambda n=name: write_csv(gold[n], f"{root}/csv/{GOLD}/{n}") for name in DATASETS])
-    return layer_row_counts(raw, gold)
+    counts = layer_row_counts(raw, gold)
+    report = spark.createDataFrame(counts.collect(), counts.schema)  # five rows
+    release(gold)
+    return report
 
 
 def removals(raw: Mapping[str, DataFrame], gold_orders_df: DataFrame) -> DataFrame:

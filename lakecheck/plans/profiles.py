@@ -32,7 +32,7 @@ from lakecheck.operators.profile import (
 )
 from lakecheck.operators.quantiles import exact_percentiles
 from lakecheck.operators.repair import keep_first
-from lakecheck.plans.gold import repair_layer, repair_orders, write_gold_layer
+from lakecheck.plans.gold import release, repair_layer, repair_orders, write_gold_layer
 from lakecheck.plans.validation import TOLERANCE_RUN_ID, TOLERANCE_RUN_TIME, tolerance_suite_tables
 from lakecheck.session import output_dir, reliable_checkpoint
 from lakecheck.sources.sinks import run_concurrently, write_json, write_parquet
@@ -447,6 +447,7 @@ def run_summary(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
         "event_purchase_share", "pass_rates", "dataset_fingerprint")
     path = f"{root}/reports/summary"
     write_json(record, path)
+    release(gold)
     return spark.read.schema(record.schema).json(path)
 
 

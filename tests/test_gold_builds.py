@@ -10,11 +10,12 @@ from lakecheck.compare import frames_match
 from lakecheck.plans import order_loads, star
 from lakecheck.plans.contracts import contract_suite_all
 from lakecheck.plans.draft_contracts import draft, infer_contracts, stored_contracts
-from lakecheck.plans.gold import repair_layer, repair_orders
+from lakecheck.plans.gold import build_gold_layer, repair_layer, repair_orders
 from lakecheck.plans.repair_log import REPAIRED, repair_changes
 from lakecheck.plans.sales import monthly_sales, sales_report
 from lakecheck.session import output_dir
-from lakecheck.sources.tables import read_raw, read_raw_layer
+from lakecheck.sources.sinks import write_parquet
+from lakecheck.sources.tables import layer_path, read_raw, read_raw_layer
 
 
 @pytest.fixture
@@ -160,3 +161,13 @@ def test_drafts_of_odd_columns(spark):
     assert got["n"] == ("string", True, True, [], None, None, None)
     assert {r[1]: r[5] for r in draft(df, "d", most_values=1)}["t"] is None
     assert [r[3:5] for r in draft(df.limit(0), "d")] == [(False, True)] * 5
+
+
+def test_the_gold_report_outlives_its_tables(spark, odd, root):
+    report = build_gold_layer(spark, odd, root)
+    raw = read_raw_layer(spark, odd)
+    # Another run replaces the tables before the report is read
+    write_parquet(raw["customers"].limit(1), layer_path(root, "gold", "customers"))
+    rows = {r.dataset: (r.bronze_rows, r.gold_rows) for r in report.collect()}
+    assert rows["customers"] == (raw["customers"].count(),) * 2
+    assert rows["orders"][1] == repair_orders(raw["orders"], raw["customers"]).count()
