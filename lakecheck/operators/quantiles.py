@@ -22,7 +22,8 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], groups:
     """Exact interpolated percentiles of ``value`` per group.
 
     Returns one row per (group..., prob) that has at least one non-missing value, with
-    columns ``groups..., prob, n, percentile``. Null and NaN values are ignored. ``df`` is read twice.
+    columns ``groups..., prob, n, percentile``. Null and NaN values are ignored. ``df`` is read twice. Every task
+    gets a few numbers for each group, so groups may be large but should be no more than some hundred thousand.
     """
     g = list(groups)
     base = df.select(*g, F.col(value).cast("double").alias("_v")).filter("_v IS NOT NULL AND NOT isnan(_v)")
@@ -36,8 +37,8 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], groups:
     same = F.lit(True)
     for c in g:
         same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
-    # Without groups the sketch is one row; otherwise adaptive execution chooses the join by its size.
-    rows = base.join(sketch if g else F.broadcast(sketch), same)
+    # Sketches go to the values: dealt by group, all values of a group would meet in one task.
+    rows = base.join(F.broadcast(sketch), same)
     # Values below the bracket become one null, so each task sends a single count for them.
     placed = rows.select(*g, "_n", "_v", F.explode(F.expr("filter(_b, b -> _v <= b.hi)")).alias("_b")).select(
         *g, "_n", "_b.i", F.expr("if(_v >= _b.lo, _v, null)").alias("_v"))

@@ -28,6 +28,13 @@ def test_single_value_and_empty(spark):
     assert exact_percentiles(empty, "v", [0.5]).count() == 0
 
 
+def test_values_of_a_group_stay_spread_over_tasks(spark):
+    # One group holds nearly all values; dealing them by group would give them to one task.
+    df = spark.range(0, 40_000, 1, 8).selectExpr("if(id < 10, 'b', 'a') AS g", "double(id) AS v")
+    plan = exact_percentiles(df, "v", [0.5], ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_monthly_sketch_quantiles_are_within_rank_error(spark, sf001):
     from pyspark.sql import functions as F
 
