@@ -190,15 +190,15 @@ def build_gold_layer(spark: SparkSession, raw_dir: str, out_dir: str | None = No
                      cutoff: str = REFERENCE_TIME, csv_copies: bool = True) -> DataFrame:
     """Whole repair job: gold tables, CSV copies of both layers, row counts per dataset.
 
-    The raw layer is only read; a rerun replaces the gold tables and the CSV copies.
+    The raw layer is only read; a rerun replaces the gold tables and the CSV copies, which are gzipped.
     """
     root = _root(spark, out_dir)
     raw = read_raw_layer(spark, raw_dir)
     gold = write_gold_layer(spark, raw, root, cutoff)
     if csv_copies:
         run_concurrently(
-            [lambda n=name: write_csv(raw[n], f"{root}/csv/{BRONZE}/{n}") for name in DATASETS]
-            + [lambda n=name: write_csv(gold[n], f"{root}/csv/{GOLD}/{n}") for name in DATASETS])
+            [lambda n=name: write_csv(raw[n], f"{root}/csv/{BRONZE}/{n}", "gzip") for name in DATASETS]
+            + [lambda n=name: write_csv(gold[n], f"{root}/csv/{GOLD}/{n}", "gzip") for name in DATASETS])
     counts = layer_row_counts(raw, gold)
     report = spark.createDataFrame(counts.collect(), counts.schema)  # five rows
     release(gold)

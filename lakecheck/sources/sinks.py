@@ -38,9 +38,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """A CSV copy with a header line and times to the microsecond, replacing the previous copy."""
-    df.write.mode("overwrite").options(header=True, **EXACT_TIMES).csv(path)
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """A CSV copy with a header line and times to the microsecond, replacing the previous copy.
+
+    Copies of whole tables are several times larger than the tables; ``compression="gzip"`` avoids that.
+    """
+    df.write.mode("overwrite").options(header=True, compression=compression, **EXACT_TIMES).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -41,3 +41,12 @@ def test_values_that_do_not_fit_are_tagged(spark, sf0001):
     orders = spark.read.parquet(f"{sf0001}/shop_orders.parquet").limit(1).withColumn("quantity", F.lit(3_000_000_000)).withColumn("order_amount", F.lit(1e17))
     tags = orders.select(_content_tags(orders, ORDERS).alias("tags")).first().tags
     assert {"quantity:range", "order_amount:range"} <= set(tags)
+
+
+def test_copies_of_whole_tables_are_compressed(spark, tmp_path):
+    rows = spark.range(20_000).select("id", F.lit(TIME).alias("at")).coalesce(1)
+    write_csv(rows, str(tmp_path / "plain"))
+    write_csv(rows, str(tmp_path / "copy"), "gzip")
+    plain, copy = (sum(f.stat().st_size for f in (tmp_path / d).glob("part-*")) for d in ("plain", "copy"))
+    assert copy * 4 < plain
+    assert spark.read.schema(rows.schema).csv(str(tmp_path / "copy"), header=True).collect() == rows.collect()
