@@ -20,13 +20,13 @@ LOSSLESS = {
 
 
 def write_lossless_csv(df: DataFrame, path: str) -> None:
-    """Texts that start with a backslash get another one, so none is taken for null."""
+    """A gzipped copy. Texts that start with a backslash get another one, so none is taken for null."""
     fields = [
         F.when(F.col(f"`{f.name}`").startswith("\\"), F.concat(F.lit("\\"), f"`{f.name}`")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`").cast("string").alias(f.name)
         for f in df.schema.fields
     ]
-    df.select(*fields).write.mode("overwrite").options(**LOSSLESS).csv(path)
+    df.select(*fields).write.mode("overwrite").options(**LOSSLESS, compression="gzip").csv(path)
 
 
 def read_lossless_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -87,6 +87,13 @@ def test_csv_copies_keep_every_value(spark, tmp_path):
     assert rows(row_differences(df, back.filter("x IS NULL OR NOT isnan(x)").union(df.limit(1)), "t")) == [("t", 18, 17, 2, 1)]
 
 
+def test_lossless_copies_are_compressed(spark, tmp_path):
+    df = spark.range(20_000).selectExpr("id", "'a text that repeats' AS t").coalesce(1)
+    write_lossless_csv(df, str(tmp_path / "csv"))
+    assert sum(f.stat().st_size for f in (tmp_path / "csv").glob("part-*")) < 5 * 20_000
+    assert rows(row_differences(df, read_lossless_csv(spark, str(tmp_path / "csv"), df.schema), "t")) == [("t", 20_000, 20_000, 0, 0)]
+
+
 def test_volumes_are_compared_with_the_median_before(spark):
     sizes = [2, 4, 6, 2, 1, 0]
     orders = spark.createDataFrame([(dt(2025, 1, d + 1, 9),) for d, n in enumerate(sizes) for _ in range(n)], "order_date timestamp_ntz")
