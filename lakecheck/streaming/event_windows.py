@@ -92,7 +92,8 @@ def emitted_windows(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_batches(spark, emitted_path, DELTA_SCHEMA.rsplit(",", 1)[0])
 
 
-def event_stream_window_quality(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str) -> DataFrame:
+def event_stream_window_quality(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str,
+                                files_per_batch: int = 1) -> DataFrame:
     """Run the monitor over the arrived files and return the window table."""
-    run_until_caught_up(start(spark, source_dir, state_dir, checkpoint))
+    run_until_caught_up(start(spark, source_dir, state_dir, checkpoint, files_per_batch))
     return window_quality(spark, state_dir)

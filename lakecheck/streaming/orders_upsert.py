@@ -85,7 +85,8 @@ def compact(spark: SparkSession, state_dir: str) -> int | None:
     return int(last)
 
 
-def orders_stream_upsert(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str) -> DataFrame:
+def orders_stream_upsert(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str,
+                         files_per_batch: int = 1) -> DataFrame:
     """Merge every arrived order file and return the current-state table."""
-    run_until_caught_up(start(spark, source_dir, state_dir, checkpoint))
+    run_until_caught_up(start(spark, source_dir, state_dir, checkpoint, files_per_batch))
     return current_orders(spark, state_dir)

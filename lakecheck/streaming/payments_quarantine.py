@@ -71,7 +71,8 @@ def hourly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
             "rejected"))
 
 
-def payments_stream_quarantine(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str) -> DataFrame:
+def payments_stream_quarantine(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str,
+                               files_per_batch: int = 1) -> DataFrame:
     """Route every arrived payment file and return the hourly arrival counts."""
-    run_until_caught_up(start(spark, source_dir, state_dir, checkpoint))
+    run_until_caught_up(start(spark, source_dir, state_dir, checkpoint, files_per_batch))
     return hourly_counts(spark, state_dir)
