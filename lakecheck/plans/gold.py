@@ -237,9 +237,15 @@ def removals(raw: Mapping[str, DataFrame], gold_orders_df: DataFrame) -> DataFra
     return duplicate.unionByName(orphan_orders).unionByName(dropped_pay)
 
 
+#: What decides whether an order is kept, and what its repair changes. Of an order's records the earliest stays; ties
+#: go by column order, so columns after the customer's can't change whose order it is.
+REMOVAL_COLUMNS = ("order_id", "order_date", "customer_id", "channel", "quantity", "order_status", "received_at")
+
+
 def gold_removals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw order and payment rows that the gold repair drops, with the reason."""
     raw = {n: read_raw(spark, raw_dir, n) for n in ("orders", "customers", "payments")}
+    raw["orders"] = raw["orders"].select(*REMOVAL_COLUMNS)
     return removals(raw, repair_orders(raw["orders"], raw["customers"]))
 
 

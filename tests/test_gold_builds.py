@@ -10,7 +10,7 @@ from lakecheck.compare import frames_match
 from lakecheck.plans import order_loads, star
 from lakecheck.plans.contracts import contract_suite_all
 from lakecheck.plans.draft_contracts import draft, infer_contracts, stored_contracts
-from lakecheck.plans.gold import build_gold_layer, repair_layer, repair_orders
+from lakecheck.plans.gold import build_gold_layer, gold_removals, removals, repair_layer, repair_orders
 from lakecheck.plans.repair_log import REPAIRED, repair_changes
 from lakecheck.plans.sales import monthly_sales, sales_report
 from lakecheck.session import output_dir
@@ -171,3 +171,10 @@ def test_the_gold_report_outlives_its_tables(spark, odd, root):
     rows = {r.dataset: (r.bronze_rows, r.gold_rows) for r in report.collect()}
     assert rows["customers"] == (raw["customers"].count(),) * 2
     assert rows["orders"][1] == repair_orders(raw["orders"], raw["customers"]).count()
+
+
+def test_removals_need_few_columns_of_the_orders(spark, odd):
+    found = gold_removals(spark, odd)
+    raw = read_raw_layer(spark, odd)
+    equal(found, removals(raw, repair_orders(raw["orders"], raw["customers"])))
+    assert "unit_price_at_order" not in found._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
