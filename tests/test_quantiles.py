@@ -56,3 +56,13 @@ def test_monthly_sketch_quantiles_are_within_rank_error(spark, sf001):
             target = q * n
             distance = 0.0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
             assert distance <= 0.01 * n
+
+
+def test_amounts_of_orders_stay_spread_over_tasks(spark):
+    from lakecheck.plans.profiles import amount_profile
+
+    orders = spark.range(0, 101, 1, 8).selectExpr("double(id) AS order_amount", "id % 3 AS quantity")
+    profile = amount_profile(orders)
+    assert "SortMergeJoin" not in profile._jdf.queryExecution().executedPlan().toString()
+    row = profile.first()
+    assert (row.amount_median, row.amount_p95, row.amount_p99) == (50.0, 95.0, 99.0)
