@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakecheck.llm import set_join
 from lakecheck.llm.disclosure import find_personal_data, personal_data, redact
 from lakecheck.llm.exact_copies import exact_copies
 from lakecheck.llm.language_model import score_texts
@@ -87,6 +88,41 @@ def test_small_sets_that_are_just_alike_enough_are_linked(spark):
     assert got == {i: i - i % 2 for i, _ in rows}
 
 
+def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    """Made-up variants of one text: many are like the text itself, and most others are like no variant."""
+    base, rows = [f"w{i}" for i in range(150)], []
+    for i in range(240):
+        r = random.Random(i)
+        text = list(base)
+        for k in r.sample(range(150), i % 7):
+            text[k : k + 1] = [] if k % 3 else [f"x{i}y{k}"]
+        rows.append((i, " ".join(text)))
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    pairs, compared = [], set_join.compared
+
+    def counting(candidates, *args):
+        pairs.append(candidates.count())
+        return compared(candidates, *args)
+
+    monkeypatch.setattr(set_join, "compared", counting)
+    got = {r.doc_id: r.component_id for r in alike_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == group
+    assert sum(pairs) < 10 * len(rows)
+
+
+def test_each_text_of_an_id_links_it(spark):
+    long, short = prose(31, 200), prose(32, 30)
+    rows = [(1, long), (2, short), (3, long), (3, short), (3, short), (4, prose(33, 40))]
+    got = {r.doc_id: r.component_id for r in alike_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
 def test_repeated_passages_are_cut_once(spark):
     passage = "This passage is long enough to count. It has a second sentence, too. And it ends with a third one. "
     rows = [(1, "First. " + passage + "End of one.", None), (2, "Second. " + passage + "End of two.", None), (3, passage, "x"), (4, None, "x"), (5, "Short. " * 9, "x")]
