@@ -88,7 +88,8 @@ def repeated_runs(rows: DataFrame) -> DataFrame:
     runs = _let("words", WORDS.format(text="text"), _let("hashes", hashes, _let("r", _runs(), f"struct(r.hash, r.start, r.end, {check} as check)")))
     # Computed once, and kept as arrays: their numbers take less room than a row for each run.
     runs = settled(rows.select(*DOCUMENT, F.expr(runs).alias("r")).select(*DOCUMENT, "r.*"))
-    repeated = runs.select(F.explode("hash").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    # Read twice below; each time, all runs would be shuffled again.
+    repeated = settled(runs.select(F.explode("hash").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"))
     single = runs.select(*DOCUMENT, "start", "end", "check", F.posexplode("hash").alias("i", "hash"))
     single = single.selectExpr(*DOCUMENT, "hash", "check[i] as check", "start[i] as start", "end[i] as end")
     # A third of all runs may repeat. Both uses read the same columns of them, and so the same exchange.
