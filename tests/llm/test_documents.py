@@ -14,7 +14,7 @@ from lakecheck.llm import set_join
 from lakecheck.llm.disclosure import find_personal_data, personal_data, redact
 from lakecheck.llm.exact_copies import exact_copies
 from lakecheck.llm.language_model import score_texts
-from lakecheck.llm.line_windows import without_repeated_lines
+from lakecheck.llm.line_windows import repeated_runs, without_repeated_lines
 from lakecheck.llm.mixing import mix
 from lakecheck.llm.packing import hilbert, pack
 from lakecheck.llm.secret_scan import find_secrets
@@ -130,6 +130,12 @@ def test_repeated_passages_are_cut_once(spark):
     assert got == {1: rows[0][1], 2: "Second. End of two.", 3: "", 4: None, 5: rows[4][1]}
 
 
+def test_all_runs_are_counted_once(docs):
+    """What is found to repeat is stored, so its later uses don't count all runs again."""
+    runs = repeated_runs(docs.select("doc_id", F.lit(0).alias("version"), "text").filter("text is not null"))
+    assert "explode(hash" not in runs._jdf.queryExecution().optimizedPlan().toString().replace("posexplode", "")
+
+
 def test_no_passage_of_fifty_words_stays_twice(spark):
     """Passages in one long sentence, across sentence ends, wrapped otherwise, and in the same text again."""
     def plain(seed, n):
