@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecheck.llm.tables import documents, only_ids, settled
+from lakecheck.llm.tables import documents, settled, with_hashes
 
 #: A text's words, each with the white space character after it; more white space makes words of its own.
 WORDS = r"split({text}, r'(?<=[\x20\x09-\x0D])(?!\z)')"
@@ -46,13 +46,18 @@ def _windows(s: str, lines: str, where: str = "true") -> str:
     return f"if(size({s}) > {WINDOW}, transform({starts}, j -> struct({s}[j] as start, {s}[j + {WINDOW}] as end, xxhash64({together}) as hash)), array())"
 
 
+def _joint(start: str, length: str) -> str:
+    """SQL for one hash of ``length`` words; 16 digits for each make any part of a text cheap to take."""
+    return f"xxhash64(substring(digits, 16 * ({start}) + 1, 16 * ({length})))"
+
+
 def _runs() -> str:
-    """SQL for the runs of a text, given the hashes of its ``words``: an array of ``start``, ``end`` and ``hash``.
+    """SQL for the runs of a text, given the ``hashes`` of its ``words``, also as ``digits``: an array of ``start``, ``end`` and ``hash``.
 
     ``s`` has the places where lines start, and the text's end; ``p`` has those that stay when the text is wrapped otherwise.
     """
     def hashed(s: str) -> str:
-        return f"transform(sequence(0, size({s}) - 2), j -> xxhash64(slice(hashes, {s}[j] + 1, {s}[j + 1] - {s}[j])))"
+        return f"transform(sequence(0, size({s}) - 2), j -> {_joint(f'{s}[j]', f'{s}[j + 1] - {s}[j]')})"
 
     after_sentence = SENTENCE_END.format(word="words[i - 1]")
     # Negative where only a line feed ends the line.
@@ -71,7 +76,7 @@ def _runs() -> str:
     inside = f"flatten(transform({long}, j -> array_distinct(slice(least, p[j] + 1, p[j + 1] - p[j] - {CHOICE - 1}))))"
     inside = _let("placed", placed, _let("thirds", least_third, _let("least", least, f"transform({inside}, i -> int(i & 4294967295L))")))
     chosen = f"filter(array_union({open_ended}, if(size(hashes) >= {CHOICE}, {inside}, array())), i -> i + {RUN} <= size(hashes))"
-    words = f"transform({chosen}, i -> struct(i as start, i + {RUN} as end, xxhash64(slice(hashes, i + 1, {RUN})) as hash))"
+    words = f"transform({chosen}, i -> struct(i as start, i + {RUN} as end, {_joint('i', str(RUN))} as hash))"
     found = f"concat({_windows('p', 'whole')}, if(size(p) = size(s), array(), {_windows('s', 'lines', wrapped)}), {single}, {words})"
     found = _let("lines", hashed("s"), _let("whole", f"if(size(p) = size(s), lines, {hashed('p')})", found))
     places = "concat(array(0), {0}, array(size(words)))"
@@ -82,20 +87,15 @@ def _runs() -> str:
 def repeated_runs(rows: DataFrame) -> DataFrame:
     """``doc_id, version, start, end`` for each run that occurred before, in words from 0; ``end`` is exclusive."""
     hashes = r"transform(words, w -> xxhash64(trim(trailing ' \t\n\u000B\u000C\r' from w)))"
-    runs = _let("words", WORDS.format(text="text"), _let("hashes", hashes, _runs()))
+    digits = "cast(array_join(transform(hashes, h -> hex(h | shiftleft(1L, 63))), '') as binary)"
     # Some of a run's own words tell it from others with the same hash.
-    check = "transform(r, x -> hash(hashes[x.start], hashes[(x.start + x.end) div 2], hashes[x.end - 1]))"
-    runs = _let("words", WORDS.format(text="text"), _let("hashes", hashes, _let("r", _runs(), f"struct(r.hash, r.start, r.end, {check} as check)")))
-    # Computed once, and kept as arrays: their numbers take less room than a row for each run.
-    runs = settled(rows.select(*DOCUMENT, F.expr(runs).alias("r")).select(*DOCUMENT, "r.*"))
-    # Read twice below; each time, all runs would be shuffled again.
-    repeated = settled(runs.select(F.explode("hash").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"))
-    single = runs.select(*DOCUMENT, "start", "end", "check", F.posexplode("hash").alias("i", "hash"))
-    single = single.selectExpr(*DOCUMENT, "hash", "check[i] as check", "start[i] as start", "end[i] as end")
-    # A third of all runs may repeat. Both uses read the same columns of them, and so the same exchange.
-    again = only_ids(single, repeated, "hash")
-    first = again.groupBy("hash", "check").agg(F.min(F.struct(*DOCUMENT, "start", "end")).alias("first"))
-    return again.join(first, ["hash", "check"]).filter("struct(doc_id, version, start, end) > first").select(*DOCUMENT, "start", "end")
+    check = "hash(hashes[x.start], hashes[(x.start + x.end) div 2], hashes[x.end - 1])"
+    runs = f"transform({_runs()}, x -> struct(x.start, x.end, x.hash, {check} as check))"
+    runs = _let("words", WORDS.format(text="text"), _let("hashes", hashes, _let("digits", digits, runs)))
+    # One shuffle brings equal runs together. Equal rows rank the same, so copies of a row don't repeat each other.
+    in_order = Window.partitionBy("hash", "check").orderBy(*DOCUMENT, "start", "end")
+    ranked = rows.select(*DOCUMENT, F.inline(F.expr(runs))).withColumn("place", F.rank().over(in_order))
+    return ranked.filter("place > 1").select(*DOCUMENT, "start", "end")
 
 
 def passages(covered: DataFrame) -> DataFrame:
@@ -123,14 +123,16 @@ def without_repeated_lines(
     no_id = F.shiftrightunsigned(F.xxhash64(F.lit("no id"), text_col), 2) - F.lit(2**63 - 1) - 1
     doc_id, version = F.coalesce(F.col(id_col).cast("long"), no_id), F.xxhash64(text_col)
     rows = docs.select(doc_id.alias("doc_id"), version.alias("version"), F.col(text_col).alias("text"))
-    found = passages(repeated_runs(rows.filter("text is not null"))).toDF("__id", "__version", "__passages")
+    found = settled(passages(repeated_runs(rows.filter("text is not null")))).toDF("__id", "__version", "__passages")
     # Each passage that is cut leaves the words since the one before it.
     part = "array_join(slice(words, {0} + 1, greatest({1} - {0}, 0)), '')"
     long = f"filter(__passages, p -> length({part.format('p.start', 'p.end')}) >= {int(least_chars)})"
     gaps = f"transform(sequence(0, size(long)), i -> {part.format('if(i = 0, 0, long[i - 1].end)', 'if(i = size(long), size(words), long[i].start)')})"
     cut = f"if(__passages is null, `{text_col}`, {_let('words', WORDS.format(text=f'`{text_col}`'), _let('long', long, f"array_join({gaps}, '')"))})"
-    out = docs.join(found, (doc_id == F.col("__id")) & (version == F.col("__version")), "left")
-    return out.select(*[F.expr(cut).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    # Texts that stay whole stay where they are; only the others are shuffled.
+    near, whole = with_hashes(docs, version, found.select("__version"))
+    out = near.join(found, (doc_id == F.col("__id")) & (version == F.col("__version")), "left")
+    return out.select(*[F.expr(cut).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]).union(whole)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

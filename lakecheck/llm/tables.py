@@ -37,6 +37,24 @@ def only_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return near.select(*rows.columns).join(ids.distinct(), key).select(*rows.columns)
 
 
+def with_hashes(rows: DataFrame, value: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``value``, a hash, may be in the one column of ``hashes``, and those where it surely isn't.
+
+    Only the first ones need to meet what belongs to the hashes. As in ``only_ids``, a bit for each hash tells them apart.
+    """
+    def word(x: Column) -> Column:
+        return F.shiftright(F.pmod(x, F.lit(64 * ID_WORDS)), 6).cast("int")
+
+    def bit(x: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(x, F.lit(64)).cast("int"))
+
+    known = F.col(hashes.columns[0])
+    bits = hashes.groupBy(word(known).alias("__word")).agg(F.bit_or(bit(known)).alias("__bits"))
+    marked = rows.join(F.broadcast(bits), word(value) == F.col("__word"), "left")
+    may = F.coalesce(F.col("__bits").bitwiseAND(bit(value)) != 0, F.lit(False))
+    return marked.filter(may).drop("__word", "__bits"), marked.filter(~may).drop("__word", "__bits")
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -136,6 +136,11 @@ def test_all_runs_are_counted_once(docs):
     assert "explode(hash" not in runs._jdf.queryExecution().optimizedPlan().toString().replace("posexplode", "")
 
 
+def test_runs_meet_in_one_shuffle(docs):
+    runs = repeated_runs(docs.select("doc_id", F.lit(0).alias("version"), "text").filter("text is not null"))
+    assert runs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") == 1
+
+
 def test_no_passage_of_fifty_words_stays_twice(spark):
     """Passages in one long sentence, across sentence ends, wrapped otherwise, and in the same text again."""
     def plain(seed, n):
